@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lotscope.operators.stats import batch_signature, standardize
 from lotscope.schema import BATCH, TEMPERATURES
+from lotscope.session import materialize
 
 
 @dataclass
@@ -41,7 +42,7 @@ def cluster_batches(readings: DataFrame, channels: Sequence[str] = TEMPERATURES,
     """Assign batches to ``k`` clusters by k-means on their signatures and
     place them on the first two principal components of the standardised
     signatures.  Batches with a missing signature number are left out."""
-    sig = batch_signature(readings, channels).dropna().checkpoint(eager=True)
+    sig = materialize(batch_signature(readings, channels).dropna(), "signatures")
     cols = _signature_columns(sig)
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(sig)
     km = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", tol=0.0,
@@ -64,4 +65,4 @@ def cluster_batches(readings: DataFrame, channels: Sequence[str] = TEMPERATURES,
 def cluster_members(readings: DataFrame, assignments: DataFrame, cluster: int) -> DataFrame:
     """All readings of the batches assigned to ``cluster``."""
     chosen = assignments.filter(F.col("cluster") == cluster).select(BATCH)
-    return readings.join(chosen, BATCH, "left_semi")
+    return readings.join(chosen, BATCH, "left_semi").select(*readings.columns)

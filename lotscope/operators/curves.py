@@ -38,11 +38,8 @@ def golden_curve(readings: DataFrame, channel: str = "temp_bottom", window: int
     interpolated quartiles, min, max, and ``smoothed``, the trailing average
     of ``mean`` over this and up to ``window - 1`` preceding buckets."""
     pv = progress_values(readings, channel)
-    basic = pv.groupBy("progress").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    quarts = exact_quantiles(pv, ["progress"], "value", QUARTILES).drop("n")
-    curve = basic.join(quarts, "progress")
+    curve = exact_quantiles(pv, ["progress"], "value", QUARTILES, aggs=[
+        F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")])
     # At most 101 rows: one ordered frame over the finished curve.
     trailing = Window.orderBy("progress").rowsBetween(1 - window, 0)
     curve = curve.withColumn("smoothed", F.avg("mean").over(trailing))

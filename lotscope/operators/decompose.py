@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lotscope.functions.columns import safe_corr
 from lotscope.operators.alignment import resample_curves
 from lotscope.schema import BATCH
+from lotscope.session import materialize
 
 
 def standardized_curves(curves: DataFrame, value: str = "value") -> DataFrame:
@@ -65,8 +66,8 @@ def functional_pca(readings: DataFrame, channel: str = "temp_bottom", n_componen
     ``min_batches`` eligible batches."""
     spark = readings.sparkSession
     curves = resample_curves(readings, channel, n_points)
-    z = standardized_curves(curves).checkpoint(eager=True)
-    vecs = curve_vectors(z, n_points).checkpoint(eager=True)
+    z = materialize(standardized_curves(curves), "curves")
+    vecs = materialize(curve_vectors(z, n_points), "curve-vectors")
     n_batches = vecs.count()
     if n_batches < min_batches:
         return None

@@ -15,11 +15,12 @@ are computed from a range-partitioned sort instead:
 5. position = rows before + (id - first id of the block).
 
 The tagged rows are used twice (for the blocks and for the final join), and
-range bounds come from a sample, so the tagged rows are checkpointed to the
-session's shared checkpoint folder: both uses then read the same rows, also
-after a lost executor.  The block table is checkpointed too and broadcast
-when its counted size is small; past that size both sides are shuffled on
-(partition, group), which spreads a large group over its many partitions.
+range bounds come from a sample, so the tagged rows are written once as a
+table in the session's shared checkpoint folder: both uses then read the
+same rows, also after a lost executor.  The block table is derived from that
+table and broadcast when its counted size is small; past that size both
+sides are shuffled on (partition, group), which spreads a large group over
+its many partitions.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotscope.session import ensure_checkpoint_dir
+from lotscope.session import materialize
 
 # Largest block table that is broadcast; beyond it the join shuffles.
 BROADCAST_BLOCK_ROWS = 1_000_000
@@ -57,13 +58,12 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     by = list(by)
     order_cols = _as_cols(order)
     sort_keys = [F.col(c).asc_nulls_first() for c in by] + order_cols
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+        .withColumn(_ROW, F.monotonically_increasing_id()),
+        "positions")
     blocks = tagged.groupBy(_PART, *by).agg(
         F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE))
     running = Window.partitionBy(*by).orderBy(_PART).rowsBetween(
@@ -76,7 +76,6 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     blocks = blocks.select(
         *[F.col(c).alias(a) for c, a in renamed.items()],
         _FIRST, _BEFORE, *([_TOTAL] if count_name else []))
-    blocks = blocks.checkpoint(eager=True)
     if blocks.count() <= BROADCAST_BLOCK_ROWS:
         blocks = F.broadcast(blocks)
     cond = [F.col(_PART) == F.col(renamed[_PART])]

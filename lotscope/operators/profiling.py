@@ -87,16 +87,19 @@ def _column_list(readings: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _profile(readings: DataFrame, cols: Sequence[str], exact: bool) -> DataFrame:
     long = _long_values(readings.select(*cols), cols).filter(F.col("value").isNotNull())
-    basic = long.groupBy("column").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    basic = [F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+             F.min("value").alias("min"), F.max("value").alias("max")]
     if exact:
-        quarts = exact_quantiles(long, ["column"], "value", QUARTILES).drop("n")
+        stats = exact_quantiles(long, ["column"], "value", QUARTILES, aggs=basic)
     else:
-        quarts = approx_quantiles(long, ["column"], "value", QUARTILES)
+        stats = long.groupBy("column").agg(
+            F.count(F.lit(1)).alias("n"), *basic,
+            F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES.values()]), 10_000)
+            .alias("__q"))
+        stats = stats.select("column", "n", "mean", "std", "min", "max",
+                             *[F.col("__q")[i].alias(q) for i, q in enumerate(QUARTILES)])
     names = _column_list(readings, cols)
-    out = names.join(basic, "column", "left").join(quarts, "column", "left")
+    out = names.join(stats, "column", "left")
     return out.select(
         "column", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         "mean", "std", "min", "q25", "median", "q75", "max")

@@ -4,8 +4,8 @@
 and several analyses pool all rows into a handful of groups.  The exact
 quantiles here are sort based instead: values are ranked within their group
 by a range-partitioned sort (:func:`rank_within`), the two order statistics
-around each requested fraction are picked out by position, and the
-interpolation is done on those few rows.  Memory per task stays bounded
+around each requested fraction are picked out by position (conditional
+aggregates over the ranked table), and interpolated.  Memory per task stays bounded
 whatever the group sizes.
 
 Interpolation is linear between order statistics: for fraction ``p`` of
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.operators.positions import rank_within
@@ -28,32 +28,32 @@ _N = "__qn"
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
-                    fractions: Mapping[str, float]) -> DataFrame:
+                    fractions: Mapping[str, float], aggs: Sequence[Column] = ()) -> DataFrame:
     """One row per ``by`` group holding at least one non-null ``value``:
-    the group keys, ``n`` (non-null count) and one column per entry of
-    ``fractions`` (output name -> fraction in [0, 1])."""
+    the group keys, ``n`` (non-null count), one column per entry of
+    ``fractions`` (output name -> fraction in [0, 1]) and the extra
+    aggregates ``aggs`` over the group's non-null values, computed from the
+    same materialised ranking so the input is evaluated once."""
     by = list(by)
     vals = df.select(*by, value).filter(F.col(value).isNotNull())
     ranked = rank_within(vals, by, [F.col(value).asc()], name=_POS, count_name=_N)
-    picks = []
-    aggs = [F.first(_N).alias("n")]
+    picked = [F.first(_N).alias("n")]
     for name, p in fractions.items():
         h = (F.col(_N) - 1).cast("double") * F.lit(float(p))
         lo = F.floor(h).cast("long")
         hi = F.ceil(h).cast("long")
-        picks.append((F.col(_POS) == lo) | (F.col(_POS) == hi))
-        aggs.append(F.max(F.when(F.col(_POS) == lo, F.col(value))).alias(f"__lo_{name}"))
-        aggs.append(F.max(F.when(F.col(_POS) == hi, F.col(value))).alias(f"__hi_{name}"))
-        aggs.append(F.first(h - F.floor(h)).alias(f"__fr_{name}"))
-    keep = picks[0]
-    for cond in picks[1:]:
-        keep = keep | cond
-    grouped = ranked.filter(keep).groupBy(*by).agg(*aggs)
+        picked.append(F.max(F.when(F.col(_POS) == lo, F.col(value))).alias(f"__lo_{name}"))
+        picked.append(F.max(F.when(F.col(_POS) == hi, F.col(value))).alias(f"__hi_{name}"))
+        picked.append(F.first(h - F.floor(h)).alias(f"__fr_{name}"))
+    # One pass over the ranked table: the order statistics are conditional
+    # aggregates, combined map-side like any other.
+    grouped = ranked.groupBy(*by).agg(*picked, *aggs)
     outs = [F.col(c) for c in by] + [F.col("n")]
     for name in fractions:
         lo_v, hi_v, fr = F.col(f"__lo_{name}"), F.col(f"__hi_{name}"), F.col(f"__fr_{name}")
         outs.append(F.when(fr == 0, lo_v).otherwise(lo_v + fr * (hi_v - lo_v)).alias(name))
-    return grouped.select(*outs)
+    extra = [c for c in grouped.columns if not c.startswith("__") and c not in by and c != "n"]
+    return grouped.select(*outs, *extra)
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str,

@@ -13,6 +13,7 @@ from lotscope.functions.columns import safe_corr, time_order
 from lotscope.operators.positions import global_rank
 from lotscope.operators.quantiles import exact_quantiles
 from lotscope.schema import BATCH, CHANNELS, OUTCOMES, SEQ, STEP, TEMPERATURES
+from lotscope.session import materialize
 
 
 def batch_stats(readings: DataFrame, channel: str = "temp_bottom") -> DataFrame:
@@ -87,7 +88,8 @@ def correlation_matrix(readings: DataFrame, cols: Sequence[str] = CHANNELS) -> D
 def box_stats(readings: DataFrame, by: str = STEP, channel: str = "temp_bottom") -> DataFrame:
     """Box-plot figures per group: interpolated quartiles, whiskers at the
     last values within 1.5 IQR of the box, and the count of values beyond."""
-    vals = readings.filter(F.col(by).isNotNull() & F.col(channel).isNotNull()).select(by, channel)
+    vals = materialize(readings.filter(F.col(by).isNotNull() & F.col(channel).isNotNull())
+                       .select(by, channel), "box-values")
     q = exact_quantiles(vals, [by], channel, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("__lo", F.col("q1") - 1.5 * F.col("iqr"))
@@ -130,7 +132,7 @@ def polynomial_trend(readings: DataFrame, channel: str = "temp_bottom", degree:
     ranked = global_rank(readings.select(SEQ, "ts", channel), time_order(), name="rank",
                          count_name="__N")
     kept = ranked.filter(F.col(channel).isNotNull())
-    total = readings.count()
+    total = ranked.agg(F.max("__N")).first()[0] or 0
     half = max(total - 1, 1) / 2.0
     t = (F.col("rank").cast("double") - F.lit(half)) / F.lit(half)
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -163,12 +165,10 @@ def batch_signature(readings: DataFrame, channels: Sequence[str] = TEMPERATURES)
     keyed = readings.filter(F.col(BATCH).isNotNull())
     long = (keyed.select(BATCH, *channels).unpivot([BATCH], list(channels), "channel", "value")
             .filter(F.col("value").isNotNull()))
-    basic = long.groupBy(BATCH, "channel").agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    quarts = exact_quantiles(long, [BATCH, "channel"], "value",
-                             {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
-    stats = basic.join(quarts, [BATCH, "channel"])
+    stats = exact_quantiles(long, [BATCH, "channel"], "value",
+                            {"q25": 0.25, "q50": 0.5, "q75": 0.75}, aggs=[
+                                F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                F.min("value").alias("min"), F.max("value").alias("max")])
     wide = stats.groupBy(BATCH).agg(*[
         F.max(F.when(F.col("channel") == c, F.col(s))).alias(f"{s}_{c}")
         for c in channels for s in SIGNATURE_STATS])

@@ -17,6 +17,7 @@ from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_within
 from lotscope.schema import BATCH, DOUBLE_COLUMNS, READING_COLUMNS, REFERENCE_BATCH, SEQ, STEP, TS
 from lotscope.sources.exports import parse_exports
+from lotscope.session import materialize
 from lotscope.sources.readings import load_readings, read_table
 
 TARGET = "temp_bottom"
@@ -93,8 +94,8 @@ def filter_batches(spark: SparkSession, root: str) -> DataFrame:
     as a semi join with that table."""
     log = read_table(spark, root, "segment_log")
     chosen = log.filter((F.col("action") == "add") & F.col(BATCH).isNotNull()).select(BATCH).distinct()
-    r = _readings(spark, root).select(SEQ, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor")
-    return r.join(chosen, BATCH, "left_semi")
+    cols = [SEQ, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor"]
+    return _readings(spark, root).select(*cols).join(chosen, BATCH, "left_semi").select(*cols)
 
 
 def filter_dates(spark: SparkSession, root: str, start: str | None = "2024-06-01",
@@ -329,10 +330,10 @@ def shuffled_split(spark: SparkSession, root: str) -> DataFrame:
 # --- linear models per batch -----------------------------------------------------------
 
 def _linear(spark: SparkSession, root: str):
-    split = features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70).checkpoint(eager=True)
+    split = materialize(features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70), "split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    coefs = models.linear_fit(train, TARGET, LINEAR_FEATURES, BATCH).checkpoint(eager=True)
+    coefs = materialize(models.linear_fit(train, TARGET, LINEAR_FEATURES, BATCH), "coefficients")
     pred = models.predict_linear(test, coefs, LINEAR_FEATURES, BATCH)
     errors = models.prediction_errors(pred, TARGET, [SEQ, BATCH])
     return split, coefs, errors
@@ -371,7 +372,7 @@ def linear_prediction_report(spark: SparkSession, root: str) -> DataFrame:
 def boosted_model(spark: SparkSession, root: str) -> DataFrame:
     """One boosted-tree model over all batches' training readings, applied
     to their test readings."""
-    split = features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70).checkpoint(eager=True)
+    split = materialize(features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70), "split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     boosted = models.boosted_trees(train, test, TARGET, LINEAR_FEATURES, [SEQ, BATCH])
@@ -380,7 +381,7 @@ def boosted_model(spark: SparkSession, root: str) -> DataFrame:
 
 def _boosted_batch(spark: SparkSession, root: str):
     table = features.training_table(_readings(spark, root), TARGET, BATCH_FEATURE_CHANNELS)
-    table = table.checkpoint(eager=True)
+    table = materialize(table, "training-table")
     if table.count() < 4:
         raise ValueError("the boosted batch model needs at least 4 batches")
     sides = features.shuffled_split(table, BATCH, 70, 42)
