@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.functions.columns import ceil_div, elapsed_seconds, time_order
-from lotscope.operators.positions import rank_within
+from lotscope.operators.positions import rank_by_key, rank_within
 from lotscope.schema import BATCH, SEQ, STEP, TS
 
 
@@ -25,7 +25,7 @@ def with_position(readings: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFram
     """0-based position of each reading within its group, in file order
     (``pos_file``) and in time order (``pos_time``)."""
     base = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, *by, TS)
-    f = rank_within(base.select(SEQ, *by), list(by), [F.col(SEQ).asc()], name="pos_file")
+    f = rank_by_key(base.select(SEQ, *by), list(by), SEQ, name="pos_file")
     t = rank_within(base, list(by), time_order(), name="pos_time")
     return f.join(t.select(SEQ, "pos_time"), SEQ).select(SEQ, *by, "pos_file", "pos_time")
 
@@ -33,7 +33,7 @@ def with_position(readings: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFram
 def index_progress(readings: DataFrame, by: Sequence[str] = (BATCH, STEP)) -> DataFrame:
     """``100 * pos / (n - 1)`` within each group in file order; 0 when n = 1."""
     keyed = readings.dropna(subset=list(by)).select(SEQ, *by)
-    ranked = rank_within(keyed, list(by), [F.col(SEQ).asc()], name="pos", count_name="n")
+    ranked = rank_by_key(keyed, list(by), SEQ, name="pos", count_name="n")
     progress = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(
         F.col("pos").cast("double") * 100.0 / (F.col("n") - 1).cast("double"))
     return ranked.select(SEQ, *by, "pos", progress.alias("progress"))
@@ -45,7 +45,7 @@ def filter_progress(readings: DataFrame, lo: int = 20, hi: int = 80, value: str
     integers (``lo * m <= 100 * pos <= hi * m`` with ``m = max(n - 1, 1)``),
     renumbered from 0 in file order."""
     keyed = readings.dropna(subset=list(by)).select(SEQ, *by, value)
-    ranked = rank_within(keyed, list(by), [F.col(SEQ).asc()], name="pos", count_name="n")
+    ranked = rank_by_key(keyed, list(by), SEQ, name="pos", count_name="n")
     m = F.greatest(F.col("n") - 1, F.lit(1))
     kept = ranked.filter((F.lit(lo) * m <= F.col("pos") * 100) & (F.col("pos") * 100 <= F.lit(hi) * m))
     first_kept = ceil_div(F.lit(lo) * m, F.lit(100))
@@ -115,7 +115,7 @@ def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points:
     ranked = rank_within(base, [BATCH], time_order(), name="pos", count_name="n")
     valid = ranked.filter(F.col(channel).isNotNull()).select(
         BATCH, "pos", "n", F.col(channel).alias("v"))
-    vranked = rank_within(valid, [BATCH], [F.col("pos").asc()], name="k", count_name="nv")
+    vranked = rank_by_key(valid, [BATCH], "pos", name="k", count_name="nv")
     # Each valid point meets its successor through one grouped shuffle.
     cur = vranked.select(BATCH, "k", "nv", "n", F.col("pos").alias("p"), F.col("v").alias("vp"),
                          F.lit(None).cast("long").alias("q"), F.lit(None).cast("double").alias("vq"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.functions.columns import time_order
-from lotscope.operators.positions import rank_within
+from lotscope.operators.positions import rank_by_key, rank_within
 from lotscope.schema import BATCH, REFERENCE_BATCH, SEQ, STEP, TS
 
 PAIR_KEYS = (BATCH, STEP, "pos")
@@ -25,7 +25,7 @@ def step_positions(readings: DataFrame, channel: str = "temp_bottom") -> DataFra
     step, for rows with both keys."""
     keyed = readings.filter(F.col(BATCH).isNotNull() & F.col(STEP).isNotNull()).select(
         SEQ, BATCH, STEP, F.col(channel).alias("value"))
-    return rank_within(keyed, [BATCH, STEP], [F.col(SEQ).asc()], name="pos").drop(SEQ)
+    return rank_by_key(keyed, [BATCH, STEP], SEQ, name="pos").drop(SEQ)
 
 
 def compare_to_reference(readings: DataFrame, reference: str = REFERENCE_BATCH,
@@ -64,7 +64,7 @@ def deviation_zones(pairs: DataFrame, threshold: float | None = None) -> DataFra
     positions ranked in order, ``pos - rank`` is constant along a run."""
     t = with_threshold(pairs, threshold)
     dev = t.filter(F.col("diff") > F.col("threshold")).select(BATCH, STEP, "pos", "paired")
-    ranked = rank_within(dev, [BATCH, STEP], [F.col("pos").asc()], name="__r")
+    ranked = rank_by_key(dev, [BATCH, STEP], "pos", name="__r")
     zones = (ranked.groupBy(BATCH, STEP, (F.col("pos") - F.col("__r")).alias("__island"))
              .agg(F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"),
                   F.first("paired").alias("paired")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.functions.columns import floor_div, safe_corr
-from lotscope.operators.positions import global_rank, rank_within
+from lotscope.operators.positions import global_rank, rank_by_key
 from lotscope.operators.quantiles import QUARTILES, exact_quantiles
 from lotscope.schema import BATCH, SEQ, TEMPERATURES
 
@@ -28,7 +28,7 @@ def series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     keyed = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, BATCH, *channels)
     long = (keyed.unpivot([SEQ, BATCH], list(channels), "channel", "v")
             .filter(F.col("v").isNotNull()))
-    return rank_within(long, [BATCH, "channel"], [F.col(SEQ).asc()], name="i", count_name="n")
+    return rank_by_key(long, [BATCH, "channel"], SEQ, name="i", count_name="n")
 
 
 def series_features(readings: DataFrame, channels: Sequence[str] = TEMPERATURES) -> DataFrame:
@@ -119,7 +119,7 @@ def ordered_split(readings: DataFrame, target: str = "temp_bottom",
     cols = [target, *features]
     complete = readings.filter(F.col(BATCH).isNotNull()).dropna(subset=cols).select(
         *dict.fromkeys([SEQ, BATCH, *cols, *keep]))
-    ranked = rank_within(complete, [BATCH], [F.col(SEQ).asc()], name="pos", count_name="n")
+    ranked = rank_by_key(complete, [BATCH], SEQ, name="pos", count_name="n")
     n_train = floor_div(F.col("n") * train_pct, F.lit(100))
     kept = ranked.filter((n_train >= 1) & (F.col("n") - n_train >= 1))
     side = F.when(F.col("pos") < n_train, F.lit("train")).otherwise(F.lit("test"))

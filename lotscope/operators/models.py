@@ -25,7 +25,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotscope.operators.positions import rank_within
 from lotscope.schema import BATCH
 
 # Relative size below which an eigenvalue of the centred scatter counts as 0.
@@ -210,9 +209,11 @@ def feature_importances(boosted: BoostedModel) -> DataFrame:
 
 def top_features(importances: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` most important features, rank 1..k; ties by name."""
-    top = importances.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k)
-    ranked = rank_within(top, [], [F.col("importance").desc(), F.col("feature").asc()], name="__r")
-    return ranked.select((F.col("__r") + 1).cast("int").alias("rank"), "feature", "importance")
+    order = [F.col("importance").desc(), F.col("feature").asc()]
+    top = importances.orderBy(*order).limit(k)
+    # At most k rows: one ordered frame over the top-k.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "feature", "importance")
 
 
 def fill_with_training_median(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

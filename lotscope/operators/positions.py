@@ -1,5 +1,16 @@
 """Row positions without one task per group.
 
+Two methods, both exact:
+
+* :func:`rank_by_key` for an order given by a unique non-negative integer
+  key (file order by ``seq``, order by an earlier position).  The key is cut
+  into fixed chunks of ``2**20`` values, so a chunk holds at most that many
+  rows of a group.  ``row_number()`` runs per (group, chunk); the rows of a
+  group in earlier chunks come from a running sum over the small table of
+  chunk sizes.  Everything is deterministic, so nothing is materialised.
+* :func:`rank_within` for any total order (time order, value order), by a
+  range-partitioned sort, described below.
+
 ``row_number()`` over ``Window.partitionBy(batch)`` sends every row of a batch
 to one task.  One batch may hold a large share of all readings, so positions
 are computed from a range-partitioned sort instead:
@@ -76,6 +87,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     blocks = blocks.select(
         *[F.col(c).alias(a) for c, a in renamed.items()],
         _FIRST, _BEFORE, *([_TOTAL] if count_name else []))
+    blocks = blocks.cache()
     if blocks.count() <= BROADCAST_BLOCK_ROWS:
         blocks = F.broadcast(blocks)
     cond = [F.col(_PART) == F.col(renamed[_PART])]
@@ -88,6 +100,36 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     return joined.select(*out_cols)
 
 
+CHUNK = 1 << 20
+
+
+def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
+                count_name: str | None = None, chunk: int = CHUNK) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its ``by``
+    group in ascending ``key``, which must be a unique non-negative integer
+    within the group.  With ``count_name`` also add the group's row count."""
+    by = list(by)
+    tagged = df.withColumn("__chunk", F.floor(F.col(key) / F.lit(chunk)).cast("long"))
+    in_chunk = Window.partitionBy(*by, "__chunk").orderBy(F.col(key).asc())
+    tagged = tagged.withColumn("__rn", F.row_number().over(in_chunk) - 1)
+    sizes = tagged.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias(_SIZE))
+    running = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
+    if count_name:
+        sizes = sizes.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
+    renamed = {c: f"__b{i}" for i, c in enumerate(["__chunk", *by])}
+    sizes = sizes.select(*[F.col(c).alias(a) for c, a in renamed.items()], _BEFORE,
+                         *([_TOTAL] if count_name else []))
+    cond = [F.col("__chunk") == F.col(renamed["__chunk"])]
+    cond += [F.col(c).eqNullSafe(F.col(renamed[c])) for c in by]
+    joined = tagged.join(sizes, on=cond, how="inner")
+    out_cols = [F.col(c) for c in df.columns]
+    out_cols.append((F.col(_BEFORE) + F.col("__rn")).alias(name))
+    if count_name:
+        out_cols.append(F.col(_TOTAL).alias(count_name))
+    return joined.select(*out_cols)
+
+
 def global_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank",
                 count_name: str | None = None) -> DataFrame:
     """0-based position of each row over the whole table in ``order``."""

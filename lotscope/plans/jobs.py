@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotscope.operators import alignment, cluster, curves, decompose, deviation, features
 from lotscope.operators import models, profiling, segments, stats
 from lotscope.functions.columns import elapsed_seconds
-from lotscope.operators.positions import rank_within
+from lotscope.operators.positions import rank_by_key
 from lotscope.schema import BATCH, DOUBLE_COLUMNS, READING_COLUMNS, REFERENCE_BATCH, SEQ, STEP, TS
 from lotscope.sources.exports import parse_exports
 from lotscope.session import materialize
@@ -195,7 +195,7 @@ def overlay_wide(spark: SparkSession, root: str) -> DataFrame:
     segment catalog, one column per batch."""
     chosen = _catalog_batches(spark, root)
     r = _readings(spark, root).filter(F.col(BATCH).isin(chosen)).select(SEQ, BATCH, TARGET)
-    positioned = rank_within(r, [BATCH], [F.col(SEQ).asc()], name="pos")
+    positioned = rank_by_key(r, [BATCH], SEQ, name="pos")
     return curves.overlay_wide(positioned, chosen, TARGET)
 
 
