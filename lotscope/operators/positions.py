@@ -1,37 +1,33 @@
 """Row positions without one task per group.
 
-Two methods, both exact:
+``row_number()`` over ``Window.partitionBy(batch)`` sends every row of a
+batch to one task, and one batch may hold a large share of all readings.
+Positions are therefore computed in blocks:
+
+1. cut each group into blocks, number the rows inside each block, and write
+   the numbered rows once as a table in the session's shared checkpoint
+   folder (so every later use reads the same numbering, also after a lost
+   executor, and nothing upstream is evaluated twice);
+2. per (block, group) take the first number and the row count — a table of
+   at most ``blocks + groups`` rows;
+3. a running sum over the blocks of each group gives the rows of that group
+   in earlier blocks;
+4. position = rows before + (number - first number of the block).
+
+Two ways to make the blocks:
 
 * :func:`rank_by_key` for an order given by a unique non-negative integer
-  key (file order by ``seq``, order by an earlier position).  The key is cut
-  into fixed chunks of ``2**20`` values, so a chunk holds at most that many
-  rows of a group.  ``row_number()`` runs per (group, chunk); the rows of a
-  group in earlier chunks come from a running sum over the small table of
-  chunk sizes.  Everything is deterministic, so nothing is materialised.
-* :func:`rank_within` for any total order (time order, value order), by a
-  range-partitioned sort, described below.
-
-``row_number()`` over ``Window.partitionBy(batch)`` sends every row of a batch
-to one task.  One batch may hold a large share of all readings, so positions
-are computed from a range-partitioned sort instead:
-
-1. range-partition and sort the rows by ``(group keys, order keys)``; a large
-   group spans many partitions;
-2. tag each row with its partition id and its monotonically increasing id,
-   which counts rows within a partition in sorted order;
-3. per (partition, group) block take the first id and the row count — a
-   table of at most ``partitions + groups`` rows;
-4. a running sum over the blocks of each group gives the rows of that group
-   in earlier partitions;
-5. position = rows before + (id - first id of the block).
-
-The tagged rows are used twice (for the blocks and for the final join), and
-range bounds come from a sample, so the tagged rows are written once as a
-table in the session's shared checkpoint folder: both uses then read the
-same rows, also after a lost executor.  The block table is derived from that
-table and broadcast when its counted size is small; past that size both
-sides are shuffled on (partition, group), which spreads a large group over
-its many partitions.
+  key (file order by ``seq``, order by an earlier position): blocks are fixed
+  chunks of ``2**20`` key values, so a block holds at most that many rows,
+  and ``row_number()`` runs per (group, chunk).
+* :func:`rank_within` for any total order (time order, value order): a
+  range-partitioned sort; blocks are the sorted partitions, where a large
+  group spans many partitions, and rows are numbered by their monotonically
+  increasing id.
+
+The block table is broadcast when its counted size is small; past that size
+both sides are shuffled on (block, group), which spreads a large group over
+its many blocks.
 """
 
 from __future__ import annotations
@@ -45,8 +41,10 @@ from lotscope.session import materialize
 
 # Largest block table that is broadcast; beyond it the join shuffles.
 BROADCAST_BLOCK_ROWS = 1_000_000
+# Key values per block in rank_by_key.
+CHUNK = 1 << 20
 
-_PART = "__part"
+_BLOCK = "__block"
 _ROW = "__row"
 _FIRST = "__first"
 _SIZE = "__size"
@@ -58,76 +56,61 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
-                name: str = "pos", count_name: str | None = None) -> DataFrame:
-    """Add ``name``: the 0-based position of each row within its ``by`` group
-    in ``order``.  With ``count_name`` also add the group's row count.
-
-    ``by`` may be empty for a position over the whole table.  NULL group keys
-    form groups of their own.
-    """
-    by = list(by)
-    order_cols = _as_cols(order)
-    sort_keys = [F.col(c).asc_nulls_first() for c in by] + order_cols
-    tagged = materialize(
-        df.repartitionByRange(*sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id()),
-        "positions")
-    blocks = tagged.groupBy(_PART, *by).agg(
+def _number_blocks(tagged: DataFrame, columns: Sequence[str], by: list[str], name: str,
+                   count_name: str | None) -> DataFrame:
+    """Positions from rows tagged with ``_BLOCK`` and an increasing ``_ROW``
+    within each block (see the module docstring, steps 2 to 4)."""
+    blocks = tagged.groupBy(_BLOCK, *by).agg(
         F.min(_ROW).alias(_FIRST), F.count(F.lit(1)).alias(_SIZE))
-    running = Window.partitionBy(*by).orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
     if count_name:
         blocks = blocks.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
     # Fresh names on the block side keep the self-join unambiguous.
-    renamed = {c: f"__b{i}" for i, c in enumerate([_PART, *by])}
-    blocks = blocks.select(
-        *[F.col(c).alias(a) for c, a in renamed.items()],
-        _FIRST, _BEFORE, *([_TOTAL] if count_name else []))
-    blocks = blocks.cache()
+    renamed = {c: f"__b{i}" for i, c in enumerate([_BLOCK, *by])}
+    blocks = blocks.select(*[F.col(c).alias(a) for c, a in renamed.items()],
+                           _FIRST, _BEFORE, *([_TOTAL] if count_name else []))
     if blocks.count() <= BROADCAST_BLOCK_ROWS:
         blocks = F.broadcast(blocks)
-    cond = [F.col(_PART) == F.col(renamed[_PART])]
+    cond = [F.col(_BLOCK) == F.col(renamed[_BLOCK])]
     cond += [F.col(c).eqNullSafe(F.col(renamed[c])) for c in by]
     joined = tagged.join(blocks, on=cond, how="inner")
-    out_cols = [F.col(c) for c in df.columns]
-    out_cols.append((F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST)).alias(name))
+    out = [F.col(c) for c in columns]
+    out.append((F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST)).alias(name))
     if count_name:
-        out_cols.append(F.col(_TOTAL).alias(count_name))
-    return joined.select(*out_cols)
-
-
-CHUNK = 1 << 20
+        out.append(F.col(_TOTAL).alias(count_name))
+    return joined.select(*out)
 
 
 def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
                 count_name: str | None = None, chunk: int = CHUNK) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``by``
-    group in ascending ``key``, which must be a unique non-negative integer
-    within the group.  With ``count_name`` also add the group's row count."""
+    group in ascending ``key``, a unique non-negative integer within the
+    group.  With ``count_name`` also add the group's row count."""
     by = list(by)
-    tagged = df.withColumn("__chunk", F.floor(F.col(key) / F.lit(chunk)).cast("long"))
-    in_chunk = Window.partitionBy(*by, "__chunk").orderBy(F.col(key).asc())
-    tagged = tagged.withColumn("__rn", F.row_number().over(in_chunk) - 1)
-    sizes = tagged.groupBy(*by, "__chunk").agg(F.count(F.lit(1)).alias(_SIZE))
-    running = Window.partitionBy(*by).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
-    if count_name:
-        sizes = sizes.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
-    renamed = {c: f"__b{i}" for i, c in enumerate(["__chunk", *by])}
-    sizes = sizes.select(*[F.col(c).alias(a) for c, a in renamed.items()], _BEFORE,
-                         *([_TOTAL] if count_name else []))
-    cond = [F.col("__chunk") == F.col(renamed["__chunk"])]
-    cond += [F.col(c).eqNullSafe(F.col(renamed[c])) for c in by]
-    joined = tagged.join(sizes, on=cond, how="inner")
-    out_cols = [F.col(c) for c in df.columns]
-    out_cols.append((F.col(_BEFORE) + F.col("__rn")).alias(name))
-    if count_name:
-        out_cols.append(F.col(_TOTAL).alias(count_name))
-    return joined.select(*out_cols)
+    block = F.floor(F.col(key) / F.lit(chunk)).cast("long")
+    in_block = Window.partitionBy(*by, _BLOCK).orderBy(F.col(key).asc())
+    tagged = materialize(
+        df.withColumn(_BLOCK, block).withColumn(_ROW, F.row_number().over(in_block)),
+        "positions")
+    return _number_blocks(tagged, df.columns, by, name, count_name)
+
+
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
+                name: str = "pos", count_name: str | None = None) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its ``by`` group
+    in ``order``, which must be a total order (end it with a unique column).
+    With ``count_name`` also add the group's row count.  ``by`` may be empty
+    for a position over the whole table; NULL keys form groups of their own."""
+    by = list(by)
+    sort_keys = [F.col(c).asc_nulls_first() for c in by] + _as_cols(order)
+    tagged = materialize(
+        df.repartitionByRange(*sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumn(_BLOCK, F.spark_partition_id())
+        .withColumn(_ROW, F.monotonically_increasing_id()),
+        "positions")
+    return _number_blocks(tagged, df.columns, by, name, count_name)
 
 
 def global_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank",

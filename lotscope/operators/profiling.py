@@ -16,9 +16,10 @@ from lotscope.operators.quantiles import QUARTILES, approx_quantiles, exact_quan
 from lotscope.schema import BATCH, CHANNELS, DOUBLE_COLUMNS, OUTCOMES, SEQ, STEP, TS
 
 
-def dataset_summary(readings: DataFrame) -> DataFrame:
-    """Rows, columns, distinct batches and the steps in order of first
-    appearance (by smallest ``seq``), joined by ", "."""
+def dataset_summary(readings: DataFrame, n_columns: int | None = None) -> DataFrame:
+    """Rows, columns (``n_columns``, by default those of ``readings``),
+    distinct batches and the steps in order of first appearance (by
+    smallest ``seq``), joined by ", "."""
     counts = readings.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(BATCH).alias("n_batches"),
@@ -31,7 +32,7 @@ def dataset_summary(readings: DataFrame) -> DataFrame:
                 F.lit(1).alias("__k"))
     )
     return counts.join(steps, "__k", "left").select(
-        "n_rows", F.lit(len(readings.columns)).cast("int").alias("n_columns"),
+        "n_rows", F.lit(n_columns or len(readings.columns)).cast("int").alias("n_columns"),
         "n_batches", F.coalesce("steps", F.lit("")).alias("steps"))
 
 

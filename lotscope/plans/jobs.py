@@ -15,7 +15,8 @@ from lotscope.operators import alignment, cluster, curves, decompose, deviation,
 from lotscope.operators import models, profiling, segments, stats
 from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_by_key
-from lotscope.schema import BATCH, DOUBLE_COLUMNS, READING_COLUMNS, REFERENCE_BATCH, SEQ, STEP, TS
+from lotscope.schema import (BATCH, DOUBLE_COLUMNS, OUTCOMES, READING_COLUMNS, REFERENCE_BATCH, SEQ,
+                             STEP, TEMPERATURES, TS)
 from lotscope.sources.exports import parse_exports
 from lotscope.session import materialize
 from lotscope.sources.readings import load_readings, read_table
@@ -25,8 +26,9 @@ LINEAR_FEATURES = ("level", "temp_top")
 BATCH_FEATURE_CHANNELS = ("level", "temp_top", "temp_reactor")
 
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return load_readings(spark, root)
+def _readings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Curated readings limited to the columns a job reads (all by default)."""
+    return load_readings(spark, root, list(columns) or None)
 
 
 # --- curated table, profiling -------------------------------------------------
@@ -37,11 +39,12 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.dataset_summary(_readings(spark, root))
+    n_columns = len(read_table(spark, root, "readings").columns)
+    return profiling.dataset_summary(_readings(spark, root, SEQ, BATCH, STEP), n_columns)
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.distinct_keys(_readings(spark, root))
+    return profiling.distinct_keys(_readings(spark, root, SEQ, BATCH, STEP))
 
 
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -53,15 +56,15 @@ def rows_with_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.profile(_readings(spark, root))
+    return profiling.profile(_readings(spark, root, *DOUBLE_COLUMNS))
 
 
 def profile_approx(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.profile_approx(_readings(spark, root))
+    return profiling.profile_approx(_readings(spark, root, *DOUBLE_COLUMNS))
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.impute_median(_readings(spark, root))
+    return profiling.impute_median(_readings(spark, root, "temp_bottom", "temp_top"))
 
 
 def select_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +76,7 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_by_time(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.sort_by_time(_readings(spark, root))
+    return profiling.sort_by_time(_readings(spark, root, BATCH, TS))
 
 
 # --- filters ----------------------------------------------------------------------
@@ -95,7 +98,7 @@ def filter_batches(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "segment_log")
     chosen = log.filter((F.col("action") == "add") & F.col(BATCH).isNotNull()).select(BATCH).distinct()
     cols = [SEQ, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor"]
-    return _readings(spark, root).select(*cols).join(chosen, BATCH, "left_semi").select(*cols)
+    return _readings(spark, root, BATCH, STEP, TS, *TEMPERATURES).select(*cols).join(chosen, BATCH, "left_semi").select(*cols)
 
 
 def filter_dates(spark: SparkSession, root: str, start: str | None = "2024-06-01",
@@ -103,7 +106,7 @@ def filter_dates(spark: SparkSession, root: str, start: str | None = "2024-06-01
     """Readings whose calendar date lies in ``[start, end]``; without
     bounds, every reading with a ts.  The bounds become a half-open ts range
     that the Parquet scan can use."""
-    r = _readings(spark, root).select(SEQ, BATCH, STEP, TS, "temp_bottom")
+    r = _readings(spark, root, BATCH, STEP, TS, "temp_bottom").select(SEQ, BATCH, STEP, TS, "temp_bottom")
     cond = F.col(TS).isNotNull()
     if start is not None:
         cond = cond & (F.col(TS) >= F.to_timestamp_ntz(F.lit(f"{start} 00:00:00")))
@@ -114,38 +117,38 @@ def filter_dates(spark: SparkSession, root: str, start: str | None = "2024-06-01
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
-    r = _readings(spark, root).select(SEQ, BATCH, STEP, TS, *DOUBLE_COLUMNS[:5])
+    r = _readings(spark, root, BATCH, STEP, TS, *DOUBLE_COLUMNS[:5]).select(SEQ, BATCH, STEP, TS, *DOUBLE_COLUMNS[:5])
     return r.dropna(subset=list(DOUBLE_COLUMNS[:5]))
 
 
 def filter_progress(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.filter_progress(_readings(spark, root), 20, 80)
+    return alignment.filter_progress(_readings(spark, root, BATCH, STEP, "temp_bottom"), 20, 80)
 
 
 def eligible_batches(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.eligible_batches(_readings(spark, root), TARGET, 5, 2)
+    return alignment.eligible_batches(_readings(spark, root, BATCH, "temp_bottom"), TARGET, 5, 2)
 
 
 # --- positions and alignment -------------------------------------------------------
 
 def with_position(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.with_position(_readings(spark, root))
+    return alignment.with_position(_readings(spark, root, BATCH, TS))
 
 
 def index_progress(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.index_progress(_readings(spark, root))
+    return alignment.index_progress(_readings(spark, root, BATCH, STEP))
 
 
 def time_progress(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.time_progress(_readings(spark, root).select(SEQ, BATCH, TS))
+    return alignment.time_progress(_readings(spark, root, BATCH, TS).select(SEQ, BATCH, TS))
 
 
 def align_elapsed(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.align_elapsed(_readings(spark, root).select(SEQ, BATCH, TS))
+    return alignment.align_elapsed(_readings(spark, root, BATCH, TS).select(SEQ, BATCH, TS))
 
 
 def resample_curves(spark: SparkSession, root: str) -> DataFrame:
-    return alignment.resample_curves(_readings(spark, root), TARGET, 100)
+    return alignment.resample_curves(_readings(spark, root, BATCH, TS, "temp_bottom"), TARGET, 100)
 
 
 # --- segments -----------------------------------------------------------------------
@@ -171,14 +174,14 @@ def cut_segments(spark: SparkSession, root: str) -> DataFrame:
 def pick_segment_cut(spark: SparkSession, root: str) -> DataFrame:
     bounds = segments.segment_bounds(read_table(spark, root, "picks"))
     cols = ["step", TS, "temp_bottom", "temp_top", "temp_reactor"]
-    positioned = segments.time_positions(_readings(spark, root), cols)
+    positioned = segments.time_positions(_readings(spark, root, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor"), cols)
     cut = segments.cut_segments(positioned, bounds)
     return cut.select("selection_id", BATCH, "pos", SEQ, *cols)
 
 
 def segment_overlay(spark: SparkSession, root: str) -> DataFrame:
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    positioned = segments.time_positions(_readings(spark, root), [TS, "temp_bottom", "impurity_a"])
+    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, "temp_bottom", "impurity_a"), [TS, "temp_bottom", "impurity_a"])
     cut = segments.cut_segments(positioned, cat)
     return segments.segment_overlay(cut, "temp_bottom", "impurity_a", 11)
 
@@ -194,7 +197,7 @@ def overlay_wide(spark: SparkSession, root: str) -> DataFrame:
     """File-order overlay of temp_bottom for the batches of the live
     segment catalog, one column per batch."""
     chosen = _catalog_batches(spark, root)
-    r = _readings(spark, root).filter(F.col(BATCH).isin(chosen)).select(SEQ, BATCH, TARGET)
+    r = _readings(spark, root, BATCH, TARGET).filter(F.col(BATCH).isin(chosen)).select(SEQ, BATCH, TARGET)
     positioned = rank_by_key(r, [BATCH], SEQ, name="pos")
     return curves.overlay_wide(positioned, chosen, TARGET)
 
@@ -204,7 +207,7 @@ def aligned_curves(spark: SparkSession, root: str) -> DataFrame:
     elapsed seconds (from the batch's first cut row) per catalog batch."""
     chosen = _catalog_batches(spark, root)
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    positioned = segments.time_positions(_readings(spark, root), [TS, TARGET])
+    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, TARGET), [TS, TARGET])
     cut = segments.cut_segments(positioned, cat)
     origin = cut.groupBy(BATCH).agg(F.min(TS).alias("__origin"))
     el = cut.join(origin, BATCH).withColumn("elapsed_s", elapsed_seconds(TS, "__origin"))
@@ -214,25 +217,25 @@ def aligned_curves(spark: SparkSession, root: str) -> DataFrame:
 # --- curves ---------------------------------------------------------------------------
 
 def batch_curves(spark: SparkSession, root: str) -> DataFrame:
-    return curves.batch_curves(_readings(spark, root), TARGET)
+    return curves.batch_curves(_readings(spark, root, BATCH, TS, TARGET), TARGET)
 
 
 def golden_curve_report(spark: SparkSession, root: str) -> DataFrame:
-    return curves.golden_curve(_readings(spark, root), TARGET, 5)
+    return curves.golden_curve(_readings(spark, root, BATCH, TS, TARGET), TARGET, 5)
 
 
 def curve_envelope_approx(spark: SparkSession, root: str) -> DataFrame:
-    return curves.curve_envelope_approx(_readings(spark, root), TARGET)
+    return curves.curve_envelope_approx(_readings(spark, root, BATCH, TS, TARGET), TARGET)
 
 
 def time_trend_export(spark: SparkSession, root: str) -> DataFrame:
-    return curves.time_trend(_readings(spark, root).select(TS, TARGET), TARGET, 3600, 100, 3)
+    return curves.time_trend(_readings(spark, root, TS, TARGET).select(TS, TARGET), TARGET, 3600, 100, 3)
 
 
 # --- deviation ------------------------------------------------------------------------
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return deviation.compare_to_reference(_readings(spark, root), REFERENCE_BATCH, TARGET)
+    return deviation.compare_to_reference(_readings(spark, root, BATCH, STEP, TARGET), REFERENCE_BATCH, TARGET)
 
 
 def compare_to_reference(spark: SparkSession, root: str) -> DataFrame:
@@ -252,85 +255,85 @@ def deviation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deviation_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    r = _readings(spark, root)
+    r = _readings(spark, root, BATCH, STEP, TARGET, *OUTCOMES)
     pairs = deviation.compare_to_reference(r, REFERENCE_BATCH, TARGET)
     return deviation.deviation_outcomes(r, pairs)
 
 
 def sigma_report(spark: SparkSession, root: str) -> DataFrame:
-    return deviation.sigma_report(_readings(spark, root), TARGET, 3.0)
+    return deviation.sigma_report(_readings(spark, root, BATCH, STEP, TARGET), TARGET, 3.0)
 
 
 def sigma_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return deviation.sigma_anomalies(_readings(spark, root), TARGET, 3.0)
+    return deviation.sigma_anomalies(_readings(spark, root, BATCH, STEP, TS, TARGET), TARGET, 3.0)
 
 
 # --- statistics -----------------------------------------------------------------------
 
 def batch_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats.batch_stats(_readings(spark, root), TARGET)
+    return stats.batch_stats(_readings(spark, root, BATCH, TARGET), TARGET)
 
 
 def group_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats.group_stats(_readings(spark, root), STEP, "temp_reactor", TARGET)
+    return stats.group_stats(_readings(spark, root, STEP, "temp_reactor", TARGET), STEP, "temp_reactor", TARGET)
 
 
 def batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return stats.batch_outcomes(_readings(spark, root))
+    return stats.batch_outcomes(_readings(spark, root, BATCH, *OUTCOMES))
 
 
 def outcome_grade(spark: SparkSession, root: str) -> DataFrame:
-    return stats.outcome_grade(_readings(spark, root), "impurity_a", 11)
+    return stats.outcome_grade(_readings(spark, root, BATCH, "impurity_a"), "impurity_a", 11)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return stats.correlation_matrix(_readings(spark, root))
+    return stats.correlation_matrix(_readings(spark, root, *DOUBLE_COLUMNS[:5]))
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stats.box_stats(_readings(spark, root), STEP, TARGET)
+    return stats.box_stats(_readings(spark, root, STEP, TARGET), STEP, TARGET)
 
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
-    return stats.linear_trend(_readings(spark, root), "temp_reactor", TARGET)
+    return stats.linear_trend(_readings(spark, root, "temp_reactor", TARGET), "temp_reactor", TARGET)
 
 
 def polynomial_trend(spark: SparkSession, root: str) -> DataFrame:
-    return stats.polynomial_trend(_readings(spark, root), TARGET, 2, 100)
+    return stats.polynomial_trend(_readings(spark, root, TS, TARGET), TARGET, 2, 100)
 
 
 def batch_signature(spark: SparkSession, root: str) -> DataFrame:
-    return stats.batch_signature(_readings(spark, root))
+    return stats.batch_signature(_readings(spark, root, BATCH, *TEMPERATURES))
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    return stats.standardize(_readings(spark, root))
+    return stats.standardize(_readings(spark, root, *TEMPERATURES))
 
 
 # --- features and splits --------------------------------------------------------------
 
 def series_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.series_features(_readings(spark, root))
+    return features.series_features(_readings(spark, root, BATCH, *TEMPERATURES))
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    return features.training_table(_readings(spark, root), TARGET, BATCH_FEATURE_CHANNELS)
+    return features.training_table(_readings(spark, root, BATCH, TARGET, *BATCH_FEATURE_CHANNELS), TARGET, BATCH_FEATURE_CHANNELS)
 
 
 def ordered_split(spark: SparkSession, root: str) -> DataFrame:
-    split = features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70)
+    split = features.ordered_split(_readings(spark, root, BATCH, TARGET, *LINEAR_FEATURES), TARGET, LINEAR_FEATURES, 70)
     return split.select(SEQ, BATCH, "pos", "side")
 
 
 def shuffled_split(spark: SparkSession, root: str) -> DataFrame:
-    table = features.training_table(_readings(spark, root), TARGET, BATCH_FEATURE_CHANNELS)
+    table = features.training_table(_readings(spark, root, BATCH, TARGET, *BATCH_FEATURE_CHANNELS), TARGET, BATCH_FEATURE_CHANNELS)
     return features.shuffled_split(table, BATCH, 70, 42)
 
 
 # --- linear models per batch -----------------------------------------------------------
 
 def _linear(spark: SparkSession, root: str):
-    split = materialize(features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70), "split")
+    split = materialize(features.ordered_split(_readings(spark, root, BATCH, TARGET, *LINEAR_FEATURES), TARGET, LINEAR_FEATURES, 70), "split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     coefs = materialize(models.linear_fit(train, TARGET, LINEAR_FEATURES, BATCH), "coefficients")
@@ -372,7 +375,7 @@ def linear_prediction_report(spark: SparkSession, root: str) -> DataFrame:
 def boosted_model(spark: SparkSession, root: str) -> DataFrame:
     """One boosted-tree model over all batches' training readings, applied
     to their test readings."""
-    split = materialize(features.ordered_split(_readings(spark, root), TARGET, LINEAR_FEATURES, 70), "split")
+    split = materialize(features.ordered_split(_readings(spark, root, BATCH, TARGET, *LINEAR_FEATURES), TARGET, LINEAR_FEATURES, 70), "split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     boosted = models.boosted_trees(train, test, TARGET, LINEAR_FEATURES, [SEQ, BATCH])
@@ -380,7 +383,7 @@ def boosted_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _boosted_batch(spark: SparkSession, root: str):
-    table = features.training_table(_readings(spark, root), TARGET, BATCH_FEATURE_CHANNELS)
+    table = features.training_table(_readings(spark, root, BATCH, TARGET, *BATCH_FEATURE_CHANNELS), TARGET, BATCH_FEATURE_CHANNELS)
     table = materialize(table, "training-table")
     if table.count() < 4:
         raise ValueError("the boosted batch model needs at least 4 batches")
@@ -419,21 +422,21 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def functional_pca(spark: SparkSession, root: str) -> DataFrame:
-    f = decompose.functional_pca(_readings(spark, root), TARGET, 3, 100)
+    f = decompose.functional_pca(_readings(spark, root, BATCH, TS, TARGET), TARGET, 3, 100)
     if f is None:
         return _empty(spark, "batch string, pc1 double, pc2 double, pc3 double")
     return f.scores.select(BATCH, "pc1", "pc2", "pc3")
 
 
 def fpca_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    f = decompose.functional_pca(_readings(spark, root), TARGET, 3, 100)
+    f = decompose.functional_pca(_readings(spark, root, BATCH, TS, TARGET), TARGET, 3, 100)
     if f is None:
         return _empty(spark, "batch string, error double, is_anomaly boolean, threshold double")
     return decompose.reconstruction_errors(f, 2.0)
 
 
 def normal_mean_curve(spark: SparkSession, root: str) -> DataFrame:
-    f = decompose.functional_pca(_readings(spark, root), TARGET, 3, 100)
+    f = decompose.functional_pca(_readings(spark, root, BATCH, TS, TARGET), TARGET, 3, 100)
     if f is None:
         return _empty(spark, "g int, n_normal long, normal_mean double")
     flags = decompose.reconstruction_errors(f, 2.0)
@@ -441,7 +444,7 @@ def normal_mean_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    r = _readings(spark, root)
+    r = _readings(spark, root, BATCH, TS, TARGET, *OUTCOMES)
     f = decompose.functional_pca(r, TARGET, 3, 100)
     if f is None:
         return _empty(spark, "batch string, pc1 double, pc2 double, pc3 double, "
@@ -457,7 +460,7 @@ def score_outcome_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_clustering_report(spark: SparkSession, root: str) -> DataFrame:
-    return cluster.cluster_batches(_readings(spark, root)).assignments
+    return cluster.cluster_batches(_readings(spark, root, BATCH, *TEMPERATURES)).assignments
 
 
 def cluster_members(spark: SparkSession, root: str, which: int = 0) -> DataFrame:

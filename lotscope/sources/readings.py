@@ -3,14 +3,13 @@
 Export chunks were sometimes sent twice, so the raw readings table holds
 copies of rows: rows sharing ``seq`` are equal in every column.  Every
 analysis starts from :func:`load_readings`, which keeps one row per ``seq``
-and turns NaN into NULL.  The copy removal is a hash aggregate on ``seq``;
-Catalyst prunes it to the columns a query uses and pushes filters on the
-kept columns below it into the Parquet scan.
+and turns NaN into NULL, over the columns the analysis reads.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +27,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def curate(raw: DataFrame) -> DataFrame:
+def curate(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``seq`` with NaN turned into NULL; everything else as
-    stored (blanks, case and Unicode form of batch and step included)."""
-    cols = [F.col(c) for c in READING_COLUMNS if c not in DOUBLE_COLUMNS]
-    cols += [clean_double(c).alias(c) for c in DOUBLE_COLUMNS if c in raw.columns]
-    return raw.select(*cols).dropDuplicates([SEQ])
+    stored (blanks, case and Unicode form of batch and step included).
+
+    ``columns`` (``seq`` is always kept) limits the table to what a job
+    reads.  Copies are equal in every column, so removing them is a
+    ``distinct`` over the kept columns: a hash aggregate whose grouping keys
+    are all the columns, which lets Catalyst push any filter on the result
+    down into the Parquet scan, and lets every use of the same curated
+    columns within a plan share one shuffle.
+    """
+    wanted = [c for c in READING_COLUMNS if c in raw.columns and (columns is None or c in columns or c == SEQ)]
+    cols = [clean_double(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in wanted]
+    return raw.select(*cols).distinct()
 
 
-def load_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The curated readings of data folder ``root``."""
-    return curate(read_table(spark, root, "readings"))
+def load_readings(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The curated readings of data folder ``root``, limited to ``columns``
+    (all columns by default)."""
+    return curate(read_table(spark, root, "readings"), columns)
 
 
 def write_curated(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
