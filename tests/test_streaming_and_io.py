@@ -99,7 +99,7 @@ DICTIONARY = [
 
 def test_export_parsing_edges(spark):
     lines = [
-        ("f1", 1, "﻿Batch name,Step,Time,Température fond de cuve,IMPURITY_BATCH,Niveau de la cuve\r"),
+        ("f1", 1, "\ufeffBatch name,Step,Time,Température fond de cuve,IMPURITY_BATCH,Niveau de la cuve\r"),
         ("f1", 2, "B1,Synthèse,2024-01-03 13:38:36,NA,x,4.5\r"),
         ("f1", 3, 'B1,Synthèse,2024-01-03T13:39:36.000,"72,5",x,nan'),
         ("f1", 4, "B1,Synthèse,not a time,,x,NaN"),
