@@ -23,15 +23,16 @@ def dataset_summary(readings: DataFrame, n_columns: int | None = None) -> DataFr
     counts = readings.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(BATCH).alias("n_batches"),
-    ).withColumn("__k", F.lit(1))
-    steps = (
-        readings.filter(F.col(STEP).isNotNull())
-        .groupBy(STEP).agg(F.min(SEQ).alias("first_seq"))
-        .agg(F.sort_array(F.collect_list(F.struct("first_seq", STEP))).alias("__s"))
-        .select(F.array_join(F.transform("__s", lambda s: s[STEP]), ", ").alias("steps"),
-                F.lit(1).alias("__k"))
-    )
-    return counts.join(steps, "__k", "left").select(
+    ).withColumn("steps", F.lit(None).cast("string"))
+    firsts = readings.filter(F.col(STEP).isNotNull()).groupBy(STEP).agg(F.min(SEQ).alias("first_seq"))
+    steps = firsts.agg(F.sort_array(F.collect_list(F.struct("first_seq", STEP))).alias("__s")).select(
+        F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("long").alias("n_batches"),
+        F.array_join(F.transform("__s", lambda s: s[STEP]), ", ").alias("steps"))
+    # Two one-row results combined by a union and a final one-row aggregate.
+    both = counts.unionByName(steps).agg(
+        F.max("n_rows").alias("n_rows"), F.max("n_batches").alias("n_batches"),
+        F.max("steps").alias("steps"))
+    return both.select(
         "n_rows", F.lit(n_columns or len(readings.columns)).cast("int").alias("n_columns"),
         "n_batches", F.coalesce("steps", F.lit("")).alias("steps"))
 

@@ -127,7 +127,7 @@ def test_export_parsing_edges(spark):
 def test_csv_round_trip_keeps_text_exactly(spark):
     # Made-up readings with awkward text: trailing blank, decomposed accent, comma and quote.
     rows = [
-        (1, "BX24-000123 ", "Synthèse", dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 1.5, None, 2.0, 3.0,
+        (1, "BX24-000123 ", "Synthe\u0300se", dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 1.5, None, 2.0, 3.0,
          4.0, None, None, None),
         (2, 'odd, "name"', None, None, None, 0.1, None, None, None, 0.2, None, None),
         (3, "", "line\nbreak", dt.datetime(2025, 12, 31, 23, 59, 59), None, None, None, None, None, None,
