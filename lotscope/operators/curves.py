@@ -88,6 +88,16 @@ def hourly_buckets(readings: DataFrame, channel: str = "temp_bottom", seconds: i
             .select(F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "n", "mean"))
 
 
+def decimate(rows: DataFrame, order: str, max_points: int = 100) -> DataFrame:
+    """Keep every ``(m // max_points + 1)``-th of ``m`` rows in ``order``,
+    starting with the first, when ``m > max_points``; all rows otherwise.
+    Meant for small result tables (a trend of at most one row per bucket)."""
+    ranked = (rows.withColumn("__rank", F.row_number().over(Window.orderBy(order)) - 1)
+              .withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy())))
+    stride = F.when(F.col("__m") > max_points, F.floor(F.col("__m") / max_points) + 1).otherwise(1)
+    return ranked.filter(F.pmod(F.col("__rank"), stride) == 0).drop("__rank", "__m")
+
+
 def time_trend(readings: DataFrame, channel: str = "temp_bottom", seconds: int = 3600,
                max_points: int = 100, min_rows: int = 3) -> DataFrame:
     """Mean per epoch-aligned bucket, thinned to at most ``max_points``: with
@@ -97,11 +107,7 @@ def time_trend(readings: DataFrame, channel: str = "temp_bottom", seconds: int =
     usable readings give no rows."""
     buckets = hourly_buckets(readings, channel, seconds)
     # One row per bucket: bounded by the time span, not by the row count.
-    w = Window.orderBy("bucket_start")
-    ranked = (buckets.withColumn("__rank", F.row_number().over(w) - 1)
-              .withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy()))
-              .withColumn("__rows", F.sum("n").over(Window.partitionBy())))
-    stride = F.when(F.col("__m") > max_points, F.floor(F.col("__m") / max_points) + 1).otherwise(1)
+    buckets = buckets.withColumn("__rows", F.sum("n").over(Window.partitionBy()))
+    kept = decimate(buckets.filter(F.col("__rows") >= min_rows), "bucket_start", max_points)
     fmt = "dd/MM/yyyy HH:mm" if seconds < 86400 else "dd/MM/yyyy"
-    kept = ranked.filter((F.col("__rows") >= min_rows) & (F.pmod(F.col("__rank"), stride) == 0))
     return kept.select("bucket_start", F.date_format("bucket_start", fmt).alias("label"), "mean")

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.schema import BATCH, DOUBLE_COLUMNS, STEP, TS
@@ -115,3 +115,18 @@ def parse_exports(lines: DataFrame, dictionary: DataFrame) -> ParsedExports:
     readings = typed.filter(ok).select(*PARSED_COLUMNS)
     rejected = typed.filter(~ok).select("file_name", "line_no", F.col("text").alias("line"))
     return ParsedExports(readings, rejected)
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` of the CSV export files under
+    ``path`` (a folder or a glob).  Each export file is read whole and split
+    into numbered lines, so line numbers are exact however the files are
+    spread over tasks; the result feeds :func:`parse_exports`."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.split("value", "\n").alias("__lines"))
+    lines = files.select("file_name", F.size("__lines").alias("__n"),
+                         F.posexplode("__lines").alias("idx", "line"))
+    # A final line break leaves one empty trailing piece, which is no line.
+    trailing = (F.col("idx") == F.col("__n") - 1) & (F.col("line") == "")
+    return lines.filter(~trailing).select(
+        "file_name", (F.col("idx") + 1).cast("long").alias("line_no"), "line")

@@ -144,3 +144,17 @@ def test_csv_round_trip_keeps_text_exactly(spark):
 def test_registered_stream_jobs_run(spark, sf_small, name):
     df = getattr(sj, name)(spark, sf_small)
     assert df.count() > 0
+
+
+def test_export_files_read_back_as_lines(spark, sf_mid):
+    from lotscope.sources.exports import read_export_files
+    table = read_table(spark, sf_mid, "export_lines").dropDuplicates(["file_name", "line_no"])
+    folder = tempfile.mkdtemp(prefix="exports-")
+    files = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    back = read_export_files(spark, folder)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
