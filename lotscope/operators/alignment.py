@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lotscope.functions.columns import ceil_div, elapsed_seconds, time_order
 from lotscope.operators.positions import rank_by_key, rank_within
 from lotscope.schema import BATCH, SEQ, STEP, TS
+from lotscope.session import materialize
 
 
 def with_position(readings: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFrame:
@@ -115,7 +116,7 @@ def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points:
     ranked = rank_within(base, [BATCH], time_order(), name="pos", count_name="n")
     valid = ranked.filter(F.col(channel).isNotNull()).select(
         BATCH, "pos", "n", F.col(channel).alias("v"))
-    vranked = rank_by_key(valid, [BATCH], "pos", name="k", count_name="nv")
+    vranked = materialize(rank_by_key(valid, [BATCH], "pos", name="k", count_name="nv"), "valid-points")
     # Each valid point meets its successor through one grouped shuffle.
     cur = vranked.select(BATCH, "k", "nv", "n", F.col("pos").alias("p"), F.col("v").alias("vp"),
                          F.lit(None).cast("long").alias("q"), F.lit(None).cast("double").alias("vq"))

@@ -17,6 +17,7 @@ from lotscope.functions.columns import floor_div, safe_corr
 from lotscope.operators.positions import global_rank, rank_by_key
 from lotscope.operators.quantiles import QUARTILES, exact_quantiles
 from lotscope.schema import BATCH, SEQ, TEMPERATURES
+from lotscope.session import materialize
 
 FEATURES = ("mean", "std", "min", "max", "q25", "median", "q75", "iqr", "skewness", "kurtosis",
             "slope", "r_squared", "autocorr_1", "mean_change", "max_change", "direction_changes")
@@ -28,7 +29,8 @@ def series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     keyed = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, BATCH, *channels)
     long = (keyed.unpivot([SEQ, BATCH], list(channels), "channel", "v")
             .filter(F.col("v").isNotNull()))
-    return rank_by_key(long, [BATCH, "channel"], SEQ, name="i", count_name="n")
+    # Used four times by the features: written once.
+    return materialize(rank_by_key(long, [BATCH, "channel"], SEQ, name="i", count_name="n"), "series")
 
 
 def series_features(readings: DataFrame, channels: Sequence[str] = TEMPERATURES) -> DataFrame:

@@ -4,10 +4,7 @@
 batch to one task, and one batch may hold a large share of all readings.
 Positions are therefore computed in blocks:
 
-1. cut each group into blocks, number the rows inside each block, and write
-   the numbered rows once as a table in the session's shared checkpoint
-   folder (so every later use reads the same numbering, also after a lost
-   executor, and nothing upstream is evaluated twice);
+1. cut each group into blocks and number the rows inside each block;
 2. per (block, group) take the first number and the row count — a table of
    at most ``blocks + groups`` rows;
 3. a running sum over the blocks of each group gives the rows of that group
@@ -19,11 +16,14 @@ Two ways to make the blocks:
 * :func:`rank_by_key` for an order given by a unique non-negative integer
   key (file order by ``seq``, order by an earlier position): blocks are fixed
   chunks of ``2**20`` key values, so a block holds at most that many rows,
-  and ``row_number()`` runs per (group, chunk).
+  and ``row_number()`` runs per (group, chunk).  This is deterministic and
+  stays a lazy plan.
 * :func:`rank_within` for any total order (time order, value order): a
   range-partitioned sort; blocks are the sorted partitions, where a large
   group spans many partitions, and rows are numbered by their monotonically
-  increasing id.
+  increasing id.  Range bounds come from a sample, so the numbered rows are
+  written once as a table in the session's shared checkpoint folder: every
+  later use reads the same numbering, also after a lost executor.
 
 The block table is broadcast when its counted size is small; past that size
 both sides are shuffled on (block, group), which spreads a large group over
@@ -41,8 +41,8 @@ from lotscope.session import materialize
 
 # Largest block table that is broadcast; beyond it the join shuffles.
 BROADCAST_BLOCK_ROWS = 1_000_000
-# Key values per block in rank_by_key.
-CHUNK = 1 << 20
+# Key values per block in rank_by_key: 2 ** CHUNK_BITS.
+CHUNK_BITS = 20
 
 _BLOCK = "__block"
 _ROW = "__row"
@@ -83,17 +83,36 @@ def _number_blocks(tagged: DataFrame, columns: Sequence[str], by: list[str], nam
 
 
 def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
-                count_name: str | None = None, chunk: int = CHUNK) -> DataFrame:
+                count_name: str | None = None, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``by``
     group in ascending ``key``, a unique non-negative integer within the
-    group.  With ``count_name`` also add the group's row count."""
+    group.  With ``count_name`` also add the group's row count.  Group keys
+    must be non-null.
+
+    The numbering is deterministic, so nothing is written: the rows are
+    numbered per (group, chunk) by a window, chunk sizes come from a grouped
+    count of the same input, and the join on (group, chunk) reuses the
+    window's partitioning.  Callers that use the result more than once
+    should materialise it."""
     by = list(by)
-    block = F.floor(F.col(key) / F.lit(chunk)).cast("long")
+    # A block number that cannot be NULL adds no join-inferred filter, so
+    # both uses of the input stay identical and share one shuffle.
+    block = F.coalesce(F.shiftright(F.col(key).cast("long"), chunk_bits), F.lit(0).cast("long"))
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(_BLOCK, block)
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(F.col(key).asc())
-    tagged = materialize(
-        df.withColumn(_BLOCK, block).withColumn(_ROW, F.row_number().over(in_block)),
-        "positions")
-    return _number_blocks(tagged, df.columns, by, name, count_name)
+    tagged = keyed.withColumn(_ROW, F.row_number().over(in_block) - 1)
+    sizes = keyed.groupBy(*by, _BLOCK).agg(F.count(F.lit(1)).alias(_SIZE))
+    running = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
+    if count_name:
+        sizes = sizes.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
+    sizes = sizes.drop(_SIZE)
+    joined = tagged.join(sizes, on=[*by, _BLOCK], how="inner")
+    out = [F.col(c) for c in df.columns]
+    out.append((F.col(_BEFORE) + F.col(_ROW)).alias(name))
+    if count_name:
+        out.append(F.col(_TOTAL).alias(count_name))
+    return joined.select(*out)
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],

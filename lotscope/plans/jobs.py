@@ -235,7 +235,8 @@ def time_trend_export(spark: SparkSession, root: str) -> DataFrame:
 # --- deviation ------------------------------------------------------------------------
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return deviation.compare_to_reference(_readings(spark, root, BATCH, STEP, TARGET), REFERENCE_BATCH, TARGET)
+    pairs = deviation.compare_to_reference(_readings(spark, root, BATCH, STEP, TARGET), REFERENCE_BATCH, TARGET)
+    return materialize(pairs, "pairs")
 
 
 def compare_to_reference(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +257,7 @@ def deviation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def deviation_outcomes(spark: SparkSession, root: str) -> DataFrame:
     r = _readings(spark, root, BATCH, STEP, TARGET, *OUTCOMES)
-    pairs = deviation.compare_to_reference(r, REFERENCE_BATCH, TARGET)
+    pairs = materialize(deviation.compare_to_reference(r, REFERENCE_BATCH, TARGET), "pairs")
     return deviation.deviation_outcomes(r, pairs)
 
 

@@ -36,7 +36,7 @@ def brute(rows, key):
 def test_rank_by_key_across_chunks(spark):
     rows, df = skewed(spark)
     got = {r["seq"]: (r["pos"], r["n"]) for r in
-           rank_by_key(df, ["batch"], "seq", "pos", "n", chunk=64).collect()}
+           rank_by_key(df, ["batch"], "seq", "pos", "n", chunk_bits=6).collect()}
     expect = brute(rows, key=lambda r: r[0])
     sizes = {}
     for r in rows:
