@@ -120,13 +120,14 @@ def start_segment_catalog(spark: SparkSession, source: str, checkpoint: str, out
     events = _source(spark, source, SEGMENT_LOG_SCHEMA, max_files)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        tagged = batch.withColumn("part", _segment_part())
-        parts = [r["part"] for r in tagged.select("part").distinct().collect()]
-        if not parts:
+        if batch.isEmpty():
             return
+        tagged = batch.withColumn("part", _segment_part())
         tagged.write.mode("append").partitionBy("part").parquet(store)
-        known = spark.read.schema(_STORE_SCHEMA).parquet(store)
-        known = known.filter(F.col("part").isin(parts))
+        # The touched ranges select their store partitions by a semi join,
+        # which prunes the store's partitions at run time.
+        touched = tagged.select("part").distinct()
+        known = spark.read.schema(_STORE_SCHEMA).parquet(store).join(touched, "part", "left_semi")
         live = segment_catalog(known).withColumn("live", F.lit(True))
         ids = known.select("selection_id").distinct()
         state = (ids.join(live, "selection_id", "left")
@@ -158,11 +159,11 @@ def start_ingest_exports(spark: SparkSession, source: str, dictionary: DataFrame
     dictionary = dictionary.select("header", "channel", "role").cache()
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        files = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-        if not files:
+        if batch.isEmpty():
             return
         batch.write.mode("append").partitionBy("file_name").parquet(store)
-        known = spark.read.parquet(store).filter(F.col("file_name").isin(files))
+        touched = batch.select("file_name").distinct()
+        known = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(store).join(touched, "file_name", "left_semi")
         parsed = parse_exports(known, dictionary)
         ok = parsed.readings.withColumn("rejected", F.lit(False)).withColumn(
             "line", F.lit(None).cast("string"))
@@ -182,13 +183,23 @@ _PARSED_TYPES = {BATCH: "string", "step": "string", TS: "timestamp_ntz",
 _STATUS_COLUMNS = ["file_name", "line_no", *_PARSED_TYPES, "rejected", "line"]
 
 
+def _status(spark: SparkSession, output: str) -> DataFrame:
+    # An explicit schema keeps file names as text, whatever they look like.
+    schema = T.StructType(
+        [T.StructField("line_no", T.LongType())]
+        + [T.StructField(c, T.DataType.fromDDL(t)) for c, t in _PARSED_TYPES.items()]
+        + [T.StructField("rejected", T.BooleanType()), T.StructField("line", T.StringType()),
+           T.StructField("file_name", T.StringType())])
+    return spark.read.schema(schema).parquet(os.path.join(output, "status"))
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    st = spark.read.parquet(os.path.join(output, "status"))
+    st = _status(spark, output)
     return st.filter(~F.col("rejected")).select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    st = spark.read.parquet(os.path.join(output, "status"))
+    st = _status(spark, output)
     return st.filter(F.col("rejected")).select("file_name", "line_no", "line")
 
 
