@@ -44,15 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as given.  Only when it is unset (a local session, a test) is a fresh
-    folder made here.
+    as given; it must be set, since intermediate tables written there are
+    read back by other executors.  Only a local session (tests, a laptop)
+    without it gets a fresh temporary folder.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="lotscope-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
