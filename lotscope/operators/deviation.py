@@ -17,7 +17,6 @@ from lotscope.functions.columns import time_order
 from lotscope.operators.positions import rank_by_key, rank_within
 from lotscope.schema import BATCH, REFERENCE_BATCH, SEQ, STEP, TS
 
-PAIR_KEYS = (BATCH, STEP, "pos")
 
 
 def step_positions(readings: DataFrame, channel: str = "temp_bottom") -> DataFrame:

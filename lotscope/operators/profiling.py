@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lotscope.functions.columns import time_order
 from lotscope.operators.positions import global_rank, rank_within
-from lotscope.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
-from lotscope.schema import BATCH, CHANNELS, DOUBLE_COLUMNS, OUTCOMES, SEQ, STEP, TS
+from lotscope.operators.quantiles import QUARTILES, exact_quantiles
+from lotscope.schema import BATCH, CHANNELS, DOUBLE_COLUMNS, SEQ, STEP, TS
 
 
 def dataset_summary(readings: DataFrame, n_columns: int | None = None) -> DataFrame:
@@ -154,5 +154,3 @@ def sort_by_time(readings: DataFrame) -> DataFrame:
     """Global time-order rank: ts ascending, missing ts last, then ``seq``."""
     return global_rank(readings.select(SEQ, BATCH, TS), time_order(), name="rank")
 
-
-OUTCOME_COLUMNS = OUTCOMES

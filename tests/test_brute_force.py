@@ -9,7 +9,6 @@ import math
 import re
 
 import numpy as np
-import pytest
 
 from lotscope.plans import jobs
 from lotscope.sources.readings import load_readings, read_table
