@@ -17,7 +17,7 @@ import sys
 
 from lotscope.plans import jobs
 from lotscope.plans.reports import REPORTS
-from lotscope.session import build_session
+from lotscope.session import build_session, remove_scratch
 from lotscope.streaming import jobs as stream_jobs
 
 STREAM_JOBS = {
@@ -60,8 +60,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.explain:
             df.explain("formatted")
         df.show(args.show, truncate=False)
+        remove_scratch(spark)
         return 0
     figures = REPORTS[args.job](spark, args.data_dir, args.out_dir)
+    remove_scratch(spark)
     print(json.dumps(figures, default=str, indent=2))
     return 0
 

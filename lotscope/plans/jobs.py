@@ -228,6 +228,12 @@ def curve_envelope_approx(spark: SparkSession, root: str) -> DataFrame:
     return curves.curve_envelope_approx(_readings(spark, root, BATCH, TS, TARGET), TARGET)
 
 
+def daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean of temp_bottom over the whole period (epoch-aligned days,
+    labelled dd/MM/yyyy), thinned to at most 100 points."""
+    return curves.time_trend(_readings(spark, root, TS, TARGET), TARGET, 86400, 100, 3)
+
+
 def time_trend_export(spark: SparkSession, root: str) -> DataFrame:
     return curves.time_trend(_readings(spark, root, TS, TARGET).select(TS, TARGET), TARGET, 3600, 100, 3)
 
@@ -265,6 +271,12 @@ def sigma_report(spark: SparkSession, root: str) -> DataFrame:
     return deviation.sigma_report(_readings(spark, root, BATCH, STEP, TARGET), TARGET, 3.0)
 
 
+def control_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Three-sigma limits of temp_bottom per step, pooled over batches: the
+    band that sigma_anomalies and sigma_report judge readings against."""
+    return deviation.control_limits(_readings(spark, root, BATCH, STEP, TARGET), TARGET, 3.0)
+
+
 def sigma_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return deviation.sigma_anomalies(_readings(spark, root, BATCH, STEP, TS, TARGET), TARGET, 3.0)
 

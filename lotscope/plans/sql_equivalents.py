@@ -179,6 +179,15 @@ SELECT bucket_start, strftime(bucket_start, '%d/%m/%Y %H:%M') AS label, mean FRO
 WHERE (SELECT count(*) FROM u) >= 3
   AND i % (CASE WHEN m > 100 THEN m // 100 + 1 ELSE 1 END) = 0"""
 
+DAILY_TREND_SQL = f"""WITH {CURATED},
+u AS (SELECT ts, temp_bottom FROM r WHERE ts IS NOT NULL AND temp_bottom IS NOT NULL),
+bk AS (SELECT make_timestamp((floor(epoch_us(ts) / 86400000000) * 86400000000)::BIGINT) AS bucket_start,
+         avg(temp_bottom) AS mean FROM u GROUP BY 1),
+rk AS (SELECT *, row_number() OVER (ORDER BY bucket_start) - 1 AS i, count(*) OVER () AS m FROM bk)
+SELECT bucket_start, strftime(bucket_start, '%d/%m/%Y') AS label, mean FROM rk
+WHERE (SELECT count(*) FROM u) >= 3
+  AND i % (CASE WHEN m > 100 THEN m // 100 + 1 ELSE 1 END) = 0"""
+
 BATCH_STATS_SQL = f"""WITH {CURATED}
 SELECT batch, count(temp_bottom) AS n, avg(temp_bottom) AS mean, stddev_samp(temp_bottom) AS std,
   min(temp_bottom) AS min, max(temp_bottom) AS max FROM r WHERE batch IS NOT NULL GROUP BY batch"""
@@ -253,6 +262,9 @@ _LIMITS = """k AS (SELECT * FROM r WHERE batch IS NOT NULL AND step IS NOT NULL)
 lim AS (SELECT step, avg(temp_bottom) AS mean, stddev_samp(temp_bottom) AS std, count(*) AS rows
         FROM k GROUP BY step)"""
 
+CONTROL_LIMITS_SQL = f"""WITH {CURATED}, {_LIMITS}
+SELECT step, mean, std, mean - 3 * std AS lower, mean + 3 * std AS upper, rows FROM lim"""
+
 SIGMA_REPORT_SQL = f"""WITH {CURATED}, {_LIMITS}
 SELECT lim.step, mean, std, mean - 3 * std AS lower, mean + 3 * std AS upper,
   count(*) FILTER (WHERE temp_bottom < mean - 3 * std OR temp_bottom > mean + 3 * std) AS anomalies,
@@ -400,6 +412,8 @@ ALL = {
     "batch_signature": BATCH_SIGNATURE_SQL,
     "standardize": STANDARDIZE_SQL,
     "sigma_report": SIGMA_REPORT_SQL,
+    "control_limits": CONTROL_LIMITS_SQL,
+    "daily_trend": DAILY_TREND_SQL,
     "sigma_anomalies": SIGMA_ANOMALIES_SQL,
     "dataset_summary": DATASET_SUMMARY_SQL,
     "distinct_keys": DISTINCT_KEYS_SQL,

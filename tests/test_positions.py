@@ -73,3 +73,15 @@ def test_positions_do_not_depend_on_partitioning(spark):
     a = {r["seq"]: r["pos"] for r in rank_by_key(df, ["batch"], "seq", "pos").collect()}
     b = {r["seq"]: r["pos"] for r in rank_by_key(df.repartition(13), ["batch"], "seq", "pos").collect()}
     assert a == b
+
+
+def test_scratch_tables_are_removed_on_request(spark):
+    import os
+
+    from lotscope.session import materialize, remove_scratch
+    df = materialize(spark.range(10), "scratch-test")
+    assert df.count() == 10
+    path = df.inputFiles()[0].replace("file:", "")
+    assert os.path.exists(path)
+    assert remove_scratch(spark) >= 1
+    assert not os.path.exists(path)
