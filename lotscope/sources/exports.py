@@ -35,8 +35,12 @@ FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 MISSING_TOKENS = ("", "NA", "nan", "NaN")
 # A number with a dot decimal, optionally signed, optionally with an exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Accepted time layouts.
-TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSS")
+# Accepted time layouts, yyyy-MM-dd HH:mm:ss and yyyy-MM-ddTHH:mm:ss.SSS, as
+# patterns whose groups are year, month, day, hour, minute, second, millis.
+TIME_PATTERNS = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})()$",
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})$",
+)
 
 PARSED_COLUMNS = ("file_name", "line_no", BATCH, STEP, TS) + DOUBLE_COLUMNS
 TEXT_COLUMNS = (BATCH, STEP)
@@ -97,9 +101,18 @@ def _number(name: str) -> Column:
 
 
 def _time(name: str) -> Column:
+    """Zone-less time of a field, built from its digits, so the session time
+    zone (and its daylight-saving gaps) plays no part; impossible dates give
+    NULL."""
     v = _field(name)
-    parsed = [F.try_to_timestamp(v, F.lit(fmt)) for fmt in TIME_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    parsed = []
+    for pattern in TIME_PATTERNS:
+        part = [F.regexp_extract(v, pattern, i).try_cast("int") for i in range(1, 7)]
+        millis = F.coalesce(F.regexp_extract(v, pattern, 7).try_cast("int"), F.lit(0))
+        seconds = (part[5] + millis / F.lit(1000)).cast("decimal(8,6)")
+        stamp = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], seconds)
+        parsed.append(F.when(v.rlike(pattern), stamp))
+    return F.coalesce(*parsed)
 
 
 def parse_exports(lines: DataFrame, dictionary: DataFrame) -> ParsedExports:
