@@ -1,8 +1,10 @@
 """Exact and approximate quantiles per group.
 
 ``percentile`` keeps every distinct value of a group in one task's memory,
-and several analyses pool all rows into a handful of groups.  The exact
-quantiles here are sort based instead: values are ranked within their group
+and several analyses pool all rows into a handful of groups.  The largest
+group is therefore counted first: when no group exceeds
+``PERCENTILE_MAX_GROUP`` values, ``percentile`` runs as one aggregation with
+a bounded buffer; otherwise the quantiles are sort based: values are ranked within their group
 by a range-partitioned sort (:func:`rank_within`), the two order statistics
 around each requested fraction are picked out by position (conditional
 aggregates over the ranked table), and interpolated.  Memory per task stays bounded
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 
 from lotscope.operators.positions import rank_within
 
+# Largest group whose values ``percentile`` may hold in one buffer.
+PERCENTILE_MAX_GROUP = 1_000_000
+
 _POS = "__qpos"
 _N = "__qn"
 
@@ -36,6 +41,14 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     same materialised ranking so the input is evaluated once."""
     by = list(by)
     vals = df.select(*by, value).filter(F.col(value).isNotNull())
+    largest = vals.groupBy(*by).count().agg(F.max("count")).first()[0]
+    if largest is not None and largest <= PERCENTILE_MAX_GROUP:
+        names = list(fractions)
+        probs = F.array(*[F.lit(float(fractions[n])) for n in names])
+        grouped = vals.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), probs).alias("__q"), *aggs)
+        extra = [c for c in grouped.columns if not c.startswith("__") and c not in by and c != "n"]
+        return grouped.select(*by, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)], *extra)
     ranked = rank_within(vals, by, [F.col(value).asc()], name=_POS, count_name=_N)
     picked = [F.first(_N).alias("n")]
     for name, p in fractions.items():

@@ -207,3 +207,20 @@ def test_profile_of_empty_column(spark):
     assert set(p) == set(DOUBLE_COLUMNS)
     assert p["temp_top"]["n"] == 0 and p["temp_top"]["mean"] is None
     assert (p["level"]["q25"], p["level"]["median"], p["level"]["q75"]) == (0.75, 1.5, 2.25)
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_sort_based_quantiles_agree(spark, sf_mid, monkeypatch, limit):
+    """Groups larger than the buffer limit take the sort-based path; both
+    paths give the same figures."""
+    from lotscope.operators import quantiles
+    from lotscope.plans import jobs
+    from lotscope.plans.sql_equivalents import ALL
+    from tests.compare import assert_same_rows
+
+    monkeypatch.setattr(quantiles, "PERCENTILE_MAX_GROUP", limit)
+    for name in ("golden_curve_report", "box_stats", "profile"):
+        assert_same_rows(getattr(jobs, name)(spark, sf_mid), sf_mid, ALL[name])
+    df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4]], "g string, v double")
+    q = exact_quantiles(df, ["g"], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}).first()
+    assert (q["q25"], q["median"], q["q75"]) == (1.75, 2.5, 3.25)
