@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.functions.columns import time_order
-from lotscope.operators.positions import rank_by_key, rank_within
+from lotscope.operators.positions import rank_by_key, rank_by_time
 from lotscope.schema import BATCH, REFERENCE_BATCH, SEQ, STEP, TS
 
 
@@ -138,6 +137,6 @@ def sigma_anomalies(readings: DataFrame, channel: str = "temp_bottom", k: float
     lim = control_limits(readings, channel, k).select(STEP, "lower", "upper")
     keyed = readings.filter(F.col(BATCH).isNotNull() & F.col(STEP).isNotNull()).select(
         SEQ, BATCH, STEP, TS, channel)
-    ranked = rank_within(keyed, [STEP], time_order(), name="pos")
+    ranked = rank_by_time(keyed, [STEP], name="pos")
     out = ranked.join(F.broadcast(lim), STEP).filter(_outside(channel))
     return out.select(SEQ, BATCH, STEP, TS, F.col(channel).alias("value"), "lower", "upper", "pos")

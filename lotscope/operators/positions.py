@@ -18,6 +18,10 @@ Two ways to make the blocks:
   chunks of ``2**20`` key values, so a block holds at most that many rows,
   and ``row_number()`` runs per (group, chunk).  This is deterministic and
   stays a lazy plan.
+* :func:`rank_by_time` for time order: blocks are one-hour windows (and
+  chunks of ``seq`` for missing times); the largest block is counted first
+  and, when small enough, numbered lazily like :func:`rank_by_key`, else
+  the range sort below is used.
 * :func:`rank_within` for any total order (time order, value order): a
   range-partitioned sort; blocks are the sorted partitions, where a large
   group spans many partitions, and rows are numbered by their monotonically
@@ -43,6 +47,11 @@ from lotscope.session import materialize
 BROADCAST_BLOCK_ROWS = 1_000_000
 # Key values per block in rank_by_key: 2 ** CHUNK_BITS.
 CHUNK_BITS = 20
+# Time-order blocks: one-hour windows, at most this many rows each.
+TIME_BLOCK_MICROS = 3_600_000_000
+MAX_BLOCK_ROWS = 1 << 20
+# Block numbers of readings without a time come after every time window.
+NULL_BLOCK_BASE = 1 << 62
 
 _BLOCK = "__block"
 _ROW = "__row"
@@ -82,6 +91,28 @@ def _number_blocks(tagged: DataFrame, columns: Sequence[str], by: list[str], nam
     return joined.select(*out)
 
 
+def _number_in_chunks(keyed: DataFrame, columns: Sequence[str], by: list[str],
+                      order: list[Column], sizes: DataFrame, name: str,
+                      count_name: str | None) -> DataFrame:
+    """Positions from rows tagged with a deterministic, order-preserving
+    ``_BLOCK`` of bounded size: ``row_number()`` per (group, block) plus the
+    running sum of earlier block sizes (``sizes`` holds one row per group
+    and block with ``_SIZE``)."""
+    in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order)
+    tagged = keyed.withColumn(_ROW, F.row_number().over(in_block) - 1)
+    running = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
+    if count_name:
+        sizes = sizes.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
+    sizes = sizes.drop(_SIZE)
+    joined = tagged.join(sizes, on=[*by, _BLOCK], how="inner")
+    out = [F.col(c) for c in columns]
+    out.append((F.col(_BEFORE) + F.col(_ROW)).alias(name))
+    if count_name:
+        out.append(F.col(_TOTAL).alias(count_name))
+    return joined.select(*out)
+
+
 def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
                 count_name: str | None = None, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``by``
@@ -99,20 +130,41 @@ def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
     # both uses of the input stay identical and share one shuffle.
     block = F.coalesce(F.shiftright(F.col(key).cast("long"), chunk_bits), F.lit(0).cast("long"))
     keyed = df.filter(F.col(key).isNotNull()).withColumn(_BLOCK, block)
-    in_block = Window.partitionBy(*by, _BLOCK).orderBy(F.col(key).asc())
-    tagged = keyed.withColumn(_ROW, F.row_number().over(in_block) - 1)
     sizes = keyed.groupBy(*by, _BLOCK).agg(F.count(F.lit(1)).alias(_SIZE))
-    running = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn(_BEFORE, F.coalesce(F.sum(_SIZE).over(running), F.lit(0)))
-    if count_name:
-        sizes = sizes.withColumn(_TOTAL, F.sum(_SIZE).over(Window.partitionBy(*by)))
-    sizes = sizes.drop(_SIZE)
-    joined = tagged.join(sizes, on=[*by, _BLOCK], how="inner")
-    out = [F.col(c) for c in df.columns]
-    out.append((F.col(_BEFORE) + F.col(_ROW)).alias(name))
-    if count_name:
-        out.append(F.col(_TOTAL).alias(count_name))
-    return joined.select(*out)
+    return _number_in_chunks(keyed, df.columns, by, [F.col(key).asc()], sizes, name, count_name)
+
+
+def _time_block(ts: str, seq: str, width_us: int, null_bits: int) -> Column:
+    """Order-preserving block of the time order (ts ascending, missing ts
+    last, then seq): the ts's window of ``width_us`` microseconds, and for a
+    missing ts a chunk of seq values placed after every window."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
+    window = ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
+    missing = F.lit(NULL_BLOCK_BASE) + F.shiftright(F.col(seq).cast("long"), null_bits)
+    return F.coalesce(F.when(F.col(ts).isNotNull(), window).otherwise(missing), F.lit(0).cast("long"))
+
+
+def rank_by_time(df: DataFrame, by: Sequence[str], ts: str = "ts", seq: str = "seq",
+                 name: str = "pos", count_name: str | None = None,
+                 width_us: int = TIME_BLOCK_MICROS, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: the 0-based position within the ``by`` group in time
+    order (``ts`` ascending, missing ``ts`` last, then ``seq``, unique).
+
+    Blocks are time windows of ``width_us`` (missing times: chunks of
+    ``seq``).  The largest (group, block) is counted first; when it holds at
+    most ``max_block_rows`` rows the positions are numbered per block like
+    :func:`rank_by_key`, lazily.  Denser data falls back to the range sort of
+    :func:`rank_within`.  Group keys must be non-null."""
+    by = list(by)
+    null_bits = max(int(max_block_rows).bit_length() - 1, 0)
+    keyed = df.filter(F.col(seq).isNotNull()).withColumn(_BLOCK, _time_block(ts, seq, width_us, null_bits))
+    sizes = keyed.groupBy(*by, _BLOCK).agg(F.count(F.lit(1)).alias(_SIZE))
+    largest = sizes.agg(F.max(_SIZE)).first()[0]
+    order = [F.col(ts).asc_nulls_last(), F.col(seq).asc()]
+    if largest is not None and largest > max_block_rows:
+        return rank_within(df, by, order, name=name, count_name=count_name)
+    return _number_in_chunks(keyed, df.columns, by, order, sizes, name, count_name)
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],

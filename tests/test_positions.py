@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from lotscope.operators.positions import global_rank, rank_by_key, rank_within
+from lotscope.operators.positions import global_rank, rank_by_key, rank_by_time, rank_within
 
 
 def skewed(spark, n=5000, partitions=16):
@@ -85,3 +86,25 @@ def test_scratch_tables_are_removed_on_request(spark):
     assert os.path.exists(path)
     assert remove_scratch(spark) >= 1
     assert not os.path.exists(path)
+
+
+@pytest.mark.parametrize("max_rows", [8, 1 << 20])
+def test_rank_by_time_blocks_and_fallback(spark, max_rows):
+    """Small windows and a low block limit exercise the per-block numbering
+    across many windows and null-time chunks; a limit below the densest
+    window exercises the range-sort fallback."""
+    import datetime as dt
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for seq in range(3000):
+        batch = "HOT" if rnd.random() < 0.6 else f"B{rnd.randrange(20)}"
+        ts = None if rnd.random() < 0.1 else base + dt.timedelta(seconds=rnd.randrange(5000))
+        rows.append((seq, batch, ts))
+    df = spark.createDataFrame(rows, "seq long, batch string, ts timestamp_ntz").repartition(7)
+    got = {r["seq"]: (r["pos"], r["n"]) for r in
+           rank_by_time(df, ["batch"], name="pos", count_name="n", width_us=60_000_000,
+                        max_block_rows=max_rows).collect()}
+    expect = brute(rows, key=lambda r: (r[2] is None, r[2] or base, r[0]))
+    assert {s: p for s, (p, _) in got.items()} == expect
