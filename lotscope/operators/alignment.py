@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.functions.columns import ceil_div, elapsed_seconds
-from lotscope.operators.positions import rank_by_key, rank_by_time
+from lotscope.functions.columns import ceil_div, elapsed_seconds, time_order
+from lotscope.operators.positions import rank_by_key, rank_by_time, rank_within
 from lotscope.schema import BATCH, SEQ, STEP, TS
 from lotscope.session import materialize
 
@@ -113,7 +113,7 @@ def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points:
     base = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, BATCH, TS, channel)
     elig = eligible_batches(base, channel, min_rows, min_valid).select(BATCH)
     base = base.join(elig, BATCH, "left_semi")
-    ranked = rank_by_time(base, [BATCH], name="pos", count_name="n")
+    ranked = rank_within(base, [BATCH], time_order(), name="pos", count_name="n")
     valid = ranked.filter(F.col(channel).isNotNull()).select(
         BATCH, "pos", "n", F.col(channel).alias("v"))
     vranked = materialize(rank_by_key(valid, [BATCH], "pos", name="k", count_name="nv"), "valid-points")

@@ -182,7 +182,8 @@ def pick_segment_cut(spark: SparkSession, root: str) -> DataFrame:
 def segment_overlay(spark: SparkSession, root: str) -> DataFrame:
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
     positioned = segments.time_positions(_readings(spark, root, BATCH, TS, "temp_bottom", "impurity_a"), [TS, "temp_bottom", "impurity_a"])
-    cut = segments.cut_segments(positioned, cat)
+    # The cut rows feed three aggregates: written once.
+    cut = materialize(segments.cut_segments(positioned, cat), "cut-rows")
     return segments.segment_overlay(cut, "temp_bottom", "impurity_a", 11)
 
 
@@ -208,7 +209,7 @@ def aligned_curves(spark: SparkSession, root: str) -> DataFrame:
     chosen = _catalog_batches(spark, root)
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
     positioned = segments.time_positions(_readings(spark, root, BATCH, TS, TARGET), [TS, TARGET])
-    cut = segments.cut_segments(positioned, cat)
+    cut = materialize(segments.cut_segments(positioned, cat), "cut-rows")
     origin = cut.groupBy(BATCH).agg(F.min(TS).alias("__origin"))
     el = cut.join(origin, BATCH).withColumn("elapsed_s", elapsed_seconds(TS, "__origin"))
     return curves.aligned_curves(el, chosen, TARGET)
