@@ -274,7 +274,7 @@ def sigma_report(spark: SparkSession, root: str) -> DataFrame:
 
 def control_limits(spark: SparkSession, root: str) -> DataFrame:
     """Three-sigma limits of temp_bottom per step, pooled over batches: the
-    band that sigma_anomalies and sigma_report judge readings against."""
+    band that sigma_anomalies and sigma_report test readings against."""
     return deviation.control_limits(_readings(spark, root, BATCH, STEP, TARGET), TARGET, 3.0)
 
 

@@ -90,21 +90,24 @@ def header_maps(fields: DataFrame, dictionary: DataFrame) -> DataFrame:
         .alias("cols"))
 
 
-def _field(name: str) -> Column:
-    raw = F.try_element_at(F.col("fields"), F.try_element_at(F.col("cols"), F.lit(name)))
-    return F.when(raw.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(raw)
+def _raw_fields(names: list[str]) -> Column:
+    """The fields of the named columns in this line, as one array computed
+    once per line: NULL where the file has no such column, the line is
+    short, or the field is a missing-value token."""
+    def lookup(name: Column) -> Column:
+        raw = F.try_element_at(F.col("fields"), F.try_element_at(F.col("cols"), name))
+        return F.when(raw.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(raw)
+    return F.transform(F.array(*[F.lit(n) for n in names]), lookup)
 
 
-def _number(name: str) -> Column:
-    v = _field(name)
+def _number(v: Column) -> Column:
     return F.when(v.rlike(NUMBER_PATTERN), v.cast("double"))
 
 
-def _time(name: str) -> Column:
+def _time(v: Column) -> Column:
     """Zone-less time of a field, built from its digits, so the session time
     zone (and its daylight-saving gaps) plays no part; impossible dates give
     NULL."""
-    v = _field(name)
     parsed = []
     for pattern in TIME_PATTERNS:
         part = [F.regexp_extract(v, pattern, i).try_cast("int") for i in range(1, 7)]
@@ -116,14 +119,20 @@ def _time(name: str) -> Column:
 
 
 def parse_exports(lines: DataFrame, dictionary: DataFrame) -> ParsedExports:
-    """Parse export lines into readings plus rejected lines."""
+    """Parse export lines into readings plus rejected lines.
+
+    The raw fields are looked up once per line, as one array; typing reads
+    its elements, so no lookup is repeated per use."""
     fields = split_fields(lines)
     maps = header_maps(fields, dictionary)
     data = fields.filter(F.col("line_no") > 1).join(maps, "file_name", "left")
-    typed = data.select(
-        "file_name", "line_no", "text", F.size("fields").alias("__nf"),
-        *[_field(c).alias(c) for c in TEXT_COLUMNS], _time(TS).alias(TS),
-        *[_number(c).alias(c) for c in DOUBLE_COLUMNS])
+    targets = [*TEXT_COLUMNS, TS, *DOUBLE_COLUMNS]
+    raw = data.select("file_name", "line_no", "text", F.size("fields").alias("__nf"),
+                      _raw_fields(targets).alias("__raw"))
+    field = {c: F.col("__raw")[i] for i, c in enumerate(targets)}
+    typed = raw.select(
+        "file_name", "line_no", "text", "__nf", *[field[c].alias(c) for c in TEXT_COLUMNS],
+        _time(field[TS]).alias(TS), *[_number(field[c]).alias(c) for c in DOUBLE_COLUMNS])
     ok = (F.col("__nf") >= 2) & F.col(BATCH).isNotNull()
     readings = typed.filter(ok).select(*PARSED_COLUMNS)
     rejected = typed.filter(~ok).select("file_name", "line_no", F.col("text").alias("line"))
