@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.llm.common import fold, read_table
+from lotscope.llm.decontamination import find_benchmark_overlaps
+from lotscope.llm.host_rules import judge_documents
 from lotscope.llm.language_id import fit_profiles, identify_language
+from lotscope.llm.license_scan import license_notices
 from lotscope.llm.near_copies import near_duplicate_groups
 from lotscope.llm.pieces import encode_and_decode
 from lotscope.llm.quality_model import fit_quality, quality_score
@@ -67,3 +70,20 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
                         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document, and whether it is kept given its own and its host's failures."""
+    judged = judge_documents(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the share of equal words."""
+    return find_benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, one row each, with coverage and word span."""
+    found = read_table(spark, folder, "documents").select("doc_id", license_notices(F.col("text")).alias("notices"))
+    return found.select("doc_id", F.inline("notices"))
