@@ -11,14 +11,15 @@ from lotscope.llm.common import fold, read_table
 from lotscope.llm.decontamination import find_benchmark_overlaps
 from lotscope.llm.host_rules import judge_documents
 from lotscope.llm.language_id import fit_profiles, identify_language
+from lotscope.llm.language_model import fit_katz, score_texts
 from lotscope.llm.license_scan import license_notices
 from lotscope.llm.near_copies import near_duplicate_groups
 from lotscope.llm.pieces import encode_and_decode
 from lotscope.llm.quality_model import fit_quality, quality_score
 from lotscope.llm.toxicity import fit_toxicity, toxicity_score
 
-#: Folds that the classifiers keep out of their training, as (number of folds, fold held out).
-LANGUAGE_FOLD, LABEL_FOLD = (4, 2), (5, 0)
+#: Folds that the models keep out of their training, as (number of folds, fold held out).
+LANGUAGE_FOLD, LABEL_FOLD, MODEL_FOLD = (4, 2), (5, 0), (7, 2)
 
 
 def _held_out(folds: tuple[int, int]):
@@ -87,3 +88,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document, one row each, with coverage and word span."""
     found = read_table(spark, folder, "documents").select("doc_id", license_notices(F.col("text")).alias("notices"))
     return found.select("doc_id", F.inline("notices"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model of the training documents."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_katz(docs.where(~_held_out(MODEL_FOLD)))
+    return score_texts(docs, model).select(
+        "doc_id", _held_out(MODEL_FOLD).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
