@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def hashed_sample(ids: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
 
 def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``most_bytes``; a longer text stands alone."""
-    sizes = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
