@@ -47,7 +47,16 @@ def time_order() -> list[Column]:
 
 def elapsed_seconds(ts: str | Column, origin: str | Column) -> Column:
     """Seconds from ``origin`` to ``ts`` at microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", col(origin), col(ts)) / F.lit(1_000_000.0)
+    return elapsed_micros(ts, origin) / F.lit(1_000_000.0)
+
+
+def elapsed_micros(ts: str | Column, origin: str | Column) -> Column:
+    """Microseconds from ``origin`` to ``ts`` as a double.
+
+    Times without a zone are subtracted as they are: functions such as
+    ``timestamp_diff`` would read them in the session's zone, where an hour
+    may be missing."""
+    return ((col(ts) - col(origin)).cast("decimal(20,6)") * 1_000_000).cast("double")
 
 
 def floor_div(num: Column, den: Column) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.functions.columns import ceil_div, elapsed_seconds, time_order
+from lotscope.functions.columns import ceil_div, elapsed_micros, elapsed_seconds, time_order
 from lotscope.operators.positions import rank_by_key, rank_by_time, rank_within
 from lotscope.schema import BATCH, SEQ, STEP, TS
 from lotscope.session import materialize
@@ -26,9 +26,8 @@ def with_position(readings: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFram
     """0-based position of each reading within its group, in file order
     (``pos_file``) and in time order (``pos_time``)."""
     base = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, *by, TS)
-    f = rank_by_key(base.select(SEQ, *by), list(by), SEQ, name="pos_file")
-    t = rank_by_time(base, list(by), name="pos_time")
-    return f.join(t.select(SEQ, "pos_time"), SEQ).select(SEQ, *by, "pos_file", "pos_time")
+    in_file = rank_by_key(base, list(by), SEQ, name="pos_file")
+    return rank_by_time(in_file, list(by), name="pos_time").select(SEQ, *by, "pos_file", "pos_time")
 
 
 def index_progress(readings: DataFrame, by: Sequence[str] = (BATCH, STEP)) -> DataFrame:
@@ -71,8 +70,8 @@ def time_progress(readings: DataFrame, by: str = BATCH, keep: Sequence[str] = ()
     keyed = readings.filter(F.col(by).isNotNull())
     bounds = batch_time_bounds(keyed, by)
     joined = keyed.join(bounds, by)
-    num = F.timestamp_diff("MICROSECOND", F.col("__tmin"), F.col(TS)).cast("double")
-    den = F.timestamp_diff("MICROSECOND", F.col("__tmin"), F.col("__tmax")).cast("double")
+    num = elapsed_micros(TS, "__tmin")
+    den = elapsed_micros("__tmax", "__tmin")
     ratio = F.try_divide(num, F.when(den > 0, den))
     progress = F.bround(ratio * 100.0, 0).cast("int")
     return joined.select(SEQ, by, progress.alias("progress"), *keep)

@@ -99,15 +99,21 @@ def decimate(rows: DataFrame, order: str, max_points: int = 100) -> DataFrame:
 
 
 def time_trend(readings: DataFrame, channel: str = "temp_bottom", seconds: int = 3600,
-               max_points: int = 100, min_rows: int = 3) -> DataFrame:
+               max_points: int | None = 100, min_rows: int = 3) -> DataFrame:
     """Mean per epoch-aligned bucket, thinned to at most ``max_points``: with
     ``m`` buckets and ``m > max_points`` every ``(m // max_points + 1)``-th
-    bucket is kept, starting with the first.  Labels are day first, with the
+    bucket is kept, starting with the first; None keeps all.  Labels are day first, with the
     time only for buckets shorter than a day.  Fewer than ``min_rows``
     usable readings give no rows."""
     buckets = hourly_buckets(readings, channel, seconds)
     # One row per bucket: bounded by the time span, not by the row count.
     buckets = buckets.withColumn("__rows", F.sum("n").over(Window.partitionBy()))
-    kept = decimate(buckets.filter(F.col("__rows") >= min_rows), "bucket_start", max_points)
-    fmt = "dd/MM/yyyy HH:mm" if seconds < 86400 else "dd/MM/yyyy"
-    return kept.select("bucket_start", F.date_format("bucket_start", fmt).alias("label"), "mean")
+    kept = buckets.filter(F.col("__rows") >= min_rows)
+    if max_points is not None:
+        kept = decimate(kept, "bucket_start", max_points)
+    # Taken from the timestamp's text, which no session time zone shifts.
+    text = F.col("bucket_start").cast("string")
+    parts = [F.substring(text, 9, 2), F.lit("/"), F.substring(text, 6, 2), F.lit("/"), F.substring(text, 1, 4)]
+    if seconds < 86400:
+        parts += [F.lit(" "), F.substring(text, 12, 5)]
+    return kept.select("bucket_start", F.concat(*parts).alias("label"), "mean")

@@ -27,24 +27,23 @@ from pyspark.sql import functions as F
 
 from lotscope.schema import BATCH
 
-# Relative size below which an eigenvalue of the centred scatter counts as 0.
+# Size below which an eigenvalue of the features' correlations counts as 0.
 RANK_TOLERANCE = 1e-12
 
 
 def _solve_min_norm(n: float, xbar: np.ndarray, ybar: float, sxx: np.ndarray, sxy: np.ndarray,
                     constant: np.ndarray) -> tuple[float, np.ndarray]:
-    p = len(xbar)
-    sxx = sxx.copy()
-    sxy = sxy.copy()
-    sxx[constant, :] = 0.0
-    sxx[:, constant] = 0.0
-    sxy[constant] = 0.0
-    lam, vec = np.linalg.eigh(sxx)
-    top = lam.max() if p else 0.0
-    keep = lam > max(top, 0.0) * RANK_TOLERANCE if top > 0 else np.zeros(p, dtype=bool)
+    # Rank is decided on features of spread one, whatever their units.
+    scale = np.sqrt(np.diag(sxx))
+    scale[constant | ~(scale > 0)] = 1.0
+    varies = ~constant
+    lam, vec = np.linalg.eigh(sxx * np.outer(varies, varies) / np.outer(scale, scale))
+    keep = lam > RANK_TOLERANCE
     vr = vec[:, keep]
-    b0 = vr @ ((vr.T @ sxy) / lam[keep]) if keep.any() else np.zeros(p)
-    null = vec[:, ~keep]
+    b0 = vr @ ((vr.T @ (sxy * varies / scale)) / lam[keep]) / scale
+    # Directions that change no fitted value, in the features' own units.
+    null = np.linalg.qr(vec[:, ~keep] / scale[:, None])[0]
+    b0 = b0 - null @ (null.T @ b0)
     a = ybar - xbar @ b0
     u = null.T @ xbar
     t = a * u / (1.0 + u @ u)
@@ -230,3 +229,11 @@ def fill_with_training_median(train: DataFrame, test: DataFrame, cols: Sequence[
                                       ).alias(c) if c in cols else F.col(c) for c in df.columns])
 
     return fill(train), fill(test)
+
+
+def with_equation(coefficients: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """Add ``equation``: the model of a row with ``intercept`` and one
+    ``coef_`` column per feature, each number with four decimals."""
+    terms = " + ".join(f"%.4f × {f}" for f in features)
+    numbers = [F.col("intercept"), *(F.col(f"coef_{f}") for f in features)]
+    return coefficients.withColumn("equation", F.format_string(f"{target} = %.4f + {terms}", *numbers))

@@ -18,10 +18,6 @@ Two ways to make the blocks:
   chunks of ``2**20`` key values, so a block holds at most that many rows,
   and ``row_number()`` runs per (group, chunk).  This is deterministic and
   stays a lazy plan.
-* :func:`rank_by_time` for time order: blocks are one-hour windows (and
-  chunks of ``seq`` for missing times); the largest block is counted first
-  and, when small enough, numbered lazily like :func:`rank_by_key`, else
-  the range sort below is used.
 * :func:`rank_within` for any total order (time order, value order): a
   range-partitioned sort; blocks are the sorted partitions, where a large
   group spans many partitions, and rows are numbered by their monotonically
@@ -29,8 +25,7 @@ Two ways to make the blocks:
   written once as a table in the session's shared checkpoint folder: every
   later use reads the same numbering, also after a lost executor.
 
-The block table is broadcast when its counted size is small; past that size
-both sides are shuffled on (block, group), which spreads a large group over
+The block table is joined on (block, group), which spreads a large group over
 its many blocks.
 """
 
@@ -43,16 +38,8 @@ from pyspark.sql import functions as F
 
 from lotscope.session import materialize
 
-# Largest block table that is broadcast; beyond it the join shuffles.
-BROADCAST_BLOCK_ROWS = 1_000_000
 # Key values per block in rank_by_key: 2 ** CHUNK_BITS.
 CHUNK_BITS = 20
-# Time-order blocks: one-hour windows, at most this many rows each.
-TIME_BLOCK_MICROS = 3_600_000_000
-MAX_BLOCK_ROWS = 1 << 20
-# Block numbers of readings without a time come after every time window.
-NULL_BLOCK_BASE = 1 << 62
-
 _BLOCK = "__block"
 _ROW = "__row"
 _FIRST = "__first"
@@ -79,8 +66,6 @@ def _number_blocks(tagged: DataFrame, columns: Sequence[str], by: list[str], nam
     renamed = {c: f"__b{i}" for i, c in enumerate([_BLOCK, *by])}
     blocks = blocks.select(*[F.col(c).alias(a) for c, a in renamed.items()],
                            _FIRST, _BEFORE, *([_TOTAL] if count_name else []))
-    if blocks.count() <= BROADCAST_BLOCK_ROWS:
-        blocks = F.broadcast(blocks)
     cond = [F.col(_BLOCK) == F.col(renamed[_BLOCK])]
     cond += [F.col(c).eqNullSafe(F.col(renamed[c])) for c in by]
     joined = tagged.join(blocks, on=cond, how="inner")
@@ -134,37 +119,29 @@ def rank_by_key(df: DataFrame, by: Sequence[str], key: str, name: str = "pos",
     return _number_in_chunks(keyed, df.columns, by, [F.col(key).asc()], sizes, name, count_name)
 
 
-def _time_block(ts: str, seq: str, width_us: int, null_bits: int) -> Column:
-    """Order-preserving block of the time order (ts ascending, missing ts
-    last, then seq): the ts's window of ``width_us`` microseconds, and for a
-    missing ts a chunk of seq values placed after every window."""
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
-    window = ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("long")
-    missing = F.lit(NULL_BLOCK_BASE) + F.shiftright(F.col(seq).cast("long"), null_bits)
-    return F.coalesce(F.when(F.col(ts).isNotNull(), window).otherwise(missing), F.lit(0).cast("long"))
+def running_counts(df: DataFrame, by: Sequence[str], value: str, rows: str, name: str, count_name: str) -> DataFrame:
+    """Add ``name``, the sum of ``rows`` over smaller values of the ``by``
+    group, and ``count_name``, the group's whole sum.  ``df`` holds every
+    value of a group once; a large group is spread over many blocks."""
+    by = list(by)
+    keys = [F.col(c).asc_nulls_first() for c in by] + [F.col(value).asc()]
+    tagged = materialize(df.repartitionByRange(*keys).withColumn(_BLOCK, F.spark_partition_id()), "running-counts")
+    sizes = tagged.groupBy(_BLOCK, *by).agg(F.sum(rows).alias(_SIZE))
+    group = Window.partitionBy(*by)
+    sizes = (sizes.withColumn(_BEFORE, F.sum(_SIZE).over(group.orderBy(_BLOCK)) - F.col(_SIZE))
+             .withColumn(_TOTAL, F.sum(_SIZE).over(group)).drop(_SIZE)
+             .withColumnsRenamed({c: f"__b_{c}" for c in [_BLOCK, *by]}))
+    in_block = Window.partitionBy(_BLOCK, *by).orderBy(value)
+    counted = tagged.withColumn(_ROW, F.sum(rows).over(in_block) - F.col(rows))
+    joined = counted.join(sizes, [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in [_BLOCK, *by]])
+    return joined.select(*df.columns, (F.col(_BEFORE) + F.col(_ROW)).alias(name), F.col(_TOTAL).alias(count_name))
 
 
 def rank_by_time(df: DataFrame, by: Sequence[str], ts: str = "ts", seq: str = "seq",
-                 name: str = "pos", count_name: str | None = None,
-                 width_us: int = TIME_BLOCK_MICROS, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+                 name: str = "pos", count_name: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position within the ``by`` group in time
-    order (``ts`` ascending, missing ``ts`` last, then ``seq``, unique).
-
-    Blocks are time windows of ``width_us`` (missing times: chunks of
-    ``seq``).  The largest (group, block) is counted first; when it holds at
-    most ``max_block_rows`` rows the positions are numbered per block like
-    :func:`rank_by_key`, lazily.  Denser data falls back to the range sort of
-    :func:`rank_within`.  Group keys must be non-null."""
-    by = list(by)
-    null_bits = max(int(max_block_rows).bit_length() - 1, 0)
-    keyed = df.filter(F.col(seq).isNotNull()).withColumn(_BLOCK, _time_block(ts, seq, width_us, null_bits))
-    sizes = keyed.groupBy(*by, _BLOCK).agg(F.count(F.lit(1)).alias(_SIZE))
-    largest = sizes.agg(F.max(_SIZE)).first()[0]
-    order = [F.col(ts).asc_nulls_last(), F.col(seq).asc()]
-    if largest is not None and largest > max_block_rows:
-        return rank_within(df, by, order, name=name, count_name=count_name)
-    return _number_in_chunks(keyed, df.columns, by, order, sizes, name, count_name)
+    order (``ts`` ascending, missing ``ts`` last, then ``seq``, unique)."""
+    return rank_within(df, by, [F.col(ts).asc_nulls_last(), F.col(seq).asc()], name=name, count_name=count_name)
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],

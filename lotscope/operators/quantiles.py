@@ -1,14 +1,10 @@
 """Exact and approximate quantiles per group.
 
-``percentile`` keeps every distinct value of a group in one task's memory,
-and several analyses pool all rows into a handful of groups.  The largest
-group is therefore counted first: when no group exceeds
-``PERCENTILE_MAX_GROUP`` values, ``percentile`` runs as one aggregation with
-a bounded buffer; otherwise the quantiles are sort based: values are ranked within their group
-by a range-partitioned sort (:func:`rank_within`), the two order statistics
-around each requested fraction are picked out by position (conditional
-aggregates over the ranked table), and interpolated.  Memory per task stays bounded
-whatever the group sizes.
+Equal values of a group are counted first, so a value shared by many rows is
+one row afterwards.  The distinct values are range-sorted with running counts
+(:func:`running_counts`), and the order statistics around each requested
+fraction are picked out by position and interpolated.  No task holds a whole
+group.
 
 Interpolation is linear between order statistics: for fraction ``p`` of
 ``n`` sorted values ``v``, ``h = p * (n - 1)`` and the result is
@@ -23,13 +19,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.operators.positions import rank_within
+from lotscope.operators.positions import running_counts
 
-# Largest group whose values ``percentile`` may hold in one buffer.
-PERCENTILE_MAX_GROUP = 1_000_000
-
-_POS = "__qpos"
-_N = "__qn"
+_ROWS, _BEFORE, _N = "__qrows", "__qbefore", "__qn"
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
@@ -37,36 +29,28 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     """One row per ``by`` group holding at least one non-null ``value``:
     the group keys, ``n`` (non-null count), one column per entry of
     ``fractions`` (output name -> fraction in [0, 1]) and the extra
-    aggregates ``aggs`` over the group's non-null values, computed from the
-    same materialised ranking so the input is evaluated once."""
+    aggregates ``aggs`` over the group's non-null values."""
     by = list(by)
     vals = df.select(*by, value).filter(F.col(value).isNotNull())
-    largest = vals.groupBy(*by).count().agg(F.max("count")).first()[0]
-    if largest is not None and largest <= PERCENTILE_MAX_GROUP:
-        names = list(fractions)
-        probs = F.array(*[F.lit(float(fractions[n])) for n in names])
-        grouped = vals.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), probs).alias("__q"), *aggs)
-        extra = [c for c in grouped.columns if not c.startswith("__") and c not in by and c != "n"]
-        return grouped.select(*by, "n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)], *extra)
-    ranked = rank_within(vals, by, [F.col(value).asc()], name=_POS, count_name=_N)
+    counted = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias(_ROWS))
+    ranked = running_counts(counted, by, value, _ROWS, _BEFORE, _N)
     picked = [F.first(_N).alias("n")]
     for name, p in fractions.items():
         h = (F.col(_N) - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(h).cast("long")
-        hi = F.ceil(h).cast("long")
-        picked.append(F.max(F.when(F.col(_POS) == lo, F.col(value))).alias(f"__lo_{name}"))
-        picked.append(F.max(F.when(F.col(_POS) == hi, F.col(value))).alias(f"__hi_{name}"))
+        for end, place in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            here = (F.col(_BEFORE) <= place) & (place < F.col(_BEFORE) + F.col(_ROWS))
+            picked.append(F.max(F.when(here, F.col(value))).alias(f"__{end}_{name}"))
         picked.append(F.first(h - F.floor(h)).alias(f"__fr_{name}"))
-    # One pass over the ranked table: the order statistics are conditional
-    # aggregates, combined map-side like any other.
-    grouped = ranked.groupBy(*by).agg(*picked, *aggs)
     outs = [F.col(c) for c in by] + [F.col("n")]
     for name in fractions:
         lo_v, hi_v, fr = F.col(f"__lo_{name}"), F.col(f"__hi_{name}"), F.col(f"__fr_{name}")
         outs.append(F.when(fr == 0, lo_v).otherwise(lo_v + fr * (hi_v - lo_v)).alias(name))
-    extra = [c for c in grouped.columns if not c.startswith("__") and c not in by and c != "n"]
-    return grouped.select(*outs, *extra)
+    found = ranked.groupBy(*by).agg(*picked).select(*outs)
+    if not aggs:
+        return found
+    others = vals.groupBy(*by).agg(*aggs).withColumnsRenamed({c: f"__k_{c}" for c in by})
+    same = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in by]
+    return found.join(others, same).drop(*(f"__k_{c}" for c in by))
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str,

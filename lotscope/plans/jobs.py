@@ -166,7 +166,7 @@ def segment_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def cut_segments(spark: SparkSession, root: str) -> DataFrame:
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    positioned = segments.time_positions(_readings(spark, root), CUT_COLUMNS)
+    positioned = segments.time_positions(_readings(spark, root), CUT_COLUMNS, cat)
     cut = segments.cut_segments(positioned, cat)
     return cut.select("selection_id", BATCH, "pos", SEQ, *CUT_COLUMNS)
 
@@ -174,14 +174,14 @@ def cut_segments(spark: SparkSession, root: str) -> DataFrame:
 def pick_segment_cut(spark: SparkSession, root: str) -> DataFrame:
     bounds = segments.segment_bounds(read_table(spark, root, "picks"))
     cols = ["step", TS, "temp_bottom", "temp_top", "temp_reactor"]
-    positioned = segments.time_positions(_readings(spark, root, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor"), cols)
+    positioned = segments.time_positions(_readings(spark, root, BATCH, STEP, TS, "temp_bottom", "temp_top", "temp_reactor"), cols, bounds)
     cut = segments.cut_segments(positioned, bounds)
     return cut.select("selection_id", BATCH, "pos", SEQ, *cols)
 
 
 def segment_overlay(spark: SparkSession, root: str) -> DataFrame:
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, "temp_bottom", "impurity_a"), [TS, "temp_bottom", "impurity_a"])
+    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, "temp_bottom", "impurity_a"), [TS, "temp_bottom", "impurity_a"], cat)
     # The cut rows feed three aggregates: written once.
     cut = materialize(segments.cut_segments(positioned, cat), "cut-rows")
     return segments.segment_overlay(cut, "temp_bottom", "impurity_a", 11)
@@ -208,7 +208,7 @@ def aligned_curves(spark: SparkSession, root: str) -> DataFrame:
     elapsed seconds (from the batch's first cut row) per catalog batch."""
     chosen = _catalog_batches(spark, root)
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, TARGET), [TS, TARGET])
+    positioned = segments.time_positions(_readings(spark, root, BATCH, TS, TARGET), [TS, TARGET], cat)
     cut = materialize(segments.cut_segments(positioned, cat), "cut-rows")
     origin = cut.groupBy(BATCH).agg(F.min(TS).alias("__origin"))
     el = cut.join(origin, BATCH).withColumn("elapsed_s", elapsed_seconds(TS, "__origin"))
@@ -235,6 +235,12 @@ def daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return curves.time_trend(_readings(spark, root, TS, TARGET), TARGET, 86400, 100, 3)
 
 
+def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean of temp_bottom over the whole period, every week kept.
+    Weeks are aligned to the epoch and so start on Thursdays."""
+    return curves.time_trend(_readings(spark, root, TS, TARGET), TARGET, 7 * 86400, None, 3)
+
+
 def time_trend_export(spark: SparkSession, root: str) -> DataFrame:
     return curves.time_trend(_readings(spark, root, TS, TARGET).select(TS, TARGET), TARGET, 3600, 100, 3)
 
@@ -360,6 +366,11 @@ def linear_model(spark: SparkSession, root: str) -> DataFrame:
     return _linear(spark, root)[1]
 
 
+def linear_equations(spark: SparkSession, root: str) -> DataFrame:
+    """Each batch's linear model with its equation written out."""
+    return models.with_equation(linear_model(spark, root), TARGET, LINEAR_FEATURES)
+
+
 def coefficient_importance(spark: SparkSession, root: str) -> DataFrame:
     return models.coefficient_importance(_linear(spark, root)[1])
 

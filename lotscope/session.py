@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-        current = tempfile.mkdtemp(prefix="lotscope-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, current)
+        current = _local_folder()
     return current
 
 
+@lru_cache(maxsize=1)
+def _local_folder() -> str:
+    """Folder for the tables of local sessions without a checkpoint folder, one per process."""
+    return tempfile.mkdtemp(prefix="lotscope-ckpt-")
+
+
 # Scratch folders made by this process, removable once results are consumed.
 _MADE: list[str] = []
 

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from lotscope.schema import BATCH, DOUBLE_COLUMNS, STEP, TS
 
-# Field separator: a comma followed by an even number of double quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma.  Quotes enclose a field only if they stand at both its ends.
+FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
 # Field texts that mean "no value".
 MISSING_TOKENS = ("", "NA", "nan", "NaN")
 # A number with a dot decimal, optionally signed, optionally with an exponent.
@@ -72,7 +72,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     text = _clean_line()
     return dedup.select(
         "file_name", "line_no", text.alias("text"),
-        F.transform(F.split(text, FIELD_SPLIT, -1), _unquote).alias("fields"))
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1), _unquote).alias("fields"))
 
 
 def header_maps(fields: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -20,8 +19,6 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="lotscope-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lotscope-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

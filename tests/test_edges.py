@@ -8,10 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators import alignment, curves, deviation, features, models, profiling, segments, stats
+from lotscope.operators.curves import time_trend
 from lotscope.operators.quantiles import exact_quantiles
 from lotscope.schema import DOUBLE_COLUMNS, READINGS_SCHEMA
 
@@ -209,18 +212,31 @@ def test_profile_of_empty_column(spark):
     assert (p["level"]["q25"], p["level"]["median"], p["level"]["q75"]) == (0.75, 1.5, 2.25)
 
 
-@pytest.mark.parametrize("limit", [0, 10])
-def test_sort_based_quantiles_agree(spark, sf_mid, monkeypatch, limit):
-    """Groups larger than the buffer limit take the sort-based path; both
-    paths give the same figures."""
-    from lotscope.operators import quantiles
-    from lotscope.plans import jobs
-    from lotscope.plans.sql_equivalents import ALL
-    from tests.compare import assert_same_rows
-
-    monkeypatch.setattr(quantiles, "PERCENTILE_MAX_GROUP", limit)
-    for name in ("golden_curve_report", "box_stats", "profile"):
-        assert_same_rows(getattr(jobs, name)(spark, sf_mid), sf_mid, ALL[name])
-    df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4]], "g string, v double")
-    q = exact_quantiles(df, ["g"], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}).first()
-    assert (q["q25"], q["median"], q["q75"]) == (1.75, 2.5, 3.25)
+def test_quantiles_with_one_value_in_most_rows(spark):
+    """Equal values are counted before the sort; null groups stay groups."""
+    rows = [("a", 5.0)] * 90 + [("a", float(v)) for v in range(10)] + [(None, float(v)) for v in [1, 2, 3, 4]]
+    df = spark.createDataFrame(rows, "g string, v double")
+    q = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"p2": 0.02, "q25": 0.25, "median": 0.5, "q75": 0.75}, [F.max("v").alias("top")]).collect()}
+    want = np.quantile([v for g, v in rows if g == "a"], [0.02, 0.25, 0.5, 0.75])
+    assert [q["a"][c] for c in ("p2", "q25", "median", "q75")] == pytest.approx(list(want))
+    assert q["a"]["n"] == 100 and q["a"]["top"] == 9.0
+    assert (q[None]["q25"], q[None]["median"], q[None]["q75"]) == (1.75, 2.5, 3.25)
+
+
+def test_times_without_zone_ignore_the_session_zone(spark):
+    """02:30 does not exist in Paris on 2024-03-31; elapsed time and labels must not notice."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("select timestamp_ntz'2024-03-31 02:30:00' ts, timestamp_ntz'2024-03-30 12:00:00' t0")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        assert df.select(elapsed_seconds("ts", "t0")).first()[0] == 52_200.0
+        trend = time_trend(df.selectExpr("ts", "20.0D temp_bottom"), min_rows=1).first()
+        assert trend["label"] == "31/03/2024 02:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_segment_drawn_far_past_the_last_reading(spark):
+    rows = spark.createDataFrame([("b", 0), ("b", 1), ("b", 2)], "batch string, pos long")
+    seg = spark.createDataFrame([(1, "b", 1, 4_000_000_000_000)], "selection_id long, batch string, start_pos long, end_pos long")
+    assert sorted(r["pos"] for r in segments.cut_segments(rows, seg).collect()) == [1, 2]

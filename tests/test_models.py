@@ -98,3 +98,17 @@ def test_boosted_rows_beat_the_mean(spark, sf_mid):
     rmse = np.sqrt(((pred["actual"] - pred["predicted"]) ** 2).mean())
     base = np.sqrt(((pred["actual"] - mean) ** 2).mean())
     assert rmse <= base
+
+
+def test_linear_fit_does_not_depend_on_units():
+    """Features of very different scale keep their coefficients; a repeated feature gets the smallest norm."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 3)) * [1, 1e-5, 1e-7] + [20, 0, 0]
+    for data in (x, np.column_stack([x[:, 0], x[:, 0], np.ones(40)])):
+        y = data @ [2.0, 3e5, 1e7] if data is x else 4 * data[:, 0] + 1
+        mean, centred = data.mean(0), data - data.mean(0)
+        constant = data.min(0) == data.max(0)
+        icpt, b = models._solve_min_norm(40, mean, y.mean(), centred.T @ centred, centred.T @ (y - y.mean()), constant)
+        scale = np.array([1, 1, 1e-5, 1e-7]) if data is x else np.ones(4)
+        want = np.linalg.lstsq(np.column_stack([np.ones(40), data]) / scale, y, rcond=None)[0] / scale
+        assert np.allclose([icpt, *b], want, rtol=1e-6)

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from lotscope.operators.positions import global_rank, rank_by_key, rank_by_time, rank_within
@@ -88,11 +87,8 @@ def test_scratch_tables_are_removed_on_request(spark):
     assert not os.path.exists(path)
 
 
-@pytest.mark.parametrize("max_rows", [8, 1 << 20])
-def test_rank_by_time_blocks_and_fallback(spark, max_rows):
-    """Small windows and a low block limit exercise the per-block numbering
-    across many windows and null-time chunks; a limit below the densest
-    window exercises the range-sort fallback."""
+def test_rank_by_time_with_one_large_group(spark):
+    """Missing times come last, and one group holds most rows."""
     import datetime as dt
 
     rnd = random.Random(11)
@@ -104,7 +100,6 @@ def test_rank_by_time_blocks_and_fallback(spark, max_rows):
         rows.append((seq, batch, ts))
     df = spark.createDataFrame(rows, "seq long, batch string, ts timestamp_ntz").repartition(7)
     got = {r["seq"]: (r["pos"], r["n"]) for r in
-           rank_by_time(df, ["batch"], name="pos", count_name="n", width_us=60_000_000,
-                        max_block_rows=max_rows).collect()}
+           rank_by_time(df, ["batch"], name="pos", count_name="n").collect()}
     expect = brute(rows, key=lambda r: (r[2] is None, r[2] or base, r[0]))
     assert {s: p for s, (p, _) in got.items()} == expect
