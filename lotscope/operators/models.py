@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.schema import BATCH
@@ -232,8 +232,12 @@ def fill_with_training_median(train: DataFrame, test: DataFrame, cols: Sequence[
 
 
 def with_equation(coefficients: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """Add ``equation``: the model of a row with ``intercept`` and one
-    ``coef_`` column per feature, each number with four decimals."""
+    """One row per batch from its ``term`` and ``coef`` rows: ``intercept``, a
+    ``coef_`` column per feature, and ``equation``, with four decimals each."""
+    def coef(term: str) -> Column:
+        return F.max(F.when(F.col("term") == term, F.col("coef")))
+
+    wide = coefficients.groupBy(BATCH).agg(coef("intercept").alias("intercept"), *(coef(f).alias(f"coef_{f}") for f in features))
     terms = " + ".join(f"%.4f × {f}" for f in features)
     numbers = [F.col("intercept"), *(F.col(f"coef_{f}") for f in features)]
-    return coefficients.withColumn("equation", F.format_string(f"{target} = %.4f + {terms}", *numbers))
+    return wide.withColumn("equation", F.format_string(f"{target} = %.4f + {terms}", *numbers))

@@ -112,3 +112,9 @@ def test_linear_fit_does_not_depend_on_units():
         scale = np.array([1, 1, 1e-5, 1e-7]) if data is x else np.ones(4)
         want = np.linalg.lstsq(np.column_stack([np.ones(40), data]) / scale, y, rcond=None)[0] / scale
         assert np.allclose([icpt, *b], want, rtol=1e-6)
+
+
+def test_equation_text(spark):
+    rows = [("b", "intercept", 12.34567), ("b", "level", -0.00123), ("b", "temp_top", 1.5)]
+    row = models.with_equation(spark.createDataFrame(rows, "batch string, term string, coef double"), "temp_bottom", ["level", "temp_top"]).first()
+    assert row["equation"] == "temp_bottom = 12.3457 + -0.0012 × level + 1.5000 × temp_top" and row["coef_temp_top"] == 1.5
