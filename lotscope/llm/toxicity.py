@@ -8,8 +8,7 @@ risk, which is kept from falling below zero.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.llm.common import hashed_sample
+from lotscope.session import materialize
 
 #: Lower-cases A-Z and turns every other ASCII character that is no letter into a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -43,17 +43,20 @@ def features_of(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def select_features(positive: list[set[bytes]], unlabelled: list[set[bytes]], most: int) -> list[bytes]:
-    """Features clearly commoner in the positive examples, strongest first."""
-    inside, outside = Counter(f for doc in positive for f in doc), Counter(f for doc in unlabelled for f in doc)
-    p, u = len(positive), len(unlabelled)
+def select_features(examples: DataFrame, positive: int, unlabelled: int, most: int) -> list[bytes]:
+    """Features clearly commoner in the positive examples, strongest first.
 
-    def strength(feature: bytes) -> float:
-        share, base = inside[feature] / p, (outside[feature] + 1) / (u + 1)
-        return (share - base) / np.sqrt(base * (1 - min(base, 0.999)) / p)
-
-    strong = [(s, f) for f, n in inside.items() if n >= 3 and n / p > 2 * outside[f] / u and (s := strength(f)) > 4]
-    return [f for _, f in sorted(strong, key=lambda x: (-x[0], x[1]))[:most]]
+    ``examples`` has ``positive`` and ``features``; the counts are made in
+    Spark and only the chosen features reach the driver.
+    """
+    inside = F.sum(F.col("positive").cast("int"))
+    counted = examples.select("positive", F.explode("features").alias("feature")).groupBy("feature").agg(
+        inside.alias("inside"), (F.count("*") - inside).alias("outside"))
+    share, base = F.col("inside") / positive, (F.col("outside") + 1) / (unlabelled + 1)
+    strength = (share - base) / F.sqrt(base * (1 - F.least(base, F.lit(0.999))) / positive)
+    clear = (F.col("inside") >= 3) & (share > 2 * F.col("outside") / unlabelled) & (strength > 4)
+    rows = counted.where(clear).select("feature", strength.alias("strength")).orderBy(F.desc("strength"), "feature").limit(most)
+    return [bytes(r.feature) for r in rows.collect()]
 
 
 def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400,
@@ -82,35 +85,15 @@ def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     return theta[:-1], float(theta[-1])
 
 
-def train(positive: Iterable[set[bytes]], unlabelled: Iterable[set[bytes]], prior: float,
-          most_features: int = 1000) -> ToxicityModel:
-    """Train on the distinct words of each example.  Without positive or
-    unlabelled examples, or without a telling feature, nothing is toxic."""
-    pos = [{f for w in doc for f in features_of(w)} for doc in positive]
-    unl = [{f for w in doc for f in features_of(w)} for doc in unlabelled]
-    names = select_features(pos, unl, most_features) if pos and unl else []
-    if not names:
-        return ToxicityModel({}, -5.0)
-    place = {f: i for i, f in enumerate(names)}
-
-    def matrix(docs: list[set[bytes]]) -> np.ndarray:
-        out = np.zeros((len(docs), len(names)), np.float32)
-        for row, doc in enumerate(docs):
-            out[row, [place[f] for f in doc if f in place]] = 1
-        return out
-
-    weights, bias = fit_nnpu(matrix(pos), matrix(unl), prior)
-    return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, bias)
-
-
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most_positive: int = 2000,
-                 most_unlabelled: int = 4000) -> ToxicityModel:
+                 most_unlabelled: int = 4000, most_features: int = 1000) -> ToxicityModel:
     """Fit on ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     The fit is bounded: at most ``most_positive`` confirmed toxic documents
-    and ``most_unlabelled`` others, drawn by id hash, send their distinct
-    words to the trainer.  The share of toxic documents among all labelled
-    ones serves as the class prior.
+    and ``most_unlabelled`` others, drawn by id hash, send which of the
+    ``most_features`` chosen features they hold to the trainer.  The share of
+    toxic documents among all labelled ones serves as the class prior.
+    Without examples or a telling feature, nothing is toxic.
     """
     known = labels.where("toxic is not null")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -119,19 +102,26 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_positive: int = 2
     drawn = toxic.withColumn("positive", F.lit(True)).unionByName(others.withColumn("positive", F.lit(False)))
 
     @F.arrow_udf("array<binary>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(words_of(t.as_py())) for t in texts], pa.list_(pa.binary()))
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({f for w in words_of(t.as_py()) for f in features_of(w)}) for t in texts], pa.list_(pa.binary()))
 
     # The sample's size is bounded by the two parameters, so it can be broadcast.
-    rows = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "positive", distinct_words("text").alias("words"))
-        .collect()
-    )
-    rows.sort(key=lambda r: (r.doc_id, r.positive))
-    return train([set(map(bytes, r.words)) for r in rows if r.positive],
-                 [set(map(bytes, r.words)) for r in rows if not r.positive], min(max(prior, 0.001), 0.9))
+    examples = materialize(
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+        .select("doc_id", "positive", features("text").alias("features")), "toxicity-examples")
+    sizes = {r["positive"]: r["count"] for r in examples.groupBy("positive").count().collect()}
+    names = select_features(examples, sizes[True], sizes[False], most_features) if len(sizes) == 2 else []
+    if not names:
+        return ToxicityModel({}, -5.0)
+    place = {f: i for i, f in enumerate(names)}
+    chosen = F.array_intersect("features", F.array(*map(F.lit, names)))
+    rows = examples.select("doc_id", "positive", chosen.alias("found")).collect()
+    rows.sort(key=lambda r: (not r.positive, r.doc_id))
+    matrix = np.zeros((len(rows), len(names)), np.float32)
+    for i, row in enumerate(rows):
+        matrix[i, [place[bytes(f)] for f in row.found]] = 1
+    weights, bias = fit_nnpu(matrix[:sizes[True]], matrix[sizes[True]:], min(max(prior, 0.001), 0.9))
+    return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, bias)
 
 
 def toxicity_score(text: Column, model: ToxicityModel, most_cached: int = 500_000) -> Column:
