@@ -43,7 +43,7 @@ def features_of(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def select_features(examples: DataFrame, positive: int, unlabelled: int, most: int) -> list[bytes]:
+def select_features(examples: DataFrame, positive: int, unlabelled: int, most: int) -> list[str]:
     """Features clearly commoner in the positive examples, strongest first.
 
     ``examples`` has ``positive`` and ``features``; the counts are made in
@@ -56,7 +56,7 @@ def select_features(examples: DataFrame, positive: int, unlabelled: int, most: i
     strength = (share - base) / F.sqrt(base * (1 - F.least(base, F.lit(0.999))) / positive)
     clear = (F.col("inside") >= 3) & (share > 2 * F.col("outside") / unlabelled) & (strength > 4)
     rows = counted.where(clear).select("feature", strength.alias("strength")).orderBy(F.desc("strength"), "feature").limit(most)
-    return [bytes(r.feature) for r in rows.collect()]
+    return [r.feature for r in rows.collect()]
 
 
 def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400,
@@ -101,9 +101,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_positive: int = 2
     others = hashed_sample(documents.select("doc_id"), most_unlabelled)
     drawn = toxic.withColumn("positive", F.lit(True)).unionByName(others.withColumn("positive", F.lit(False)))
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<string>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({f for w in words_of(t.as_py()) for f in features_of(w)}) for t in texts], pa.list_(pa.binary()))
+        # A beginning may end inside a UTF-8 character: one character stands for each byte.
+        found = ({f.decode("latin-1") for w in words_of(t.as_py()) for f in features_of(w)} for t in texts)
+        return pa.array([sorted(f) for f in found], pa.list_(pa.string()))
 
     # The sample's size is bounded by the two parameters, so it can be broadcast.
     examples = materialize(
@@ -119,9 +121,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_positive: int = 2
     rows.sort(key=lambda r: (not r.positive, r.doc_id))
     matrix = np.zeros((len(rows), len(names)), np.float32)
     for i, row in enumerate(rows):
-        matrix[i, [place[bytes(f)] for f in row.found]] = 1
+        matrix[i, [place[f] for f in row.found]] = 1
     weights, bias = fit_nnpu(matrix[:sizes[True]], matrix[sizes[True]:], min(max(prior, 0.001), 0.9))
-    return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, bias)
+    return ToxicityModel({f.encode("latin-1"): float(w) for f, w in zip(names, weights) if w}, bias)
 
 
 def toxicity_score(text: Column, model: ToxicityModel, most_cached: int = 500_000) -> Column:
