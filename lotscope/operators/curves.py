@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotscope.functions.columns import elapsed_micros, safe_corr
 from lotscope.operators.alignment import time_progress
 from lotscope.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
-from lotscope.schema import BATCH, SEQ, TS
+from lotscope.schema import BATCH, CHANNELS, SEQ, STEP, TS
+from lotscope.session import materialize
 
 
 def progress_values(readings: DataFrame, channel: str = "temp_bottom") -> DataFrame:
@@ -58,6 +60,26 @@ def curve_envelope_approx(readings: DataFrame, channel: str = "temp_bottom",
         "progress", "n", "min", "max", "q25", "median", "q75")
 
 
+def outcome_timing(curves: DataFrame, outcomes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Correlation, over batches, of the curve value at each percent of
+    duration with each outcome; ``n`` counts the batches that have both."""
+    both = curves.join(outcomes, BATCH).unpivot(["progress", "median"], list(names), "outcome", "value")
+    return both.groupBy("progress", "outcome").agg(F.count("value").alias("n"), safe_corr("median", "value").alias("r"))
+
+
+def screen_against_envelope(rows: DataFrame, envelope: DataFrame) -> DataFrame:
+    """How far each batch strays from an envelope of quartiles and extremes.
+
+    ``rows`` comes from :func:`progress_values`; ``envelope`` has at most one
+    row per percent of duration.  Rows at a percent without envelope don't count."""
+    met = rows.join(F.broadcast(envelope.select("progress", "min", "q25", "median", "q75", "max")), "progress")
+    v, gap = F.col("value"), F.abs(F.col("value") - F.col("median"))
+    return met.groupBy(BATCH).agg(
+        F.count("*").alias("n"), F.count_if((v < F.col("q25")) | (v > F.col("q75"))).alias("outside_box"),
+        F.count_if((v < F.col("min")) | (v > F.col("max"))).alias("outside_range"),
+        F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"))
+
+
 def overlay_wide(positioned: DataFrame, batches: Sequence[str], channel: str = "temp_bottom",
                  pos: str = "pos") -> DataFrame:
     """One row per position and one column per chosen batch (named as the
@@ -88,6 +110,35 @@ def hourly_buckets(readings: DataFrame, channel: str = "temp_bottom", seconds: i
             .select(F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "n", "mean"))
 
 
+#: Trend intervals in seconds, from five minutes to a week; each divides the next.
+INTERVALS = (300, 1800, 3600, 21600, 43200, 86400, 604800)
+ALL_STEPS = "Toutes les étapes"
+
+
+def trend_rollup(readings: DataFrame, channels: Sequence[str] = CHANNELS, intervals: Sequence[int] = INTERVALS) -> DataFrame:
+    """Count and channel means per interval, step and epoch-aligned bucket,
+    and over all steps (step ``ALL_STEPS``, which hides a stored step of that name).
+
+    Readings are summed once into the shortest buckets, which must divide all
+    longer ones; the other intervals and the total add up those sums."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    seconds = F.floor(elapsed_micros(TS, epoch) / 1_000_000).cast("long")
+    shortest = min(intervals)
+    sums = [F.sum(c).alias(c) for c in channels]
+    counts = [F.count(c).alias(f"n_{c}") for c in channels]
+    base = materialize(
+        readings.filter(F.col(TS).isNotNull()).groupBy(STEP, (seconds - F.pmod(seconds, F.lit(shortest))).alias("start"))
+        .agg(F.count("*").alias("n"), *sums, *counts), "trend-base")
+    own = F.when(F.col(STEP) != ALL_STEPS, F.col(STEP))
+    spread = (base.withColumn(STEP, F.explode(F.array_compact(F.array(own, F.lit(ALL_STEPS)))))
+              .withColumn("interval_s", F.explode(F.array(*map(F.lit, intervals))))
+              .withColumn("start", F.col("start") - F.pmod("start", "interval_s")))
+    total = spread.groupBy("interval_s", STEP, "start").agg(
+        F.sum("n").alias("n"), *sums, *[F.sum(f"n_{c}").alias(f"n_{c}") for c in channels])
+    return total.select("interval_s", STEP, (epoch + F.make_dt_interval(secs=F.col("start"))).alias("bucket_start"), "n",
+                        *[F.try_divide(F.col(c), F.col(f"n_{c}")).alias(f"mean_{c}") for c in channels])
+
+
 def decimate(rows: DataFrame, order: str, max_points: int = 100) -> DataFrame:
     """Keep every ``(m // max_points + 1)``-th of ``m`` rows in ``order``,
     starting with the first, when ``m > max_points``; all rows otherwise.

@@ -10,12 +10,16 @@ only when it turns out small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.operators.positions import rank_by_key, rank_by_time
 from lotscope.schema import BATCH, REFERENCE_BATCH, SEQ, STEP, TS
+from lotscope.session import materialize
 
+GROUP = (BATCH, STEP)
 
 
 def step_positions(readings: DataFrame, channel: str = "temp_bottom") -> DataFrame:
@@ -39,13 +43,14 @@ def compare_to_reference(readings: DataFrame, reference: str = REFERENCE_BATCH,
                          F.abs(F.col("value") - F.col("ref_value")).alias("diff"))
 
 
-def with_threshold(pairs: DataFrame, threshold: float | None = None, share: float = 0.2) -> DataFrame:
+def with_threshold(pairs: DataFrame, threshold: float | None = None, share: float = 0.2,
+                   by: Sequence[str] = GROUP) -> DataFrame:
     """Add ``threshold`` (``share`` of the largest diff of the batch and
     step unless given) and ``paired``, the pair count of the batch and step,
     from a grouped aggregate joined back."""
-    per_group = pairs.groupBy(BATCH, STEP).agg(
+    per_group = pairs.groupBy(*by).agg(
         F.max("diff").alias("__maxd"), F.count(F.lit(1)).alias("paired"))
-    out = pairs.join(per_group, [BATCH, STEP])
+    out = pairs.join(per_group, list(by))
     th = F.lit(float(threshold)) if threshold is not None else F.lit(share) * F.col("__maxd")
     return out.withColumn("threshold", th).drop("__maxd")
 
@@ -56,32 +61,47 @@ def deviation_points(pairs: DataFrame, threshold: float | None = None) -> DataFr
     return t.filter(F.col("diff") > F.col("threshold")).select(BATCH, STEP, "pos", "diff", "threshold")
 
 
-def deviation_zones(pairs: DataFrame, threshold: float | None = None) -> DataFrame:
+def deviation_zones(pairs: DataFrame, threshold: float | None = None, by: Sequence[str] = GROUP) -> DataFrame:
     """Maximal runs of consecutive deviating positions, inclusive, with
     their share of the paired length.  Gaps and islands: among deviating
     positions ranked in order, ``pos - rank`` is constant along a run."""
-    t = with_threshold(pairs, threshold)
-    dev = t.filter(F.col("diff") > F.col("threshold")).select(BATCH, STEP, "pos", "paired")
-    ranked = rank_by_key(dev, [BATCH, STEP], "pos", name="__r")
-    zones = (ranked.groupBy(BATCH, STEP, (F.col("pos") - F.col("__r")).alias("__island"))
+    t = with_threshold(pairs, threshold, by=by)
+    dev = t.filter(F.col("diff") > F.col("threshold")).select(*by, "pos", "paired")
+    ranked = rank_by_key(dev, list(by), "pos", name="__r")
+    zones = (ranked.groupBy(*by, (F.col("pos") - F.col("__r")).alias("__island"))
              .agg(F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"),
                   F.first("paired").alias("paired")))
     length = F.col("end_pos") - F.col("start_pos") + 1
-    return zones.select(BATCH, STEP, "start_pos", "end_pos", length.alias("length"),
+    return zones.select(*by, "start_pos", "end_pos", length.alias("length"),
                         (length.cast("double") * 100.0 / F.col("paired")).alias("pct"))
 
 
-def deviation_summary(pairs: DataFrame, threshold: float | None = None) -> DataFrame:
+def deviation_summary(pairs: DataFrame, threshold: float | None = None, by: Sequence[str] = GROUP) -> DataFrame:
     """Per batch and step: pairs, deviating pairs, threshold, max and mean
     of the non-missing diffs, and percent deviating."""
-    t = with_threshold(pairs, threshold)
-    return t.groupBy(BATCH, STEP).agg(
+    t = with_threshold(pairs, threshold, by=by)
+    return t.groupBy(*by).agg(
         F.count(F.lit(1)).alias("paired"),
         F.count_if(F.col("diff") > F.col("threshold")).alias("deviating"),
         F.first("threshold").alias("threshold"),
         F.max("diff").alias("max_diff"), F.avg("diff").alias("mean_diff"),
     ).withColumn("pct", F.col("deviating").cast("double") * 100.0 / F.col("paired")).select(
-        BATCH, STEP, "paired", "deviating", "threshold", "max_diff", "mean_diff", "pct")
+        *by, "paired", "deviating", "threshold", "max_diff", "mean_diff", "pct")
+
+
+def channel_deviation(readings: DataFrame, channels: Sequence[str], reference: str = REFERENCE_BATCH) -> DataFrame:
+    """Deviation summary per batch, step and channel, with the number of
+    deviation ``zones`` and the length of the ``longest``.  Positions are
+    found once for all channels."""
+    keyed = readings.dropna(subset=list(GROUP)).select(SEQ, *GROUP, *channels)
+    placed = rank_by_key(keyed, list(GROUP), SEQ, name="pos").drop(SEQ)
+    ref = placed.filter(F.col(BATCH) == reference).select(STEP, "pos", *[F.col(c).alias(f"ref_{c}") for c in channels])
+    diffs = placed.filter(F.col(BATCH) != reference).join(ref, [STEP, "pos"]).select(
+        *GROUP, "pos", *[F.abs(F.col(c) - F.col(f"ref_{c}")).alias(c) for c in channels])
+    by = [*GROUP, "channel"]
+    pairs = materialize(diffs.unpivot([*GROUP, "pos"], list(channels), "channel", "diff"), "channel-pairs")
+    zones = deviation_zones(pairs, by=by).groupBy(*by).agg(F.count("*").alias("zones"), F.max("length").alias("longest"))
+    return deviation_summary(pairs, by=by).join(zones, by, "left").fillna(0, ["zones", "longest"])
 
 
 def first_valid_outcomes(readings: DataFrame, cols=("impurity_a", "impurity_b", "impurity_c")) -> DataFrame:

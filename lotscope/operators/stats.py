@@ -178,10 +178,10 @@ def batch_signature(readings: DataFrame, channels: Sequence[str] = TEMPERATURES)
 
 
 def standardize(readings: DataFrame, cols: Sequence[str] = TEMPERATURES,
-                keys: Sequence[str] = (SEQ,)) -> DataFrame:
+                keys: Sequence[str] = (SEQ,), tolerance: float = 0.0) -> DataFrame:
     """Z-scores over the whole table with the population std; a column whose
-    values are all equal gives 0 (detected by ``min = max``, so inexact
-    constants such as 0.1 also give 0)."""
+    values lie within ``tolerance`` of each other gives 0 (detected by its
+    range, so inexact constants such as 0.1 also give 0)."""
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"),
@@ -192,7 +192,7 @@ def standardize(readings: DataFrame, cols: Sequence[str] = TEMPERATURES,
     for c in cols:
         if st[f"m_{c}"] is None:
             z = F.lit(None).cast("double")
-        elif st[f"lo_{c}"] == st[f"hi_{c}"] or not st[f"s_{c}"]:
+        elif st[f"hi_{c}"] - st[f"lo_{c}"] <= tolerance or not st[f"s_{c}"]:
             z = F.when(F.col(c).isNotNull(), F.lit(0.0))
         else:
             z = (F.col(c) - F.lit(st[f"m_{c}"])) / F.lit(st[f"s_{c}"])

@@ -8,14 +8,16 @@ Jobs whose results are also written (tables, CSV exports, reports) have a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.operators import alignment, cluster, curves, decompose, deviation, features
-from lotscope.operators import models, profiling, segments, stats
+from lotscope.operators import models, names, profiling, segments, stats
 from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_by_key
-from lotscope.schema import (BATCH, DOUBLE_COLUMNS, OUTCOMES, READING_COLUMNS, REFERENCE_BATCH, SEQ,
+from lotscope.schema import (BATCH, CHANNELS, DOUBLE_COLUMNS, OUTCOMES, READING_COLUMNS, REFERENCE_BATCH, SEQ,
                              STEP, TEMPERATURES, TS)
 from lotscope.sources.exports import parse_exports
 from lotscope.session import materialize
@@ -38,6 +40,15 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return _readings(spark, root)
 
 
+def unify_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of batch and step names with its unified name; the
+    readings with unified names are written beside it."""
+    readings = _readings(spark, root)
+    found = materialize(names.spellings(readings), "spellings").where("name is not null")
+    materialize(names.unify_names(readings, found), "unified-readings")
+    return found.select("kind", "spelling", "name", "readings")
+
+
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     n_columns = len(read_table(spark, root, "readings").columns)
     return profiling.dataset_summary(_readings(spark, root, SEQ, BATCH, STEP), n_columns)
@@ -68,7 +79,7 @@ def impute_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_channels(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.select_channels(_readings(spark, root), match="temp")
+    return profiling.select_channels(_readings(spark, root, BATCH, STEP, TS, *TEMPERATURES), match="temp")
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
@@ -187,27 +198,31 @@ def segment_overlay(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_overlay(cut, "temp_bottom", "impurity_a", 11)
 
 
+#: Batches in an overlay when none are named: as many as a chart can show.
+OVERLAY_BATCHES = 8
+
+
 def _catalog_batches(spark: SparkSession, root: str) -> list[str]:
-    """Batches of the live segment catalog, sorted: the chosen overlay set.
-    One name per live batch reaches the driver, as the pivot needs them."""
+    """The first batches, by name, of the live segment catalog."""
     cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
-    return [r[BATCH] for r in cat.select(BATCH).distinct().orderBy(BATCH).collect()]
+    return [r[BATCH] for r in cat.select(BATCH).distinct().orderBy(BATCH).limit(OVERLAY_BATCHES).collect()]
 
 
-def overlay_wide(spark: SparkSession, root: str) -> DataFrame:
-    """File-order overlay of temp_bottom for the batches of the live
-    segment catalog, one column per batch."""
-    chosen = _catalog_batches(spark, root)
+def overlay_wide(spark: SparkSession, root: str, batches: Sequence[str] | None = None) -> DataFrame:
+    """File-order overlay of temp_bottom, one column for each of ``batches``
+    (by default the first ones of the live segment catalog)."""
+    chosen = list(batches) if batches is not None else _catalog_batches(spark, root)
     r = _readings(spark, root, BATCH, TARGET).filter(F.col(BATCH).isin(chosen)).select(SEQ, BATCH, TARGET)
     positioned = rank_by_key(r, [BATCH], SEQ, name="pos")
     return curves.overlay_wide(positioned, chosen, TARGET)
 
 
-def aligned_curves(spark: SparkSession, root: str) -> DataFrame:
-    """Overlay of the cut segments by time-order position: value and
-    elapsed seconds (from the batch's first cut row) per catalog batch."""
-    chosen = _catalog_batches(spark, root)
-    cat = segments.segment_catalog(read_table(spark, root, "segment_log"))
+def aligned_curves(spark: SparkSession, root: str, batches: Sequence[str] | None = None) -> DataFrame:
+    """Overlay of the cut segments by time-order position: value and elapsed
+    seconds (from the batch's first cut row) for each of ``batches`` (by
+    default the first ones of the live segment catalog)."""
+    chosen = list(batches) if batches is not None else _catalog_batches(spark, root)
+    cat = segments.segment_catalog(read_table(spark, root, "segment_log")).filter(F.col(BATCH).isin(chosen))
     positioned = segments.time_positions(_readings(spark, root, BATCH, TS, TARGET), [TS, TARGET], cat)
     cut = materialize(segments.cut_segments(positioned, cat), "cut-rows")
     origin = cut.groupBy(BATCH).agg(F.min(TS).alias("__origin"))
@@ -241,6 +256,26 @@ def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     return curves.time_trend(_readings(spark, root, TS, TARGET), TARGET, 7 * 86400, None, 3)
 
 
+def trend_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Means of all channels at every trend interval, per step and over all
+    steps, read back from the table written."""
+    return materialize(curves.trend_rollup(_readings(spark, root, STEP, TS, *CHANNELS)), "trend-rollup")
+
+
+def impurity_timing(spark: SparkSession, root: str) -> DataFrame:
+    """When in a batch its temperature goes with its impurities: correlation
+    over batches at each percent of duration."""
+    outcomes = deviation.first_valid_outcomes(_readings(spark, root, BATCH, *OUTCOMES))
+    return curves.outcome_timing(batch_curves(spark, root), outcomes, OUTCOMES)
+
+
+def screen_new_batches(spark: SparkSession, root: str) -> DataFrame:
+    """How far the batches of new export files stray from the temp_bottom
+    envelope of all past batches."""
+    new = ingest_exports(spark, root).select(F.col("line_no").alias(SEQ), BATCH, TS, TARGET)
+    return curves.screen_against_envelope(curves.progress_values(new, TARGET), golden_curve_report(spark, root))
+
+
 def time_trend_export(spark: SparkSession, root: str) -> DataFrame:
     return curves.time_trend(_readings(spark, root, TS, TARGET).select(TS, TARGET), TARGET, 3600, 100, 3)
 
@@ -268,6 +303,13 @@ def deviation_report(spark: SparkSession, root: str) -> DataFrame:
     return deviation.deviation_summary(_pairs(spark, root))
 
 
+def channel_deviation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation from the reference batch in bottom and top temperature, with
+    the number of deviation zones and the longest one."""
+    channels = ("temp_bottom", "temp_top")
+    return deviation.channel_deviation(_readings(spark, root, BATCH, STEP, *channels), channels)
+
+
 def deviation_outcomes(spark: SparkSession, root: str) -> DataFrame:
     r = _readings(spark, root, BATCH, STEP, TARGET, *OUTCOMES)
     pairs = materialize(deviation.compare_to_reference(r, REFERENCE_BATCH, TARGET), "pairs")
@@ -346,8 +388,9 @@ def ordered_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shuffled_split(spark: SparkSession, root: str) -> DataFrame:
-    table = features.training_table(_readings(spark, root, BATCH, TARGET, *BATCH_FEATURE_CHANNELS), TARGET, BATCH_FEATURE_CHANNELS)
-    return features.shuffled_split(table, BATCH, 70, 42)
+    # The training table has the batches with a target value; its features aren't needed.
+    batches = _readings(spark, root, BATCH, TARGET).dropna(subset=[BATCH, TARGET]).select(BATCH)
+    return features.shuffled_split(batches, BATCH, 70, 42)
 
 
 # --- linear models per batch -----------------------------------------------------------
@@ -490,9 +533,13 @@ def batch_clustering_report(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, root: str, which: int = 0) -> DataFrame:
     """Readings of the batches in cluster ``which`` of the batch clustering."""
-    r = _readings(spark, root)
-    clusters = cluster.cluster_batches(r)
-    return cluster.cluster_members(r, clusters.assignments, which)
+    clusters = cluster.cluster_batches(_readings(spark, root, BATCH, *TEMPERATURES))
+    return cluster.cluster_members(_readings(spark, root), clusters.assignments, which)
+
+
+def impurity_clustering_report(spark: SparkSession, root: str) -> DataFrame:
+    """Batches in three clusters by their impurity statistics."""
+    return cluster.cluster_batches(_readings(spark, root, BATCH, *OUTCOMES), OUTCOMES).assignments
 
 
 # --- exports ----------------------------------------------------------------------------

@@ -377,7 +377,53 @@ SELECT progress, count(*) AS n, min(value) AS min, max(value) AS max, quantile_c
   quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75 FROM pv2 GROUP BY progress"""
 
 
+IMPURITY_TIMING_SQL = f"""WITH {CURATED}, {_PROGRESS},
+c AS (SELECT batch, progress, quantile_cont(value, 0.5) AS v FROM pv2 GROUP BY batch, progress),
+o AS (SELECT batch, unnest(['impurity_a', 'impurity_b', 'impurity_c']) AS outcome,
+        unnest([arg_min(impurity_a, seq), arg_min(impurity_b, seq), arg_min(impurity_c, seq)]) AS y
+      FROM r WHERE batch IS NOT NULL GROUP BY batch)
+SELECT progress, outcome, count(y) AS n,
+  CASE WHEN count(DISTINCT y) > 1 AND count(DISTINCT v) FILTER (WHERE y IS NOT NULL) > 1 THEN corr(v, y) END AS r
+FROM c JOIN o ON c.batch = o.batch GROUP BY progress, outcome"""
+
+TREND_ROLLUP_SQL = f"""WITH {CURATED},
+i AS (SELECT unnest([300, 1800, 3600, 21600, 43200, 86400, 604800])::INTEGER AS interval_s),
+s AS (SELECT *, 'Toutes les étapes' AS label FROM r
+      UNION ALL SELECT *, step AS label FROM r WHERE step IS NOT NULL AND step != 'Toutes les étapes')
+SELECT interval_s, label AS step,
+  make_timestamp((epoch_us(ts) // (interval_s * 1000000::BIGINT)) * interval_s * 1000000::BIGINT) AS bucket_start, count(*) AS n,
+  avg(level) AS mean_level, avg(temp_bottom) AS mean_temp_bottom, avg(temp_top) AS mean_temp_top,
+  avg(temp_reactor) AS mean_temp_reactor, avg(agitation) AS mean_agitation
+FROM s, i WHERE ts IS NOT NULL GROUP BY 1, 2, 3"""
+
+UNIFY_NAMES_SQL = f"""WITH {CURATED},
+s AS (SELECT 'batch' AS kind, batch AS spelling FROM r UNION ALL SELECT 'step', step FROM r),
+n AS (SELECT kind, spelling, trim(nfc_normalize(spelling), ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS name,
+        count(*) AS readings FROM s WHERE spelling IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM n WHERE name != ''"""
+
+CHANNEL_DEVIATION_REPORT_SQL = f"""WITH {CURATED},
+p AS (SELECT *, row_number() OVER (PARTITION BY batch, step ORDER BY seq) - 1 AS pos
+      FROM r WHERE batch IS NOT NULL AND step IS NOT NULL),
+w AS (SELECT a.batch, a.step, a.pos, unnest(['temp_bottom', 'temp_top']) AS channel,
+        unnest([abs(a.temp_bottom - b.temp_bottom), abs(a.temp_top - b.temp_top)]) AS diff
+      FROM p a JOIN p b ON a.step = b.step AND a.pos = b.pos
+      WHERE b.batch = 'VAL-24-0001' AND a.batch != 'VAL-24-0001'),
+t AS (SELECT *, 0.2::DOUBLE * max(diff) OVER (PARTITION BY batch, step, channel) AS threshold FROM w),
+g AS (SELECT *, pos - row_number() OVER (PARTITION BY batch, step, channel ORDER BY pos) AS run FROM t WHERE diff > threshold),
+z AS (SELECT batch, step, channel, run, count(*) AS length FROM g GROUP BY ALL),
+k AS (SELECT batch, step, channel, count(*) AS zones, max(length) AS longest FROM z GROUP BY ALL),
+m AS (SELECT batch, step, channel, count(*) AS paired, count(*) FILTER (WHERE diff > threshold) AS deviating,
+        any_value(threshold) AS threshold, max(diff) AS max_diff, avg(diff) AS mean_diff FROM t GROUP BY batch, step, channel)
+SELECT m.*, deviating::DOUBLE * 100.0::DOUBLE / paired::DOUBLE AS pct, coalesce(zones, 0) AS zones, coalesce(longest, 0) AS longest
+FROM m LEFT JOIN k USING (batch, step, channel)"""
+
+
 ALL = {
+    "impurity_timing": IMPURITY_TIMING_SQL,
+    "trend_rollup": TREND_ROLLUP_SQL,
+    "unify_names": UNIFY_NAMES_SQL,
+    "channel_deviation_report": CHANNEL_DEVIATION_REPORT_SQL,
     "clean_readings": CLEAN_READINGS_SQL,
     "index_progress": INDEX_PROGRESS_SQL,
     "with_position": WITH_POSITION_SQL,
