@@ -12,7 +12,7 @@ shared checkpoint folder (``spark.checkpoint.dir``) come from the usual
 from __future__ import annotations
 
 import argparse
-import json
+import logging
 import sys
 
 from lotscope.plans import jobs
@@ -62,9 +62,10 @@ def main(argv: list[str] | None = None) -> int:
         df.show(args.show, truncate=False)
         remove_scratch(spark)
         return 0
-    figures = REPORTS[args.job](spark, args.data_dir, args.out_dir)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("lotscope").setLevel(logging.INFO)
+    REPORTS[args.job](spark, args.data_dir, args.out_dir).show(truncate=False)
     remove_scratch(spark)
-    print(json.dumps(figures, default=str, indent=2))
     return 0
 
 

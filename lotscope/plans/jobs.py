@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder holding the tables
 (``readings.parquet``, ``segment_log.parquet``, ...) and returns a DataFrame.
-Jobs whose results are also written (tables, CSV exports, reports) have a
-``write_*`` companion in :mod:`lotscope.plans.reports`.
+Jobs whose results are also written (tables, CSV exports, figures) have a
+companion of the same name in :mod:`lotscope.plans.reports`.
 """
 
 from __future__ import annotations
@@ -430,14 +430,18 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return models.regression_metrics(_linear(spark, root)[2], len(LINEAR_FEATURES))
 
 
-def linear_prediction_report(spark: SparkSession, root: str) -> DataFrame:
-    split, _, errors = _linear(spark, root)
+def _linear_metrics(split: DataFrame, errors: DataFrame) -> DataFrame:
     sizes = split.groupBy(BATCH).agg(F.count_if(F.col("side") == "train").alias("n_train"),
                                      F.count_if(F.col("side") == "test").alias("n_test"))
     m = models.regression_metrics(errors, len(LINEAR_FEATURES), by=[BATCH])
     return sizes.join(m, BATCH).select(BATCH, "n_train", "n_test", "rmse", "mae", "mape", "r2", "adj_r2")
 
 
+def linear_prediction_report(spark: SparkSession, root: str) -> DataFrame:
+    split, _, errors = _linear(spark, root)
+    return _linear_metrics(split, errors)
+
+
 # --- boosted trees ---------------------------------------------------------------------
 
 def boosted_model(spark: SparkSession, root: str) -> DataFrame:
@@ -466,13 +470,17 @@ def _boosted_batch(spark: SparkSession, root: str):
     return boosted, n_train, len(feats)
 
 
-def boosted_batch_report(spark: SparkSession, root: str) -> DataFrame:
-    boosted, n_train, p = _boosted_batch(spark, root)
-    m = models.regression_metrics(boosted.predictions, p)
+def _boosted_metrics(predictions: DataFrame, n_train: int, n_features: int) -> DataFrame:
+    m = models.regression_metrics(predictions, n_features)
     return m.select(F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"),
                     "rmse", "mae", "mape", "r2", "adj_r2")
 
 
+def boosted_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    boosted, n_train, p = _boosted_batch(spark, root)
+    return _boosted_metrics(boosted.predictions, n_train, p)
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     boosted, _, _ = _boosted_batch(spark, root)
     return models.feature_importances(boosted)

@@ -1,14 +1,16 @@
-"""Reports: jobs that write their tables and exports and return the figures
-they report.
-
-Each ``write_*`` function takes a session, the data folder and an output
-folder, writes Parquet tables and CSV exports under the output folder, and
-returns a dict of the reported figures (counts, explained variance, test
-metrics).
+"""Reports: jobs that write their tables and exports and return what they wrote.
+
+Each function takes a session, the data folder and the folder to write to.
+That folder must not hold the report's tables yet: nothing is overwritten.
+Without one, the report is written to a new folder under the session's
+checkpoint folder.  The returned rows are read back from the written result.
+Figures that a report states beside its rows, such as explained variance, are
+written as a CSV table ``figures`` and logged.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,147 +18,172 @@ from pyspark.sql import functions as F
 
 from lotscope.operators import cluster, decompose, deviation, models, segments
 from lotscope.plans import jobs
-from lotscope.schema import BATCH, READING_COLUMNS, REFERENCE_BATCH
-from lotscope.session import materialize
+from lotscope.schema import BATCH, READING_COLUMNS, STEP, TS
+from lotscope.session import materialize, scratch_path
 from lotscope.sources.csv import write_csv
 from lotscope.sources.exports import parse_exports
 from lotscope.sources.readings import load_readings, read_table, write_curated
 
-
-def _table(df: DataFrame, out: str, name: str) -> str:
-    path = os.path.join(out, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def write_clean_readings(spark: SparkSession, root: str, out: str) -> dict:
-    path = os.path.join(out, "readings")
-    write_curated(load_readings(spark, root).select(*READING_COLUMNS), path)
-    return {"readings": path}
+log = logging.getLogger(__name__)
 
 
-def write_export_csv(spark: SparkSession, root: str, out: str) -> dict:
-    path = os.path.join(out, "readings_csv")
-    write_csv(load_readings(spark, root).select(*READING_COLUMNS), path)
-    return {"csv": path}
-
-
-def write_ingest_exports(spark: SparkSession, root: str, out: str) -> dict:
-    parsed = parse_exports(read_table(spark, root, "export_lines"),
-                           read_table(spark, root, "channel_dictionary"))
-    return {"readings": _table(parsed.readings, out, "ingested_readings"),
-            "quarantine": _table(parsed.rejected, out, "quarantined_lines")}
-
+def _table(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a table of the report and read it back."""
+    path = os.path.join(out, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def write_segment_catalog(spark: SparkSession, root: str, out: str) -> dict:
-    log = read_table(spark, root, "segment_log")
-    return {"catalog": _table(segments.segment_catalog(log), out, "segment_catalog"),
-            "rejected": _table(segments.rejected_adds(log), out, "rejected_adds")}
 
+def _figures(df: DataFrame, out: str) -> None:
+    """Write and log the few figures in columns ``figure`` and ``value``."""
+    write_csv(df.coalesce(1), os.path.join(out, "figures"))
+    for row in df.collect():
+        log.info("%s: %s", row["figure"], row["value"])
 
-def write_cut_segments(spark: SparkSession, root: str, out: str) -> dict:
-    return {"cut_rows": _table(jobs.cut_segments(spark, root), out, "cut_rows")}
 
+def _explained(components: DataFrame) -> DataFrame:
+    name = F.concat(F.lit("explained_variance_ratio_pc"), F.col("component"))
+    return components.select(name.alias("figure"), F.col("explained_variance_ratio").alias("value"))
 
-def write_segment_overlay(spark: SparkSession, root: str, out: str) -> dict:
-    path = os.path.join(out, "segment_overlay_csv")
-    write_csv(jobs.segment_overlay(spark, root), path)
-    return {"csv": path}
 
+def _metrics(errors: DataFrame, features: int) -> DataFrame:
+    """Test metrics of a model, one row each."""
+    names = ["rmse", "mae", "mape", "r2", "adj_r2"]
+    pairs = F.array(*[F.struct(F.lit(n).alias("figure"), F.col(n).alias("value")) for n in names])
+    return models.regression_metrics(errors, features).select(F.inline(pairs))
 
-def write_golden_curve(spark: SparkSession, root: str, out: str) -> dict:
-    path = os.path.join(out, "golden_curve_csv")
-    write_csv(jobs.golden_curve_report(spark, root).orderBy("progress").coalesce(1), path)
-    return {"csv": path}
 
+def clean_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The curated readings table, clustered by batch and file order."""
+    path = os.path.join(out or scratch_path(spark, "clean-readings"), "readings")
+    write_curated(jobs.clean_readings(spark, root).select(*READING_COLUMNS), path)
+    return spark.read.parquet(path)
 
-def write_time_trend(spark: SparkSession, root: str, out: str) -> dict:
-    path = os.path.join(out, "time_trend_csv")
-    write_csv(jobs.time_trend_export(spark, root).orderBy("bucket_start").coalesce(1), path)
-    return {"csv": path}
 
+def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Readings parsed from export lines; rejected lines go to ``quarantined_lines``."""
+    out = out or scratch_path(spark, "ingest-exports")
+    parsed = parse_exports(read_table(spark, root, "export_lines"), read_table(spark, root, "channel_dictionary"))
+    _table(parsed.rejected, out, "quarantined_lines")
+    return _table(parsed.readings, out, "readings")
 
-def write_sigma_report(spark: SparkSession, root: str, out: str) -> dict:
-    r = load_readings(spark, root)
-    limits = os.path.join(out, "sigma_limits_csv")
-    outliers = os.path.join(out, "sigma_outliers_csv")
-    write_csv(deviation.sigma_report(r), limits)
-    write_csv(deviation.sigma_anomalies(r), outliers)
-    return {"limits": limits, "outliers": outliers}
 
+def segment_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Live segments after all events; adds that can't be applied go to ``rejected_adds``.
 
-def write_functional_pca(spark: SparkSession, root: str, out: str) -> dict:
-    f = decompose.functional_pca(load_readings(spark, root))
-    if f is None:
-        return {"batches": 0}
-    _table(f.scores.select(BATCH, "pc1", "pc2", "pc3"), out, "fpca_scores")
-    _table(f.loadings, out, "fpca_loadings")
-    ev = {r["component"]: r["explained_variance_ratio"] for r in f.explained.collect()}
-    return {"explained_variance_ratio": ev}
+    The whole log decides the catalog, so a replayed event changes nothing.
+    """
+    out = out or scratch_path(spark, "segment-catalog")
+    events = read_table(spark, root, "segment_log")
+    _table(segments.rejected_adds(events), out, "rejected_adds")
+    return _table(segments.segment_catalog(events), out, "segment_catalog")
 
 
-def write_fpca_anomalies(spark: SparkSession, root: str, out: str) -> dict:
-    f = decompose.functional_pca(load_readings(spark, root))
-    if f is None:
-        return {"batches": 0, "flagged": 0}
-    flags = materialize(decompose.reconstruction_errors(f), "fpca-flags")
-    _table(flags, out, "fpca_flags")
-    ev = {r["component"]: r["explained_variance_ratio"] for r in f.explained.collect()}
-    return {"explained_variance_ratio": ev, "flagged": flags.filter(F.col("is_anomaly")).count()}
+def cut_segments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The readings of every live segment."""
+    return _table(jobs.cut_segments(spark, root), out or scratch_path(spark, "cut-segments"), "cut_rows")
 
 
-def write_batch_clustering(spark: SparkSession, root: str, out: str) -> dict:
-    res = cluster.cluster_batches(load_readings(spark, root))
-    _table(res.assignments, out, "cluster_assignments")
-    return {"explained_pct": {"pc1": res.explained_pct[0], "pc2": res.explained_pct[1]}}
+def segment_overlay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Curves of the live segments laid over each other, also exported as CSV."""
+    out = out or scratch_path(spark, "segment-overlay")
+    rows = _table(jobs.segment_overlay(spark, root), out, "segment_overlay")
+    write_csv(rows, os.path.join(out, "segment_overlay_csv"))
+    return rows
 
 
-def write_linear_prediction(spark: SparkSession, root: str, out: str) -> dict:
-    _, coefs, errors = jobs._linear(spark, root)
-    _table(coefs, out, "linear_coefficients")
-    _table(errors, out, "linear_test_predictions")
-    m = models.regression_metrics(errors, 2).first()
-    return {"pooled_metrics": m.asDict() if m else None}
+def golden_curve_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Golden curve with its envelope, at most 101 rows, also exported as one CSV file."""
+    out = out or scratch_path(spark, "golden-curve")
+    rows = _table(jobs.golden_curve_report(spark, root), out, "golden_curve")
+    write_csv(rows.coalesce(1).sortWithinPartitions("progress"), os.path.join(out, "golden_curve_csv"))
+    return rows
 
 
-def write_boosted_model(spark: SparkSession, root: str, out: str) -> dict:
-    pred = materialize(jobs.boosted_model(spark, root), "boosted-predictions")
-    _table(pred, out, "boosted_test_predictions")
-    m = models.regression_metrics(pred, 2).first()
-    return {"test_metrics": m.asDict() if m else None}
+def time_trend_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly trend thinned to at most 100 points, also exported as one CSV file."""
+    out = out or scratch_path(spark, "time-trend")
+    rows = _table(jobs.time_trend_export(spark, root), out, "time_trend")
+    write_csv(rows.coalesce(1).sortWithinPartitions("bucket_start"), os.path.join(out, "time_trend_csv"))
+    return rows
 
 
-def write_boosted_batch(spark: SparkSession, root: str, out: str) -> dict:
-    boosted, n_train, p = jobs._boosted_batch(spark, root)
-    _table(boosted.predictions, out, "boosted_batch_predictions")
-    _table(models.feature_importances(boosted), out, "boosted_batch_importances")
-    m = models.regression_metrics(boosted.predictions, p).first()
-    return {"n_train": n_train, "test_metrics": m.asDict() if m else None}
+def sigma_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Three-sigma limits per step; limits and outlying readings are exported as CSV."""
+    out = out or scratch_path(spark, "sigma-report")
+    readings = load_readings(spark, root, [BATCH, STEP, TS, jobs.TARGET])
+    rows = _table(deviation.sigma_report(readings), out, "sigma_limits")
+    write_csv(rows, os.path.join(out, "sigma_limits_csv"))
+    write_csv(deviation.sigma_anomalies(readings), os.path.join(out, "sigma_outliers_csv"))
+    return rows
 
 
-def write_deviation_report(spark: SparkSession, root: str, out: str) -> dict:
-    pairs = materialize(deviation.compare_to_reference(load_readings(spark, root), REFERENCE_BATCH),
-                        "pairs")
-    _table(deviation.deviation_summary(pairs), out, "deviation_summary")
+def deviation_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deviation of each batch from the reference batch, with its zones in ``deviation_zones``."""
+    out = out or scratch_path(spark, "deviation-report")
+    pairs = materialize(jobs.compare_to_reference(spark, root), "pairs")
     _table(deviation.deviation_zones(pairs), out, "deviation_zones")
-    return {"pairs": pairs.count()}
-
-
-REPORTS = {
-    "clean_readings": write_clean_readings,
-    "export_csv_round_trip": write_export_csv,
-    "ingest_exports": write_ingest_exports,
-    "segment_catalog": write_segment_catalog,
-    "cut_segments": write_cut_segments,
-    "segment_overlay": write_segment_overlay,
-    "golden_curve_report": write_golden_curve,
-    "time_trend_export": write_time_trend,
-    "sigma_report": write_sigma_report,
-    "functional_pca": write_functional_pca,
-    "fpca_anomaly_report": write_fpca_anomalies,
-    "batch_clustering_report": write_batch_clustering,
-    "linear_prediction_report": write_linear_prediction,
-    "boosted_model": write_boosted_model,
-    "boosted_batch_report": write_boosted_batch,
-    "deviation_report": write_deviation_report,
-}
+    return _table(deviation.deviation_summary(pairs), out, "deviation_summary")
+
+
+def functional_pca(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Component scores per batch; loadings and explained variance are written beside them."""
+    out = out or scratch_path(spark, "functional-pca")
+    found = decompose.functional_pca(load_readings(spark, root, [BATCH, TS, jobs.TARGET]), jobs.TARGET)
+    if found is None:
+        return spark.createDataFrame([], "batch string, pc1 double, pc2 double, pc3 double")
+    _table(found.loadings, out, "loadings")
+    _figures(_explained(found.explained), out)
+    return _table(found.scores.select(BATCH, "pc1", "pc2", "pc3"), out, "scores")
+
+
+def fpca_anomaly_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Batches whose curve the first components reconstruct badly, with their number."""
+    out = out or scratch_path(spark, "fpca-anomalies")
+    found = decompose.functional_pca(load_readings(spark, root, [BATCH, TS, jobs.TARGET]), jobs.TARGET)
+    if found is None:
+        return spark.createDataFrame([], "batch string, error double, is_anomaly boolean, threshold double")
+    flags = _table(decompose.reconstruction_errors(found), out, "flags")
+    flagged = flags.select(F.lit("flagged_batches").alias("figure"), F.count_if("is_anomaly").cast("double").alias("value"))
+    _figures(_explained(found.explained).unionByName(flagged), out)
+    return flags
+
+
+def batch_clustering_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Batches in three clusters, with the percentage of variance that the two plotted components explain."""
+    out = out or scratch_path(spark, "batch-clusters")
+    found = cluster.cluster_batches(load_readings(spark, root, [BATCH, *jobs.TEMPERATURES]))
+    shares = [(f"explained_pct_pc{i}", share) for i, share in enumerate(found.explained_pct, 1)]
+    _figures(spark.createDataFrame(shares, "figure string, value double"), out)
+    return _table(found.assignments, out, "assignments")
+
+
+def linear_prediction_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test metrics of each batch's linear model, with its coefficients and predictions."""
+    out = out or scratch_path(spark, "linear-prediction")
+    split, coefficients, errors = jobs._linear(spark, root)
+    _table(coefficients, out, "coefficients")
+    return _table(jobs._linear_metrics(split, _table(errors, out, "test_predictions")), out, "metrics")
+
+
+def boosted_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test predictions of the boosted trees over readings, with their metrics."""
+    out = out or scratch_path(spark, "boosted-model")
+    predictions = _table(jobs.boosted_model(spark, root), out, "test_predictions")
+    _figures(_metrics(predictions, len(jobs.LINEAR_FEATURES)), out)
+    return predictions
+
+
+def boosted_batch_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test metrics of the boosted trees over batches, with predictions and feature importances."""
+    out = out or scratch_path(spark, "boosted-batches")
+    boosted, n_train, n_features = jobs._boosted_batch(spark, root)
+    _table(models.feature_importances(boosted), out, "feature_importances")
+    predictions = _table(boosted.predictions, out, "test_predictions")
+    return _table(jobs._boosted_metrics(predictions, n_train, n_features), out, "metrics")
+
+
+REPORTS = {f.__name__: f for f in (
+    clean_readings, ingest_exports, segment_catalog, cut_segments, segment_overlay, golden_curve_report,
+    time_trend_export, sigma_report, deviation_report, functional_pca, fpca_anomaly_report,
+    batch_clustering_report, linear_prediction_report, boosted_model, boosted_batch_report)}

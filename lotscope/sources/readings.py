@@ -49,7 +49,7 @@ def load_readings(spark: SparkSession, root: str, columns: Sequence[str] | None
     return curate(read_table(spark, root, "readings"), columns)
 
 
-def write_curated(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_curated(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the curated readings table as Parquet.
 
     Rows are clustered by batch and file order so that a batch's rows sit
