@@ -1,21 +1,12 @@
 """Incremental jobs with Structured Streaming.
 
 Each job reads its table as a stream of Parquet files and keeps its output
-current across micro-batches, stops and restarts.  Progress lives in the
-query's checkpoint folder; outputs are written so that replaying a
-micro-batch after a failure leaves them unchanged:
-
-* ``time_trend``: copies are removed by ``dropDuplicates(seq)`` (state keyed
-  by seq, with no watermark, because a copy may arrive arbitrarily late) and
-  hourly sums are kept in state; every micro-batch rewrites the small bucket
-  table in full (complete mode).
-* ``segment_catalog``: events are appended to an event store partitioned by
-  a range of segment ids; the catalog rows of the touched ranges are
-  recomputed from the store and replace those partitions.  Each segment id
-  keeps a row with a ``live`` flag, so a partition never goes stale.
-* ``ingest_exports``: lines are appended to a line store partitioned by
-  file; the touched files are parsed again from the store and replace their
-  partition of the line-status table (parsed or rejected).
+current across micro-batches, stops and restarts.  A micro-batch appends its
+rows to a store split into parts (weeks, ranges of segment ids, groups of
+files), then works out the touched parts again from the store, whose other
+parts aren't read.  The new rows of a part are appended under a later version,
+and readers take each part's latest one: nothing is overwritten or removed, so
+older versions are left to the retention of the output folder.
 
 Replayed or repeated input only adds copies to a store, and every
 recomputation removes copies first.
@@ -24,6 +15,8 @@ recomputation removes copies first.
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotscope.functions.columns import clean_double
+from lotscope.operators.curves import hourly_buckets
 from lotscope.operators.segments import segment_catalog
-from lotscope.schema import BATCH, DOUBLE_COLUMNS, READINGS_SCHEMA, SEQ, TS
+from lotscope.schema import BATCH, READINGS_SCHEMA, SEQ, TS
 from lotscope.session import scratch_path
 from lotscope.sources.exports import PARSED_COLUMNS, parse_exports
 from lotscope.sources.readings import read_table, table_path
@@ -53,10 +47,10 @@ EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-_STORE_SCHEMA = T.StructType(SEGMENT_LOG_SCHEMA.fields + [T.StructField("part", T.LongType())])
-
-# Segment ids per partition of the event store and catalog.
+# Segment ids per part of the event store and catalog.
 SEGMENT_RANGE = 65536
+# Parts that export files are spread over by the hash of their name.
+FILE_PARTS = 1024
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType,
@@ -78,129 +72,112 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _keep_current(rows: DataFrame, part: F.Column, recompute: Callable[[DataFrame], DataFrame],
+                  checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
+    """Append streamed rows to ``output/store`` and the touched parts' new
+    results to ``output/results``.  ``recompute`` turns the stored rows of
+    some parts into their results and keeps column ``part``."""
+    store, results = os.path.join(output, "store"), os.path.join(output, "results")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        tagged = batch.withColumn("part", part.cast("long"))
+        # Literal part numbers prune the store's folders; a micro-batch touches few.
+        touched = [r["part"] for r in tagged.select("part").distinct().collect()]
+        if touched:
+            # Rebalancing gives a small part one file and splits a large one.
+            tagged.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(store)
+            known = batch.sparkSession.read.schema(tagged.schema).parquet(store).where(F.col("part").isin(touched))
+            (recompute(known).withColumn("version", F.lit(time.time_ns()))
+             .hint("rebalance", "part").write.mode("append").partitionBy("part", "version").parquet(results))
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def _current(spark: SparkSession, output: str) -> DataFrame:
+    """The latest version of every part's results."""
+    results = spark.read.parquet(os.path.join(output, "results"))
+    latest = results.groupBy("part").agg(F.max("version").alias("version"))
+    return results.join(latest, ["part", "version"], "left_semi")
+
+
 # --- hourly trend -------------------------------------------------------------------
 
 def start_time_trend(spark: SparkSession, source: str, checkpoint: str, output: str,
                      channel: str = "temp_bottom", max_files: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Start the hourly-mean job over readings files arriving in ``source``."""
-    rows = _source(spark, source, READINGS_SCHEMA, max_files).select(
-        SEQ, TS, clean_double(channel).alias(channel))
+    """Start the hourly-mean job over readings files arriving in ``source``.
+    Copies of a reading share its time, so each week stands alone."""
+    rows = _source(spark, source, READINGS_SCHEMA, max_files).select(SEQ, TS, clean_double(channel).alias(channel))
     usable = rows.filter(F.col(TS).isNotNull() & F.col(channel).isNotNull())
-    buckets = (usable.dropDuplicates([SEQ])
-               .groupBy(F.window(TS, "1 hour").alias("w"))
-               .agg(F.count(channel).alias("n"), F.sum(channel).alias("__sum")))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        out = batch.select(F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "n",
-                           (F.col("__sum") / F.col("n")).alias("mean"))
-        out.coalesce(1).write.mode("overwrite").parquet(output)
+    def buckets(known: DataFrame) -> DataFrame:
+        hourly = hourly_buckets(known.dropDuplicates([SEQ]), channel)
+        return hourly.withColumn("part", _week(F.col("bucket_start")))
 
-    writer = (buckets.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _keep_current(usable, _week(F.col(TS)), buckets, checkpoint, output, available_now)
 
 
-def read_time_trend(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("bucket_start", "n", "mean")
+def _week(ts: F.Column) -> F.Column:
+    """Number of the week since 1970, which holds whole hours and days."""
+    return F.floor(F.unix_date(ts.cast("date")) / F.lit(7)).cast("long")
 
 
-# --- segment catalog ----------------------------------------------------------------
+def read_time_trend(spark: SparkSession, output: str) -> DataFrame:
+    return _current(spark, output).select("bucket_start", "n", "mean")
 
-def _segment_part() -> F.Column:
-    return F.floor(F.col("selection_id") / F.lit(SEGMENT_RANGE)).cast("long")
 
+# --- segment catalog ----------------------------------------------------------------
 
 def start_segment_catalog(spark: SparkSession, source: str, checkpoint: str, output: str,
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the catalog job over segment event files arriving in ``source``.
-    ``output`` holds ``events/`` (the event store) and ``catalog/``."""
-    store = os.path.join(output, "events")
-    catalog = os.path.join(output, "catalog")
+    Every known segment id keeps a row that says whether it is ``live``."""
     events = _source(spark, source, SEGMENT_LOG_SCHEMA, max_files)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        tagged = batch.withColumn("part", _segment_part())
-        tagged.write.mode("append").partitionBy("part").parquet(store)
-        # The touched ranges select their store partitions by a semi join,
-        # which prunes the store's partitions at run time.
-        touched = tagged.select("part").distinct()
-        known = spark.read.schema(_STORE_SCHEMA).parquet(store).join(touched, "part", "left_semi")
+    def catalog(known: DataFrame) -> DataFrame:
         live = segment_catalog(known).withColumn("live", F.lit(True))
-        ids = known.select("selection_id").distinct()
-        state = (ids.join(live, "selection_id", "left")
-                 .select("selection_id", BATCH, "start_pos", "end_pos", "added_at",
-                         F.coalesce("live", F.lit(False)).alias("live"), _segment_part().alias("part")))
-        (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(catalog))
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+        return (known.select("part", "selection_id").distinct().join(live, "selection_id", "left")
+                .select("part", "selection_id", BATCH, "start_pos", "end_pos", "added_at",
+                        F.coalesce("live", F.lit(False)).alias("live")))
+
+    part = F.floor(F.col("selection_id") / F.lit(SEGMENT_RANGE))
+    return _keep_current(events, part, catalog, checkpoint, output, available_now)
 
 
 def read_segment_catalog(spark: SparkSession, output: str) -> DataFrame:
-    cat = spark.read.parquet(os.path.join(output, "catalog"))
-    return cat.filter(F.col("live")).select("selection_id", BATCH, "start_pos", "end_pos", "added_at")
+    return _current(spark, output).filter("live").select("selection_id", BATCH, "start_pos", "end_pos", "added_at")
 
 
 # --- export ingest ------------------------------------------------------------------
 
+def _file_part() -> F.Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS))
+
+
 def start_ingest_exports(spark: SparkSession, source: str, dictionary: DataFrame, checkpoint: str,
                          output: str, max_files: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest job over export-line files arriving in ``source``.
-    ``output`` holds ``lines/`` (the line store) and ``status/`` (every data
-    line, parsed or rejected, partitioned by file)."""
-    store = os.path.join(output, "lines")
-    status = os.path.join(output, "status")
+    Every data line keeps a row, parsed or ``rejected``."""
     lines = _source(spark, source, EXPORT_LINES_SCHEMA, max_files)
     dictionary = dictionary.select("header", "channel", "role").cache()
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("append").partitionBy("file_name").parquet(store)
-        touched = batch.select("file_name").distinct()
-        known = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(store).join(touched, "file_name", "left_semi")
-        parsed = parse_exports(known, dictionary)
-        ok = parsed.readings.withColumn("rejected", F.lit(False)).withColumn(
-            "line", F.lit(None).cast("string"))
-        bad = parsed.rejected.select(
-            "file_name", "line_no", *[F.lit(None).cast(t).alias(c) for c, t in _PARSED_TYPES.items()],
-            F.lit(True).alias("rejected"), "line")
-        out = ok.select(*_STATUS_COLUMNS).unionByName(bad.select(*_STATUS_COLUMNS))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(status))
-
-    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
-
-
-_PARSED_TYPES = {BATCH: "string", "step": "string", TS: "timestamp_ntz",
-                 **{c: "double" for c in DOUBLE_COLUMNS}}
-_STATUS_COLUMNS = ["file_name", "line_no", *_PARSED_TYPES, "rejected", "line"]
-
+    def status(known: DataFrame) -> DataFrame:
+        parsed = parse_exports(known.drop("part"), dictionary)
+        ok = parsed.readings.withColumn("rejected", F.lit(False))
+        bad = parsed.rejected.select("file_name", "line_no", "line", F.lit(True).alias("rejected"))
+        return ok.unionByName(bad, allowMissingColumns=True).withColumn("part", _file_part())
 
-def _status(spark: SparkSession, output: str) -> DataFrame:
-    # An explicit schema keeps file names as text, whatever they look like.
-    schema = T.StructType(
-        [T.StructField("line_no", T.LongType())]
-        + [T.StructField(c, T.DataType.fromDDL(t)) for c, t in _PARSED_TYPES.items()]
-        + [T.StructField("rejected", T.BooleanType()), T.StructField("line", T.StringType()),
-           T.StructField("file_name", T.StringType())])
-    return spark.read.schema(schema).parquet(os.path.join(output, "status"))
+    return _keep_current(lines, _file_part(), status, checkpoint, output, available_now)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    st = _status(spark, output)
-    return st.filter(~F.col("rejected")).select(*PARSED_COLUMNS)
+    return _current(spark, output).filter("not rejected").select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    st = _status(spark, output)
-    return st.filter(F.col("rejected")).select("file_name", "line_no", "line")
+    return _current(spark, output).filter("rejected").select("file_name", "line_no", "line")
 
 
 # --- jobs over a data folder ---------------------------------------------------------

@@ -63,6 +63,22 @@ def test_time_trend_stream_restarts(spark, sf_mid):
     assert got == expect
 
 
+def test_untouched_weeks_are_not_worked_out_again(spark):
+    work = tempfile.mkdtemp(prefix="weeks-")
+    inbox, ckpt, out = (os.path.join(work, d) for d in ("inbox", "ckpt", "out"))
+
+    def reading(seq, day, value):
+        return (seq, "B", "S", dt.datetime(2024, 1, day, 5, 30), None, value, *[None] * 6)
+
+    for rows in ([reading(1, 2, 10.0), reading(2, 20, 1.0)], [reading(2, 20, 1.0), reading(3, 20, 3.0)]):
+        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        sj.start_time_trend(spark, inbox, ckpt, out).awaitTermination()
+    means = {r["bucket_start"].day: (r["n"], r["mean"]) for r in sj.read_time_trend(spark, out).collect()}
+    assert means == {2: (1, 10.0), 20: (2, 2.0)}
+    versions = spark.read.parquet(os.path.join(out, "results")).select("part", "version").distinct().groupBy("part").count()
+    assert sorted(r["count"] for r in versions.collect()) == [1, 2]
+
+
 def test_segment_catalog_stream_restarts(spark, sf_mid):
     work = tempfile.mkdtemp(prefix="catalog-")
     log = read_table(spark, sf_mid, "segment_log")
