@@ -65,6 +65,22 @@ def test_benchmark_passage_with_replaced_words(spark):
     assert drop_contaminated(documents, benchmark.where("false")).count() == 7
 
 
+def test_every_passage_with_a_fifth_of_its_words_replaced(spark):
+    """Whole items of 10 to 20 words, at even and odd places, with each fifth or any words replaced."""
+    rng = random.Random(5)
+    items, docs = [], []
+    for n in range(10, 21):
+        for trial in range(12):
+            item = words(rng, n)
+            most = n // 5
+            replaced = range(trial % 5, n, 5) if trial < 5 else rng.sample(range(n), most)
+            changed = [w if i not in list(replaced)[:most] else "other" for i, w in enumerate(item)]
+            items.append((len(items), " ".join(item)))
+            docs += [(2 * len(items) - 2 + odd, " ".join([*words(rng, 30 + odd), *changed, *words(rng, 30)])) for odd in (0, 1)]
+    found = find_benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i // 2) for i, _ in docs}
+
+
 def test_license_notices(spark):
     rows = [(1, "x y. Released under the\nMIT license!"), (2, "Licensed under CC BY-NC 4.0."), (3, None), (4, "the license of the house"),
             (5, "Licensed under the new Apache License, Version 2.0")]
