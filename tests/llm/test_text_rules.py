@@ -89,6 +89,34 @@ def test_license_notices(spark):
     assert found == {1: [("MIT", 1.0, 2, 6)], 2: [("CC-BY-NC-4.0", 1.0, 0, 6)], 3: [], 4: [], 5: [("Apache-2.0", 8 / 9, 0, 8)]}
 
 
+def test_licenses_that_differ_in_a_few_words(spark):
+    """The copyright holders are made up."""
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+              "Software Foundation; either version {} of the License, or (at your option) any later version.")
+    clauses = ("Copyright Example Works. Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+               "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+               "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission. ")
+    warranty = "THIS SOFTWARE IS PROVIDED BY EXAMPLE WORKS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the " \
+          "above copyright notice and this permission notice appear in all copies."
+    texts = [
+        (header.format("program", "General Public License", "2"), "GPL-2.0"), (header.format("program", "General Public License", "3"), "GPL-3.0"),
+        (header.format("library", "Lesser General Public License", "2.1"), "LGPL-2.1"), (header.format("library", "Library General Public License", "2"), "LGPL-2.0"),
+        (header.format("program", "Affero General Public License", "3"), "AGPL-3.0"), (clauses + warranty, "BSD-2-Clause"), (clauses + third + warranty, "BSD-3-Clause"),
+        ("Licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"), ("Licensed under the GNU General Public License, version 3", "GPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"), ("Licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"), (isc, "ISC"),
+        ("Licensed under the ISC License", "ISC"), ("Licensed under the MIT License", "MIT"), ("Licensed under the Example License", None),
+        ("Licensed under CC0 1.0", "CC0-1.0"), ("Licensed under CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0"), ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "id long, text string")
+    found = {r["id"]: r["l"] for r in docs.select("id", license_notices(F.col("text"))["license"].alias("l")).collect()}
+    assert found == {i: [name] if name else [] for i, (_, name) in enumerate(texts)}
+
+
 def test_host_verdicts(spark):
     good = " ".join(words(random.Random(4), 80))
     rows = [(i, good, "fine") for i in range(30)] + [(100 + i, "a few words", "bad") for i in range(30)]
