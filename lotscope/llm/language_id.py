@@ -2,15 +2,19 @@
 
 Each language is described by a zstandard dictionary of raw sample text.  A
 text is compressed once with every dictionary; the language whose dictionary
-leaves the fewest bytes is chosen.  A text whose two best languages lie too
-close together is marked as rejected.
+leaves the fewest bytes is chosen.  Where whole bytes are too coarse to tell
+short texts' languages apart, fractions of bits are counted.  A text whose two
+best languages lie too close together is marked as rejected.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PREDICTION_TYPE = "lang_pred string, score double, rejected boolean"
 _LETTER = re.compile(r"[^\W\d_]")
+#: Most bytes of a phrase that is looked up in sample text.
+PHRASE = 6
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,27 @@ def sizer(profiles: LanguageProfiles, piece_bytes: int, level: int) -> Callable[
     return sizes
 
 
+@lru_cache(maxsize=64)
+def phrase_counts(sample: bytes) -> Counter[bytes]:
+    """How often each phrase of up to ``PHRASE`` bytes stands in a sample."""
+    return Counter(sample[i:i + n] for n in range(1, PHRASE + 1) for i in range(len(sample) - n + 1))
+
+
+def fine_size(text: str, sample: bytes) -> float:
+    """Size in bytes, with fractions, of a text written as the longest phrases that the sample has.
+
+    A phrase takes fewer bits the more often the sample has it.
+    """
+    counts = phrase_counts(sample)
+    data = f" {text.lower()} ".encode()
+    bits, at = 0.0, 0
+    while at < len(data):
+        phrase = next((p for n in range(PHRASE, 0, -1) if (p := data[at:at + n]) in counts), data[at:at + 1])
+        bits += math.log2((len(sample) + 1) / (counts[phrase] or 0.5))
+        at += len(phrase)
+    return bits / 8
+
+
 def identify_language(text: Column, profiles: LanguageProfiles, min_margin: float = 0.002,
                       piece_bytes: int = 4096, level: int = 5) -> Column:
     """Struct column with ``lang_pred``, ``score`` and ``rejected`` for a text column.
@@ -87,9 +114,15 @@ def identify_language(text: Column, profiles: LanguageProfiles, min_margin: floa
     compressed size halves a language's weight.  ``rejected`` is true when the
     runner-up needs less than ``min_margin`` more bytes than the winner, and
     when the text is null or has no letter; the language is then ``und`` only
-    in the latter case.  Equal sizes go to the language first in order of name.
+    in the latter case.  Where that margin is under one byte and the sizes are
+    equal, ``fine_size`` takes their place.  Sizes equal even then go to the
+    language first in order of name.
     """
 
+    def narrow(found: list[float]) -> bool:
+        best, *others = sorted(found)
+        return bool(others) and others[0] - best < min_margin * best
+
     @F.arrow_udf(PREDICTION_TYPE)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sizes = sizer(profiles, piece_bytes, level)
@@ -102,12 +135,14 @@ def identify_language(text: Column, profiles: LanguageProfiles, min_margin: floa
                     scores.append(0.0)
                     rejected.append(True)
                     continue
-                found = sizes(content)
+                found: list[float] = [*sizes(content)]
+                if min_margin * min(found) < 1 and narrow(found):
+                    found = [fine_size(content, sample) for sample in profiles.samples]
                 ranked = sorted(range(len(found)), key=found.__getitem__)
                 best = found[ranked[0]]
                 langs.append(profiles.languages[ranked[0]])
                 scores.append(1 / sum(2.0 ** max(best - size, -1000) for size in found))
-                rejected.append(len(found) > 1 and found[ranked[1]] - best < min_margin * best)
+                rejected.append(narrow(found))
             yield pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
                 names=["lang_pred", "score", "rejected"])

@@ -36,6 +36,16 @@ def test_language_and_rejection(spark):
     assert texts.select(identify_language(F.col("text"), empty)["lang_pred"]).distinct().collect() == [("und",)]
 
 
+def test_language_of_very_short_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, w, 60), lang) for i, (w, lang) in enumerate([(ENGLISH, "en"), (GERMAN, "de")] * 20)]
+    profiles = fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = [(w, "en") for w in ENGLISH if len(w) > 2] + [(w, "de") for w in GERMAN if len(w) > 2]
+    texts = spark.createDataFrame(short, "text string, lang string")
+    found = texts.select("text", "lang", identify_language(F.col("text"), profiles).alias("f")).select("text", "lang", "f.*")
+    assert found.where("rejected or lang_pred <> lang").collect() == []
+
+
 def test_toxicity_from_positive_and_unlabelled_text(spark):
     """The insults are made up for the test."""
     rng = random.Random(2)
