@@ -41,8 +41,8 @@ def unescape(text: Column) -> Column:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Messages of every root-to-leaf path: ``conv_id``, ``leaf``, ``node_id`` and ``height`` above the leaf.
 
-    ``messages`` has ``conv_id``, ``node_id`` (distinct within a conversation)
-    and ``parent_id``, null for first messages.  A reply to an unknown message
+    ``messages`` has ``conv_id`` (never null), ``node_id`` (distinct within a
+    conversation) and ``parent_id``, null for first messages.  A reply to an unknown message
     counts as a first message.  Replies in a circle lead to no leaf and are
     left out, as does what hangs below them.
     """
@@ -70,11 +70,12 @@ def format_reply_trees(messages: DataFrame, branches: int | None = None) -> Data
 
     ``messages`` has ``conv_id``, ``node_id``, ``parent_id``, ``role``,
     ``text`` and ``score``; null roles and texts count as empty, null scores
-    as zero.  ``branches`` limits the paths of a conversation to the best ones
+    as zero.  Messages without ``conv_id`` form one conversation.  ``branches`` limits the paths of a conversation to the best ones
     (ties: the smaller leaf).  Returns ``conv_id``, ``leaf``, ``branch_rank``
     from 1, ``branch_score``, ``formatted`` and ``loss_spans``: 0-based start and
     length, in characters of ``formatted``, of each assistant text.
     """
+    messages = messages.withColumn("conv_id", F.struct(F.col("conv_id").alias("id")))  # equal in joins also when the id is null
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turns = reply_paths(messages).join(
         messages.select("conv_id", "node_id", role.alias("role"), F.coalesce("score", F.lit(0.0)).alias("score"),
@@ -92,7 +93,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = None) -> Data
     ranked = paths.withColumn("branch_rank", F.row_number().over(best_first))
     if branches is not None:
         ranked = ranked.where(F.col("branch_rank") <= branches)
-    return ranked.select("conv_id", "leaf", "branch_rank", "branch_score", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
+    return ranked.select(F.col("conv_id.id").alias("conv_id"), "leaf", "branch_rank", "branch_score", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

@@ -140,3 +140,10 @@ def test_reply_tree_round_trip(spark):
     chain = spark.createDataFrame([(7, i, "assistant", str(i)) for i in range(37)], "conv_id long, turn long, role string, text string")
     long = format_reply_trees(reply_chains(chain)).select(read_loss_text(F.col("formatted"), F.col("loss_spans"))).collect()
     assert long == [("".join(map(str, range(37))),)]
+
+
+def test_turns_without_conversation_id_form_one(spark):
+    """The turns are made up."""
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")], "conv_id long, turn long, role string, text string")
+    read = format_reply_trees(reply_chains(turns)).select("conv_id", read_turns(F.col("formatted")).alias("t"))
+    assert {r["conv_id"]: [tuple(t) for t in r["t"]] for r in read.collect()} == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "c")]}
