@@ -20,6 +20,8 @@ from lotscope.llm.toxicity import fit_toxicity, toxicity_score
 
 #: Folds that the models keep out of their training, as (number of folds, fold held out).
 LANGUAGE_FOLD, LABEL_FOLD, MODEL_FOLD = (4, 2), (5, 0), (7, 2)
+#: Words in the longest sequences of the backoff model: each word is scored after the two before it.
+MODEL_ORDER = 3
 
 
 def _held_out(folds: tuple[int, int]):
@@ -93,6 +95,6 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a backoff model of the training documents."""
     docs = read_table(spark, folder, "documents")
-    model = fit_katz(docs.where(~_held_out(MODEL_FOLD)))
-    return score_texts(docs, model).select(
+    model = fit_katz(docs.where(~_held_out(MODEL_FOLD)), MODEL_ORDER)
+    return score_texts(docs, model, MODEL_ORDER).select(
         "doc_id", _held_out(MODEL_FOLD).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

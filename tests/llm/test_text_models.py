@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotscope.llm.language_id import fit_profiles, identify_language
 from lotscope.llm.language_model import fit_katz, score_texts, text_tokens, with_probability
 from lotscope.llm.quality_model import fit_quality, quality_score
+from lotscope.llm.queries import document_likelihoods
 from lotscope.llm.toxicity import fit_toxicity, toxicity_score
 
 ENGLISH = "the people of this town would rather walk than ride when their work is done for the day".split()
@@ -99,3 +100,13 @@ def test_piece_ids_equal_the_library(spark):
     for row in rows.select("ids", encode_and_decode(F.col("text"), path).alias("c")).collect():
         want = library.encode(texts[row["ids"]] or "")
         assert (row["c"]["ids"], row["c"]["decoded"]) == (want, library.decode(want) if want else "")
+
+
+def test_likelihoods_take_two_words_of_context(spark, tmp_path):
+    """The two texts have most word pairs in common, but not the word triples."""
+    rows = [(i, "a b c x d b e") for i in range(40)] + [(i, "d b c x a b e") for i in range(100, 102)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    scores = {r["doc_id"]: r["score"] for r in document_likelihoods(spark, str(tmp_path)).collect()}
+    pairs = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), fit_katz(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    by_pairs = {r["doc_id"]: r["score"] for r in pairs}
+    assert scores[0] - scores[100] > by_pairs[0] - by_pairs[100] + 0.5
