@@ -16,10 +16,13 @@ from lotscope.llm.license_scan import license_notices
 from lotscope.llm.near_copies import near_duplicate_groups
 from lotscope.llm.pieces import encode_and_decode
 from lotscope.llm.quality_model import fit_quality, quality_score
+from lotscope.llm.token_counts import count_tokens
 from lotscope.llm.toxicity import fit_toxicity, toxicity_score
 
 #: Folds that the models keep out of their training, as (number of folds, fold held out).
 LANGUAGE_FOLD, LABEL_FOLD, MODEL_FOLD = (4, 2), (5, 0), (7, 2)
+#: Tokens that a model reads at once; longer documents must be cut.
+CONTEXT_TOKENS = 2048
 #: Words in the longest sequences of the backoff model: each word is scored after the two before it.
 MODEL_ORDER = 3
 
@@ -98,3 +101,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_katz(docs.where(~_held_out(MODEL_FOLD)), MODEL_ORDER)
     return score_texts(docs, model, MODEL_ORDER).select(
         "doc_id", _held_out(MODEL_FOLD).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a model's context.
+
+    The vocabulary file lies in the folder named by TOKENIZER_DIR.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
