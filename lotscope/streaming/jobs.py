@@ -15,7 +15,6 @@ recomputation removes copies first.
 from __future__ import annotations
 
 import os
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +29,7 @@ from lotscope.schema import BATCH, READINGS_SCHEMA, SEQ, TS
 from lotscope.session import scratch_path
 from lotscope.sources.exports import PARSED_COLUMNS, parse_exports
 from lotscope.sources.readings import read_table, table_path
-
-SEGMENT_LOG_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()),
-    T.StructField("selection_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("start_pos", T.LongType()),
-    T.StructField("end_pos", T.LongType()),
-    T.StructField("at", T.TimestampNTZType()),
-])
+from lotscope.streaming.store import SEGMENT_LOG_SCHEMA, SEGMENT_RANGE, latest, next_version, start, stream_of
 
 EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -47,31 +37,10 @@ EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Segment ids per part of the event store and catalog.
-SEGMENT_RANGE = 65536
 # Parts that export files are spread over by the hash of their name.
 FILE_PARTS = 1024
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType,
-            max_files: int | None) -> DataFrame:
-    """A stream of the Parquet files in folder ``path``; a path naming one
-    file streams that file from its folder."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
-
-
-def _run(writer, available_now: bool) -> StreamingQuery:
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def _keep_current(rows: DataFrame, part: F.Column, recompute: Callable[[DataFrame], DataFrame],
                   checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
     """Append streamed rows to ``output/store`` and the touched parts' new
@@ -87,18 +56,16 @@ def _keep_current(rows: DataFrame, part: F.Column, recompute: Callable[[DataFram
             # Rebalancing gives a small part one file and splits a large one.
             tagged.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(store)
             known = batch.sparkSession.read.schema(tagged.schema).parquet(store).where(F.col("part").isin(touched))
-            (recompute(known).withColumn("version", F.lit(time.time_ns()))
+            version = next_version(batch.sparkSession, results)
+            (recompute(known).withColumn("version", F.lit(version))
              .hint("rebalance", "part").write.mode("append").partitionBy("part", "version").parquet(results))
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return start(rows, write, checkpoint, available_now)
 
 
 def _current(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of every part's results."""
-    results = spark.read.parquet(os.path.join(output, "results"))
-    latest = results.groupBy("part").agg(F.max("version").alias("version"))
-    return results.join(latest, ["part", "version"], "left_semi")
+    return latest(spark, os.path.join(output, "results"))
 
 
 # --- hourly trend -------------------------------------------------------------------
@@ -108,7 +75,7 @@ def start_time_trend(spark: SparkSession, source: str, checkpoint: str, output:
                      available_now: bool = True) -> StreamingQuery:
     """Start the hourly-mean job over readings files arriving in ``source``.
     Copies of a reading share its time, so each week stands alone."""
-    rows = _source(spark, source, READINGS_SCHEMA, max_files).select(SEQ, TS, clean_double(channel).alias(channel))
+    rows = stream_of(spark, source, READINGS_SCHEMA, max_files).select(SEQ, TS, clean_double(channel).alias(channel))
     usable = rows.filter(F.col(TS).isNotNull() & F.col(channel).isNotNull())
 
     def buckets(known: DataFrame) -> DataFrame:
@@ -133,7 +100,7 @@ def start_segment_catalog(spark: SparkSession, source: str, checkpoint: str, out
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the catalog job over segment event files arriving in ``source``.
     Every known segment id keeps a row that says whether it is ``live``."""
-    events = _source(spark, source, SEGMENT_LOG_SCHEMA, max_files)
+    events = stream_of(spark, source, SEGMENT_LOG_SCHEMA, max_files)
 
     def catalog(known: DataFrame) -> DataFrame:
         live = segment_catalog(known).withColumn("live", F.lit(True))
@@ -160,7 +127,7 @@ def start_ingest_exports(spark: SparkSession, source: str, dictionary: DataFrame
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest job over export-line files arriving in ``source``.
     Every data line keeps a row, parsed or ``rejected``."""
-    lines = _source(spark, source, EXPORT_LINES_SCHEMA, max_files)
+    lines = stream_of(spark, source, EXPORT_LINES_SCHEMA, max_files)
     dictionary = dictionary.select("header", "channel", "role").cache()
 
     def status(known: DataFrame) -> DataFrame:
