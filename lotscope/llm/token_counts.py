@@ -13,12 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotscope.llm.common import slices
 
+NO_MERGE = 1 << 31
+#: Bytes of a part up to which looking through all ranks is quicker than a queue.
+SCANNED = 64
 #: Words and word parts whose counts a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -32,52 +36,84 @@ class Merges:
         model = settings["model"]
         if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")):
             raise ValueError("only plain byte-pair vocabularies are supported")
+        splitters = settings["pre_tokenizer"].get("pretokenizers", [])
+        if [s["type"] for s in splitters] != ["Split", "ByteLevel"] or not splitters[0]["invert"] or splitters[1]["use_regex"]:
+            raise ValueError("only vocabularies that keep what one pattern matches are supported")
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        if self.split(" a b\n\nc ") != ["a", "b", "c"]:
+        letters = _byte_letters()
+        self.byte = {c: b for b, c in enumerate(letters)}
+        self.pattern = regex.compile(splitters[0]["pattern"]["Regex"])
+        if self.split(" a b\n\nc ") != [b"a", b"b", b"c"]:
             raise ValueError("only vocabularies that drop white space are supported")
         self.specials = [t["content"] for t in settings["added_tokens"]]
-        self.word_end = model["end_of_word_suffix"] or ""
+        end = model["end_of_word_suffix"] or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.symbols = {s: i for i, s in enumerate(model["vocab"])}
-        self.width = len(self.symbols)
-        self.ranks = {self.symbols[a] * self.width + self.symbols[b]: rank for rank, (a, b) in enumerate(pairs)}
-        self.merged = [self.symbols[a + b] for a, b in pairs]
-        self.whole = {part for token in model["vocab"] if token.endswith(self.word_end)
-                      for part in [token[:len(token) - len(self.word_end)]] if part and self.count(part) == 1}
-
-    def split(self, text: str) -> list[str]:
-        """Parts of a text that are encoded on their own, one letter a byte."""
-        return [part for part, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
-
-    def count(self, part: str) -> int:
+        symbols = {s: i for i, s in enumerate(model["vocab"])}
+        self.width = len(symbols)
+        self.ranks = {symbols[a] * self.width + symbols[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [symbols[a + b] for a, b in pairs]
+        self.inner, self.last = [symbols[c] for c in letters], [symbols[c + end] for c in letters]
+        words = (token.removesuffix(end) for token in model["vocab"] if token.endswith(end))
+        self.whole = {part for word in words if word for part in [self._bytes(word)] if self.count(part) == 1}
+
+    def split(self, text: str) -> list[bytes]:
+        """Parts of a text that are encoded on their own."""
+        plain = self.normalizer.normalize_str(text)
+        if plain.isascii():
+            return [part.encode() for part in self.pattern.findall(plain)]
+        # Which other characters are letters depends on the Unicode version, so the tokenizer's own decides.
+        return [self._bytes(part) for part, _ in self.splitter.pre_tokenize_str(plain)]
+
+    def _bytes(self, letters: str) -> bytes:
+        return bytes(map(self.byte.__getitem__, letters))
+
+    def count(self, part: bytes) -> int:
         """Tokens of one part: the best-ranked pair merges first, the leftmost on a tie."""
-        symbols = [self.symbols[letter] for letter in part[:-1]] + [self.symbols[part[-1] + self.word_end]]
+        symbols = [self.inner[b] for b in part]
+        symbols[-1] = self.last[part[-1]]
+        width, rank_of = self.width, self.ranks.get
+        ranks = [rank_of(a * width + b, NO_MERGE) for a, b in zip(symbols, symbols[1:])]
+        if len(symbols) > SCANNED:
+            return self._count_queued(symbols, ranks)
+        while ranks and (best := min(ranks)) < NO_MERGE:
+            i = ranks.index(best)
+            symbols[i] = self.merged[best]
+            del symbols[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] * width + symbols[i], NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = rank_of(symbols[i] * width + symbols[i + 1], NO_MERGE)
+        return len(symbols)
+
+    def _count_queued(self, symbols: list[int], ranks: list[int]) -> int:
+        """The same merges in the same order, with a queue instead of a search for the best rank."""
         size = left = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        width, rank_of = self.width, self.ranks.get
-        ranks = [rank_of(a * width + b) for a, b in zip(symbols, symbols[1:])]
-        queue = [rank << 32 | i for i, rank in enumerate(ranks) if rank is not None]
+        queue = [rank << 32 | i for i, rank in enumerate(ranks) if rank < NO_MERGE]
         heapq.heapify(queue)
         while queue:
             rank, i = divmod(heapq.heappop(queue), 1 << 32)
             j = after[i]
-            if symbols[i] < 0 or j == size or rank_of(symbols[i] * width + symbols[j]) != rank:
+            if symbols[i] < 0 or j == size or self.ranks.get(symbols[i] * self.width + symbols[j]) != rank:
                 continue  # one of the two has merged since
             symbols[i], symbols[j], after[i] = self.merged[rank], -1, after[j]
             left -= 1
             if after[i] < size:
                 before[after[i]] = i
-                rank = rank_of(symbols[i] * width + symbols[after[i]])
-                if rank is not None:
-                    heapq.heappush(queue, rank << 32 | i)
-            if i:
-                rank = rank_of(symbols[before[i]] * width + symbols[i])
-                if rank is not None:
-                    heapq.heappush(queue, rank << 32 | before[i])
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < size and (rank := self.ranks.get(symbols[a] * self.width + symbols[b])) is not None:
+                    heapq.heappush(queue, rank << 32 | a)
         return left
 
 
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in the vocabulary: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b if b in prints else next(others)) for b in range(256)]
+
+
 class _PartCounts(dict):
     """Tokens of each part seen; starts with the proven whole tokens."""
 
@@ -85,7 +121,7 @@ class _PartCounts(dict):
         super().__init__(dict.fromkeys(merges.whole, 1))
         self.merges = merges
 
-    def __missing__(self, part: str) -> int:
+    def __missing__(self, part: bytes) -> int:
         count = self.merges.count(part)
         if len(self) < REMEMBERED:
             self[part] = count
