@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotscope.operators import alignment, cluster, curves, decompose, deviation, features
+from lotscope.operators import alignment, cluster, curves, decompose, depth, deviation, features
 from lotscope.operators import models, names, profiling, segments, stats
 from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_by_key
@@ -511,6 +511,11 @@ def fpca_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     return decompose.reconstruction_errors(f, 2.0)
 
 
+def curve_depth_report(spark: SparkSession, root: str) -> DataFrame:
+    """How central each batch's temp_bottom curve is, from the deepest to the outlying ones."""
+    return depth.curve_depth(resample_curves(spark, root))
+
+
 def normal_mean_curve(spark: SparkSession, root: str) -> DataFrame:
     f = decompose.functional_pca(_readings(spark, root, BATCH, TS, TARGET), TARGET, 3, 100)
     if f is None:
