@@ -52,7 +52,7 @@ def find_centres(rows: DataFrame, cols: Sequence[str], k: int, max_iter: int = 1
     occur.  A cluster that loses all its rows starts again from the row
     farthest from its own centre.
     """
-    points = materialize(rows.groupBy(*cols).agg(F.count("*").alias("weight")), "cluster-points")
+    points = materialize(rows.groupBy(*cols).agg(F.count("*").alias("weight")), "cluster-points").cache()  # read in every round
     draw = (F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
     starts = points.orderBy(-F.log(draw) / F.col("weight"), *cols).limit(k).select(*cols).collect()
     if len(starts) < k:
@@ -71,6 +71,7 @@ def find_centres(rows: DataFrame, cols: Sequence[str], k: int, max_iter: int = 1
         elif np.allclose(moved, centres, rtol=1e-12, atol=1e-12):
             break
         centres = moved
+    points.unpersist()
     return centres
 
 

@@ -1,16 +1,15 @@
 """Time-series features per batch and channel, and train/test splits.
 
-A channel's series is its non-null values in file order.  The neighbour
-values each feature needs (previous and next) are brought together by one
-grouped shuffle keyed on ``(batch, channel, i)`` — a group of at most three
-rows — instead of a window over the whole series.
+A channel's series is its non-null values in file order.  Each value meets
+the previous and the next one in a window over a chunk of the series, never
+over the whole of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.functions.columns import floor_div, safe_corr
@@ -19,6 +18,9 @@ from lotscope.operators.quantiles import QUARTILES, exact_quantiles
 from lotscope.schema import BATCH, SEQ, TEMPERATURES
 from lotscope.session import materialize
 
+# Places of a series in one chunk: 2 ** CHUNK_BITS.
+CHUNK_BITS = 16
+
 FEATURES = ("mean", "std", "min", "max", "q25", "median", "q75", "iqr", "skewness", "kurtosis",
             "slope", "r_squared", "autocorr_1", "mean_change", "max_change", "direction_changes")
 
@@ -33,6 +35,19 @@ def series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     return materialize(rank_by_key(long, [BATCH, "channel"], SEQ, name="i", count_name="n"), "series")
 
 
+def with_neighbours(s: DataFrame, keys: Sequence[str], chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """Add ``prev`` and ``next``, the values ``v`` at places ``i - 1`` and
+    ``i + 1`` of the same series.  The values at the ends of a chunk are also
+    sent to the chunk beside it."""
+    own, last = F.shiftright("i", chunk_bits), (1 << chunk_bits) - 1
+    place = F.col("i").bitwiseAND(F.lit(last).cast("long"))
+    chunks = F.when((place == 0) & (F.col("i") > 0), F.array(own, own - 1)).when(place == last, F.array(own, own + 1)).otherwise(F.array(own))
+    order = Window.partitionBy(*keys, "chunk").orderBy("i")
+    return (s.withColumn("chunk", F.explode(chunks))
+            .withColumn("prev", F.lag("v").over(order)).withColumn("next", F.lead("v").over(order))
+            .filter(F.col("chunk") == own).drop("chunk"))
+
+
 def series_features(readings: DataFrame, channels: Sequence[str] = TEMPERATURES) -> DataFrame:
     """The sixteen features of each batch's channel series.
 
@@ -46,18 +61,7 @@ def series_features(readings: DataFrame, channels: Sequence[str] = TEMPERATURES)
     """
     s = series(readings, channels)
     keys = [BATCH, "channel"]
-    # Neighbours: each value is also sent to its predecessor and successor.
-    here = s.select(*keys, "i", "n", F.col("v").alias("v"),
-                    F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("next"))
-    as_prev = s.select(*keys, (F.col("i") + 1).alias("i"), "n", F.lit(None).cast("double").alias("v"),
-                       F.col("v").alias("prev"), F.lit(None).cast("double").alias("next"))
-    as_next = s.select(*keys, (F.col("i") - 1).alias("i"), "n", F.lit(None).cast("double").alias("v"),
-                       F.lit(None).cast("double").alias("prev"), F.col("v").alias("next"))
-    nb = (here.unionByName(as_prev).unionByName(as_next)
-          .groupBy(*keys, "i")
-          .agg(F.max("n").alias("n"), F.max("v").alias("v"),
-               F.max("prev").alias("prev"), F.max("next").alias("next"))
-          .filter(F.col("v").isNotNull()))
+    nb = with_neighbours(s, keys)
     d_prev = F.col("v") - F.col("prev")
     d_next = F.col("next") - F.col("v")
     v = F.col("v")

@@ -137,6 +137,14 @@ def running_counts(df: DataFrame, by: Sequence[str], value: str, rows: str, name
     return joined.select(*df.columns, (F.col(_BEFORE) + F.col(_ROW)).alias(name), F.col(_TOTAL).alias(count_name))
 
 
+def rank_in_blocks(df: DataFrame, by: Sequence[str], block: str, row: str, name: str = "pos") -> DataFrame:
+    """Replace ``block`` and ``row`` by ``name``: the 0-based position within
+    the ``by`` group of rows that already lie in ordered blocks, ``row``
+    increasing by one within each.  ``df`` must be a written table."""
+    kept = [c for c in df.columns if c not in (block, row)]
+    return _number_blocks(df.withColumnsRenamed({block: _BLOCK, row: _ROW}), kept, list(by), name, None)
+
+
 def rank_by_time(df: DataFrame, by: Sequence[str], ts: str = "ts", seq: str = "seq",
                  name: str = "pos", count_name: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position within the ``by`` group in time

@@ -95,7 +95,8 @@ def box_stats(readings: DataFrame, by: str = STEP, channel: str = "temp_bottom")
          .withColumn("__lo", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("__hi", F.col("q3") + 1.5 * F.col("iqr")))
     v = F.col(channel)
-    whiskers = vals.join(q.select(by, "__lo", "__hi"), by).groupBy(by).agg(
+    # One row per group, and groups are few: the values stay where they are.
+    whiskers = vals.join(F.broadcast(q.select(by, "__lo", "__hi")), by).groupBy(by).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("lo_whisker"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("hi_whisker"),
         F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("n_outliers"))

@@ -41,12 +41,9 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_names(spark: SparkSession, root: str) -> DataFrame:
-    """Every spelling of batch and step names with its unified name; the
-    readings with unified names are written beside it."""
-    readings = _readings(spark, root)
-    found = materialize(names.spellings(readings), "spellings").where("name is not null")
-    materialize(names.unify_names(readings, found), "unified-readings")
-    return found.select("kind", "spelling", "name", "readings")
+    """Every spelling of batch and step names with its unified name."""
+    found = names.spellings(_readings(spark, root, BATCH, STEP))
+    return found.where("name is not null").select("kind", "spelling", "name", "readings")
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +80,9 @@ def select_channels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.preview(_readings(spark, root), 10)
+    # Only the row numbers are compared; the scan then looks for the few rows chosen.
+    first = read_table(spark, root, "readings").select(SEQ).distinct().orderBy(SEQ).limit(10).collect()
+    return profiling.preview(_readings(spark, root).filter(F.col(SEQ).isin([r[SEQ] for r in first])), 10)
 
 
 def sort_by_time(spark: SparkSession, root: str) -> DataFrame:
@@ -257,9 +256,8 @@ def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Means of all channels at every trend interval, per step and over all
-    steps, read back from the table written."""
-    return materialize(curves.trend_rollup(_readings(spark, root, STEP, TS, *CHANNELS)), "trend-rollup")
+    """Means of all channels at every trend interval, per step and over all steps."""
+    return curves.trend_rollup(_readings(spark, root, STEP, TS, *CHANNELS))
 
 
 def impurity_timing(spark: SparkSession, root: str) -> DataFrame:

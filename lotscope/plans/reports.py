@@ -1,7 +1,8 @@
 """Reports: jobs that write their tables and exports and return what they wrote.
 
 Each function takes a session, the data folder and the folder to write to.
-That folder must not hold the report's tables yet: nothing is overwritten.
+That folder must not hold the report's tables yet, apart from the segment
+catalog's earlier versions: nothing is overwritten.
 Without one, the report is written to a new folder under the session's
 checkpoint folder.  The returned rows are read back from the written result.
 Figures that a report states beside its rows, such as explained variance, are
@@ -12,17 +13,19 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotscope.operators import cluster, decompose, deviation, models, segments
+from lotscope.operators import cluster, decompose, deviation, models, names, segments
 from lotscope.plans import jobs
-from lotscope.schema import BATCH, READING_COLUMNS, STEP, TS
+from lotscope.schema import BATCH, OUTCOMES, READING_COLUMNS, STEP, TS
 from lotscope.session import materialize, scratch_path
 from lotscope.sources.csv import write_csv
 from lotscope.sources.exports import parse_exports
 from lotscope.sources.readings import load_readings, read_table, write_curated
+from lotscope.streaming.store import next_version
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +51,8 @@ def _explained(components: DataFrame) -> DataFrame:
 
 def _metrics(errors: DataFrame, features: int) -> DataFrame:
     """Test metrics of a model, one row each."""
-    names = ["rmse", "mae", "mape", "r2", "adj_r2"]
-    pairs = F.array(*[F.struct(F.lit(n).alias("figure"), F.col(n).alias("value")) for n in names])
+    metrics = ["rmse", "mae", "mape", "r2", "adj_r2"]
+    pairs = F.array(*[F.struct(F.lit(m).alias("figure"), F.col(m).alias("value")) for m in metrics])
     return models.regression_metrics(errors, features).select(F.inline(pairs))
 
 
@@ -72,11 +75,27 @@ def segment_catalog(spark: SparkSession, root: str, out: str | None = None) -> D
     """Live segments after all events; adds that can't be applied go to ``rejected_adds``.
 
     The whole log decides the catalog, so a replayed event changes nothing.
+    A folder that holds a catalog already gets a later version of both tables,
+    in ``version=`` folders; readers take the latest.
     """
     out = out or scratch_path(spark, "segment-catalog")
     events = read_table(spark, root, "segment_log")
-    _table(segments.rejected_adds(events), out, "rejected_adds")
-    return _table(segments.segment_catalog(events), out, "segment_catalog")
+    version = f"version={next_version(spark, os.path.join(out, 'segment_catalog'))}"
+    _table(segments.rejected_adds(events), out, os.path.join("rejected_adds", version))
+    return _table(segments.segment_catalog(events), out, os.path.join("segment_catalog", version))
+
+
+def unify_names(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every spelling of a name with its unified form; the readings with unified names go to ``readings``."""
+    out = out or scratch_path(spark, "unified-names")
+    found = _table(jobs.unify_names(spark, root), out, "spellings")
+    _table(names.unify_names(load_readings(spark, root), found), out, "readings")
+    return found
+
+
+def trend_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The trend table of all channels, steps and intervals."""
+    return _table(jobs.trend_rollup(spark, root), out or scratch_path(spark, "trend-rollup"), "trend")
 
 
 def cut_segments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -150,9 +169,19 @@ def fpca_anomaly_report(spark: SparkSession, root: str, out: str | None = None)
 
 
 def batch_clustering_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Batches in three clusters, with the percentage of variance that the two plotted components explain."""
-    out = out or scratch_path(spark, "batch-clusters")
-    found = cluster.cluster_batches(load_readings(spark, root, [BATCH, *jobs.TEMPERATURES]))
+    """Batches in three clusters by their temperatures, with the percentage of
+    variance that the two plotted components explain."""
+    return _clusters(spark, root, out or scratch_path(spark, "batch-clusters"), jobs.TEMPERATURES)
+
+
+def impurity_clustering_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Batches in three clusters by their impurities, with the percentage of
+    variance that the two plotted components explain."""
+    return _clusters(spark, root, out or scratch_path(spark, "impurity-clusters"), OUTCOMES)
+
+
+def _clusters(spark: SparkSession, root: str, out: str, columns: Sequence[str]) -> DataFrame:
+    found = cluster.cluster_batches(load_readings(spark, root, [BATCH, *columns]), columns)
     shares = [(f"explained_pct_pc{i}", share) for i, share in enumerate(found.explained_pct, 1)]
     _figures(spark.createDataFrame(shares, "figure string, value double"), out)
     return _table(found.assignments, out, "assignments")
@@ -186,4 +215,4 @@ def boosted_batch_report(spark: SparkSession, root: str, out: str | None = None)
 REPORTS = {f.__name__: f for f in (
     clean_readings, ingest_exports, segment_catalog, cut_segments, segment_overlay, golden_curve_report,
     time_trend_export, sigma_report, deviation_report, functional_pca, fpca_anomaly_report,
-    batch_clustering_report, linear_prediction_report, boosted_model, boosted_batch_report)}
+    unify_names, trend_rollup, batch_clustering_report, impurity_clustering_report, linear_prediction_report, boosted_model, boosted_batch_report)}

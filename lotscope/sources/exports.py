@@ -27,10 +27,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotscope.operators.positions import rank_in_blocks
 from lotscope.schema import BATCH, DOUBLE_COLUMNS, STEP, TS
+from lotscope.session import materialize
 
-# A field after its comma.  Quotes enclose a field only if they stand at both its ends.
-FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
+# A field after its comma.  Quotes enclose a field only if they stand at both its ends; inside they are doubled.
+FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 # Field texts that mean "no value".
 MISSING_TOKENS = ("", "NA", "nan", "NaN")
 # A number with a dot decimal, optionally signed, optionally with an exponent.
@@ -141,14 +143,13 @@ def parse_exports(lines: DataFrame, dictionary: DataFrame) -> ParsedExports:
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines ``(file_name, line_no, line)`` of the CSV export files under
-    ``path`` (a folder or a glob).  Each export file is read whole and split
-    into numbered lines, so line numbers are exact however the files are
-    spread over tasks; the result feeds :func:`parse_exports`."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.split("value", "\n").alias("__lines"))
-    lines = files.select("file_name", F.size("__lines").alias("__n"),
-                         F.posexplode("__lines").alias("idx", "line"))
-    # A final line break leaves one empty trailing piece, which is no line.
-    trailing = (F.col("idx") == F.col("__n") - 1) & (F.col("line") == "")
-    return lines.filter(~trailing).select(
-        "file_name", (F.col("idx") + 1).cast("long").alias("line_no"), "line")
+    ``path`` (a folder or a glob), for :func:`parse_exports`.
+
+    Spark splits a large file over tasks.  A line's number is its place in
+    its split plus the number of lines in the file's earlier splits.  A
+    byte-order mark is not part of the first line."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    numbered = rank_in_blocks(materialize(lines, "export-lines"), ["path"], "split", "row", name="before")
+    return numbered.select("file_name", (F.col("before") + 1).alias("line_no"), "line")

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from lotscope.plans import jobs
 from lotscope.plans.reports import REPORTS
+from lotscope.sources.readings import load_readings
 from tests.compare import close
 
 #: What each report writes beside the rows it returns.
@@ -25,7 +26,10 @@ WRITTEN = {
     "deviation_report": {"deviation_summary", "deviation_zones"},
     "functional_pca": {"scores", "loadings", "figures"},
     "fpca_anomaly_report": {"flags", "figures"},
+    "unify_names": {"spellings", "readings"},
+    "trend_rollup": {"trend"},
     "batch_clustering_report": {"assignments", "figures"},
+    "impurity_clustering_report": {"assignments", "figures"},
     "linear_prediction_report": {"metrics", "coefficients", "test_predictions"},
     "boosted_model": {"test_predictions", "figures"},
     "boosted_batch_report": {"metrics", "test_predictions", "feature_importances"},
@@ -85,6 +89,22 @@ def test_exports_and_side_tables_hold_the_reported_rows(spark, sf_small, written
     assert {r["figure"] for r in csv("boosted_model", "figures").collect()} == {"rmse", "mae", "mape", "r2", "adj_r2"}
 
 
+def test_unified_names_are_written(spark, sf_small, written):
+    spellings, out = written("unify_names")
+    known = {(r["kind"], r["spelling"]): r["name"] for r in spellings.collect()}
+    stored = {r["seq"]: (known.get(("batch", r["batch"])), known.get(("step", r["step"]))) for r in load_readings(spark, sf_small, ["batch", "step"]).collect()}
+    unified = spark.read.parquet(os.path.join(out, "readings"))
+    assert {r["seq"]: (r["batch"], r["step"]) for r in unified.select("seq", "batch", "step").collect()} == stored
+
+
+def test_a_catalog_gets_a_later_version(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="catalog-")
+    first = REPORTS["segment_catalog"](spark, sf_small, out)
+    again = REPORTS["segment_catalog"](spark, sf_small, out)
+    assert ordered(first.collect()) == ordered(again.collect())
+    assert sorted(os.listdir(os.path.join(out, "segment_catalog"))) == ["version=1", "version=2"]
+
+
 def test_reports_never_overwrite(spark, sf_small, written):
     with pytest.raises(AnalysisException):
         REPORTS["time_trend_export"](spark, sf_small, written("time_trend_export")[1])

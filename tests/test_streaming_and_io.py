@@ -172,5 +172,18 @@ def test_export_files_read_back_as_lines(spark, sf_mid):
     for name, lines in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(lines) + "\n")
-    back = read_export_files(spark, folder)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
+    want = sorted((r.file_name, r.line_no, r.line.removeprefix("\ufeff") if r.line_no == 1 else r.line) for r in table.collect())
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for most in (whole, "3000b"):  # each file in one task, then spread over many
+            spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+            assert sorted(map(tuple, read_export_files(spark, folder).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+
+
+def test_quotes_inside_quoted_fields(spark):
+    lines = [("f", 1, "Batch name,Step,Niveau de la cuve"), ("f", 2, '"a ""b"", c",S,1.5'), ("f", 3, '"""",S,2'), ("f", 4, 'B"1,"S,x",3')]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    parsed = parse_exports(df, spark.createDataFrame(DICTIONARY, "header string, channel string, role string"))
+    assert sorted((r["batch"], r["step"], r["level"]) for r in parsed.readings.collect()) == [('"', "S", 2.0), ('B"1', "S,x", 3.0), ('a "b", c', "S", 1.5)]
