@@ -87,18 +87,18 @@ def align_elapsed(readings: DataFrame, by: str = BATCH, keep: Sequence[str] = ()
 
 
 def eligible_batches(readings: DataFrame, channel: str = "temp_bottom", min_rows: int = 5,
-                     min_valid: int = 2) -> DataFrame:
-    """Batches with at least ``min_rows`` readings and ``min_valid``
+                     min_valid: int = 2, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """Batches (or other groups) with at least ``min_rows`` readings and ``min_valid``
     non-missing values of ``channel``."""
-    return (readings.filter(F.col(BATCH).isNotNull())
-            .groupBy(BATCH)
+    return (readings.dropna(subset=list(by))
+            .groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(channel).alias("n_valid"))
             .filter((F.col("n_rows") >= min_rows) & (F.col("n_valid") >= min_valid)))
 
 
 def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points: int = 100,
-                    min_rows: int = 5, min_valid: int = 2) -> DataFrame:
-    """Each eligible batch's curve on ``n_points`` grid points by linear
+                    min_rows: int = 5, min_valid: int = 2, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """The curve of each eligible batch (or other group) on ``n_points`` grid points by linear
     interpolation over time-order position, extrapolating at missing ends.
 
     With ``n`` readings and ``m = n_points - 1``, grid point ``g`` sits at
@@ -108,21 +108,21 @@ def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points:
     before it and the last pair everything after it.  Pairs are exploded
     into their grid points, so the work is spread by pair, not by batch.
     """
-    m = n_points - 1
-    base = readings.filter(F.col(BATCH).isNotNull()).select(SEQ, BATCH, TS, channel)
-    elig = eligible_batches(base, channel, min_rows, min_valid).select(BATCH)
-    base = base.join(elig, BATCH, "left_semi")
-    ranked = rank_within(base, [BATCH], time_order(), name="pos", count_name="n")
+    m, by = n_points - 1, list(by)
+    base = readings.dropna(subset=by).select(SEQ, *by, TS, channel)
+    elig = eligible_batches(base, channel, min_rows, min_valid, by).select(*by)
+    base = base.join(elig, by, "left_semi")
+    ranked = rank_within(base, by, time_order(), name="pos", count_name="n")
     valid = ranked.filter(F.col(channel).isNotNull()).select(
-        BATCH, "pos", "n", F.col(channel).alias("v"))
-    vranked = materialize(rank_by_key(valid, [BATCH], "pos", name="k", count_name="nv"), "valid-points")
+        *by, "pos", "n", F.col(channel).alias("v"))
+    vranked = materialize(rank_by_key(valid, by, "pos", name="k", count_name="nv"), "valid-points")
     # Each valid point meets its successor through one grouped shuffle.
-    cur = vranked.select(BATCH, "k", "nv", "n", F.col("pos").alias("p"), F.col("v").alias("vp"),
+    cur = vranked.select(*by, "k", "nv", "n", F.col("pos").alias("p"), F.col("v").alias("vp"),
                          F.lit(None).cast("long").alias("q"), F.lit(None).cast("double").alias("vq"))
-    nxt = vranked.select(BATCH, (F.col("k") - 1).alias("k"), "nv", "n",
+    nxt = vranked.select(*by, (F.col("k") - 1).alias("k"), "nv", "n",
                          F.lit(None).cast("long").alias("p"), F.lit(None).cast("double").alias("vp"),
                          F.col("pos").alias("q"), F.col("v").alias("vq"))
-    pairs = (cur.unionByName(nxt).groupBy(BATCH, "k")
+    pairs = (cur.unionByName(nxt).groupBy(*by, "k")
              .agg(F.first("nv", ignorenulls=True).alias("nv"), F.first("n", ignorenulls=True).alias("n"),
                   F.max("p").alias("p"), F.max("vp").alias("vp"),
                   F.max("q").alias("q"), F.max("vq").alias("vq"))
@@ -132,10 +132,10 @@ def resample_curves(readings: DataFrame, channel: str = "temp_bottom", n_points:
     g_hi = F.when(F.col("k") == F.col("nv") - 2, F.lit(m)).otherwise(ceil_div(F.col("q") * m, span) - 1)
     pairs = pairs.withColumn("g_lo", g_lo.cast("int")).withColumn("g_hi", g_hi.cast("int"))
     pairs = pairs.filter(F.col("g_lo") <= F.col("g_hi"))
-    grid = pairs.select(BATCH, "p", "vp", "q", "vq", "n",
+    grid = pairs.select(*by, "p", "vp", "q", "vq", "n",
                         F.explode(F.sequence("g_lo", "g_hi")).alias("g"))
     x = F.col("g").cast("double") * span.cast("double") / F.lit(float(m))
     slope = (F.col("vq") - F.col("vp")) / (F.col("q") - F.col("p")).cast("double")
     value = slope * (x - F.col("p").cast("double")) + F.col("vp")
-    return grid.select(BATCH, F.col("g").cast("int").alias("g"), value.alias("value"))
+    return grid.select(*by, F.col("g").cast("int").alias("g"), value.alias("value"))
 

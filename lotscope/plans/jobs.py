@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotscope.operators import alignment, cluster, curves, decompose, depth, deviation, features
-from lotscope.operators import models, names, profiling, segments, stats
+from lotscope.operators import alignment, cluster, curves, decompose, depth, deviation, drift, features
+from lotscope.operators import models, names, profiling, segments, stats, warping
 from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_by_key
 from lotscope.schema import (BATCH, CHANNELS, DOUBLE_COLUMNS, OUTCOMES, READING_COLUMNS, REFERENCE_BATCH, SEQ,
@@ -328,6 +328,18 @@ def sigma_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return deviation.sigma_anomalies(_readings(spark, root, BATCH, STEP, TS, TARGET), TARGET, 3.0)
 
 
+def drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a step slowly drifted off its usual temp_bottom."""
+    gaps = drift.usual_gaps(_readings(spark, root, BATCH, STEP, TS, TARGET), TARGET)
+    return drift.drift_episodes(drift.smooth(gaps))
+
+
+def warped_deviation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every batch's temp_bottom curve from the reference batch per
+    step, plain and with delays forgiven."""
+    return warping.warped_deviation(_readings(spark, root, BATCH, STEP, TS, TARGET), REFERENCE_BATCH, TARGET)
+
+
 # --- statistics -----------------------------------------------------------------------
 
 def batch_stats(spark: SparkSession, root: str) -> DataFrame:
