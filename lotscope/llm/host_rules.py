@@ -66,16 +66,20 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def host_verdicts(failures: DataFrame, max_rate: float) -> DataFrame:
     """Verdict on every host from columns ``source`` and ``failed``.
 
-    The prior is the beta distribution with the mean and variance of the
-    hosts' own rates.  ``host_rate`` is the mean of a host's rate under that
-    prior and its documents, and ``host_ok`` tells whether it is at most
-    ``max_rate``.  Where all rates are equal, every host has the common rate.
+    The prior is the beta distribution with the mean of the hosts' rates and
+    their variance beyond chance: a host of few documents has a high or low
+    rate by luck, and what such luck explains is taken off first.  ``host_rate``
+    is the mean of a host's rate under that prior and its documents, and
+    ``host_ok`` tells whether it is at most ``max_rate``.  Where chance explains
+    all differences, every host has the common rate.
     """
     hosts = failures.groupBy("source").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
-    spread = hosts.agg(F.avg(F.col("k") / F.col("n")).alias("m"), F.var_pop(F.col("k") / F.col("n")).alias("v"))
+    spread = hosts.agg(F.avg(F.col("k") / F.col("n")).alias("m"), F.var_pop(F.col("k") / F.col("n")).alias("v"), F.avg(1 / F.col("n")).alias("luck"))
+    # Hosts' rates vary by v = true + luck * (m * (1 - m) - true).
+    even = F.col("m") * (1 - F.col("m"))
+    true = F.try_divide(F.col("v") - F.col("luck") * even, 1 - F.col("luck"))
     # One row: the prior's mean and its weight in documents.
-    prior = spread.select("m", F.when(F.col("v") > 0, F.greatest(F.col("m") * (1 - F.col("m")) / F.col("v") - 1, F.lit(0.0)))
-                          .otherwise(1e9).alias("weight"))
+    prior = spread.select("m", F.when(true > 1e-9, F.greatest(even / true - 1, F.lit(0.0))).otherwise(1e9).alias("weight"))
     rate = (F.col("k") + F.col("m") * F.col("weight")) / (F.col("n") + F.col("weight"))
     return (hosts.join(F.broadcast(prior), F.lit(True)).select("source", rate.alias("host_rate"))
             .withColumn("host_ok", F.col("host_rate") <= max_rate))

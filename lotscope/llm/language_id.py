@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 PREDICTION_TYPE = "lang_pred string, score double, rejected boolean"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Most bytes of a phrase that is looked up in sample text.
 PHRASE = 6
 
@@ -130,7 +129,7 @@ def identify_language(text: Column, profiles: LanguageProfiles, min_margin: floa
             langs, scores, rejected = [], [], []
             for value in batch:
                 content = value.as_py()
-                if not profiles.languages or not content or not _LETTER.search(content):
+                if not profiles.languages or not content or not any(map(str.isalpha, content)):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     rejected.append(True)
