@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotscope.functions.columns import clean_double
-from lotscope.operators.curves import hourly_buckets
+from lotscope.operators.curves import hourly_buckets, progress_values
+from lotscope.operators.quantiles import QUARTILES
 from lotscope.operators.segments import segment_catalog
 from lotscope.schema import BATCH, READINGS_SCHEMA, SEQ, TS
 from lotscope.session import scratch_path
@@ -37,8 +38,11 @@ EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Parts that export files are spread over by the hash of their name.
+# Parts that export files and batches are spread over by the hash of their name.
 FILE_PARTS = 1024
+BATCH_PARTS = 1024
+# Size of a quantile sketch; its rank error is well under one percent.
+SKETCH_SIZE = 1000
 
 
 def _keep_current(rows: DataFrame, part: F.Column, recompute: Callable[[DataFrame], DataFrame],
@@ -116,6 +120,37 @@ def read_segment_catalog(spark: SparkSession, output: str) -> DataFrame:
     return _current(spark, output).filter("live").select("selection_id", BATCH, "start_pos", "end_pos", "added_at")
 
 
+# --- curve envelope -----------------------------------------------------------------
+
+def start_curve_envelope(spark: SparkSession, source: str, checkpoint: str, output: str,
+                         channel: str = "temp_bottom", max_files: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the envelope job over readings files arriving in ``source``.
+
+    A reading's percent can change while its batch goes on, so the batches of
+    a touched part are placed again; the other parts keep their sketches."""
+    rows = stream_of(spark, source, READINGS_SCHEMA, max_files).select(SEQ, BATCH, TS, clean_double(channel).alias(channel))
+    part = F.pmod(F.xxhash64(BATCH), F.lit(BATCH_PARTS))
+
+    def sketches(known: DataFrame) -> DataFrame:
+        placed = progress_values(known.dropDuplicates([SEQ]), channel)
+        return placed.groupBy(part.alias("part"), "progress").agg(
+            F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
+            F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
+
+    usable = rows.filter(F.col(BATCH).isNotNull() & F.col(TS).isNotNull())
+    return _keep_current(usable, part, sketches, checkpoint, output, available_now)
+
+
+def read_curve_envelope(spark: SparkSession, output: str) -> DataFrame:
+    """Count, extremes and approximate quartiles for each percent of duration, over all batches."""
+    merged = _current(spark, output).groupBy("progress").agg(
+        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select("progress", "n", "min", "max", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in QUARTILES.items()])
+
+
 # --- export ingest ------------------------------------------------------------------
 
 def _file_part() -> F.Column:
@@ -157,6 +192,14 @@ def stream_time_trend(spark: SparkSession, root: str) -> DataFrame:
     return read_time_trend(spark, out)
 
 
+def stream_curve_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Run the envelope stream over the readings of ``root`` and return the
+    envelope of all batches."""
+    ckpt, out = scratch_path(spark, "envelope-ckpt"), scratch_path(spark, "envelope-out")
+    start_curve_envelope(spark, table_path(root, "readings"), ckpt, out).awaitTermination()
+    return read_curve_envelope(spark, out)
+
+
 def stream_segment_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Run the catalog stream over the segment log of ``root`` and return the
     live catalog."""

@@ -9,9 +9,11 @@ import math
 import re
 
 import numpy as np
+import pytest
 
 from lotscope.plans import jobs
 from lotscope.sources.readings import load_readings, read_table
+from lotscope.streaming import jobs as stream_jobs
 
 
 def test_resampled_curves_match_numpy(spark, sf_mid):
@@ -124,12 +126,13 @@ def test_profile_sketch_within_rank_error(spark, sf_mid):
             assert _within_rank_error(vals, r[name], p), (r["column"], name)
 
 
-def test_envelope_sketch_within_rank_error(spark, sf_mid):
+@pytest.mark.parametrize("job", [jobs.curve_envelope_approx, stream_jobs.stream_curve_envelope])
+def test_envelope_sketch_within_rank_error(spark, sf_mid, job):
     from lotscope.plans.sql_equivalents import CURATED, _PROGRESS
     from tests.compare import duckdb_rows
     _, rows = duckdb_rows(sf_mid, f"WITH {CURATED}, {_PROGRESS} SELECT progress, list(value) FROM pv2 GROUP BY 1")
     values = dict(rows)
-    got = jobs.curve_envelope_approx(spark, sf_mid).collect()
+    got = job(spark, sf_mid).collect()
     assert {r["progress"] for r in got} == set(values)
     for r in got:
         vals = values[r["progress"]]

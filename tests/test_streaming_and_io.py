@@ -79,6 +79,21 @@ def test_untouched_weeks_are_not_worked_out_again(spark):
     assert sorted(r["count"] for r in versions.collect()) == [1, 2]
 
 
+def test_envelope_follows_batches_that_go_on(spark):
+    work = tempfile.mkdtemp(prefix="envelope-")
+    inbox, ckpt, out = (os.path.join(work, d) for d in ("inbox", "ckpt", "out"))
+
+    def arrive(*readings):
+        rows = [(seq, batch, "S", dt.datetime(2024, 1, 1, 0, minute), None, value, *[None] * 6) for seq, batch, minute, value in readings]
+        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        sj.start_curve_envelope(spark, inbox, ckpt, out).awaitTermination()
+        return {r["progress"]: (r["n"], r["min"], r["max"]) for r in sj.read_curve_envelope(spark, out).collect()}
+
+    assert arrive((1, "A", 0, 1.0), (2, "A", 10, 2.0), (3, "B", 5, 9.0)) == {0: (1, 1.0, 1.0), 100: (1, 2.0, 2.0)}
+    # A goes on, so its second reading is now half way; a copy counts once; B gets a duration.
+    assert arrive((4, "A", 20, 3.0), (2, "A", 10, 2.0), (5, "B", 25, 7.0)) == {0: (2, 1.0, 9.0), 50: (1, 2.0, 2.0), 100: (2, 3.0, 7.0)}
+
+
 def test_segment_catalog_stream_restarts(spark, sf_mid):
     work = tempfile.mkdtemp(prefix="catalog-")
     log = read_table(spark, sf_mid, "segment_log")
