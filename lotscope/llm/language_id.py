@@ -10,7 +10,6 @@ best languages lie too close together is marked as rejected.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
