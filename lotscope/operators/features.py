@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotscope.functions.columns import floor_div, safe_corr
+from lotscope.functions.columns import elapsed_seconds, floor_div, safe_corr
 from lotscope.operators.positions import global_rank, rank_by_key
 from lotscope.operators.quantiles import QUARTILES, exact_quantiles
-from lotscope.schema import BATCH, SEQ, TEMPERATURES
+from lotscope.schema import BATCH, SEQ, STEP, TEMPERATURES, TS
 from lotscope.session import materialize
 
 # Places of a series in one chunk: 2 ** CHUNK_BITS.
@@ -116,6 +116,22 @@ def training_table(readings: DataFrame, target: str = "temp_bottom",
         BATCH, "target", *[f"{c}_{f}" for c in channels for f in FEATURES])
 
 
+def process_summary(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """One row per batch, also for those without any value: for each channel its
+    ``_mean``, ``_min`` and ``_max`` and the lowest and highest mean of a step
+    (``_low``, ``_high``), and how many seconds the longest step and all steps
+    took (``longest``, ``duration``)."""
+    by_step = readings.filter(F.col(BATCH).isNotNull()).groupBy(BATCH, STEP).agg(
+        F.min(TS).alias("start"), F.max(TS).alias("end"),
+        *[f(c).alias(f"{c}_{name}") for c in channels
+          for name, f in (("min", F.min), ("max", F.max), ("sum", F.sum), ("n", F.count), ("avg", F.avg))])
+    return by_step.groupBy(BATCH).agg(
+        F.max(elapsed_seconds("end", "start")).alias("longest"), elapsed_seconds(F.max("end"), F.min("start")).alias("duration"),
+        *[value.alias(f"{c}_{name}") for c in channels for name, value in (
+            ("mean", F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n"))), ("min", F.min(f"{c}_min")), ("max", F.max(f"{c}_max")),
+            ("low", F.min(f"{c}_avg")), ("high", F.max(f"{c}_avg")))])
+
+
 def ordered_split(readings: DataFrame, target: str = "temp_bottom",
                   features: Sequence[str] = ("level", "temp_top"), train_pct: int = 70,
                   keep: Sequence[str] = ()) -> DataFrame:

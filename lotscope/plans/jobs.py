@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotscope.operators import alignment, cluster, curves, decompose, depth, deviation, drift, features
+from lotscope.operators import alignment, boosting, cluster, curves, decompose, depth, deviation, drift, features, forecast
 from lotscope.operators import models, names, profiling, segments, stats, warping
 from lotscope.functions.columns import elapsed_seconds
 from lotscope.operators.positions import rank_by_key
@@ -501,6 +501,39 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
     return models.top_features(models.feature_importances(boosted), 15)
 
 
+def boosted_tuning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the boosted batch model for each number of trees, depth and
+    learning rate, every batch being predicted by trees grown on other batches.
+    Fewer than four batches give no rows."""
+    table = features.training_table(_readings(spark, root, BATCH, TARGET, *BATCH_FEATURE_CHANNELS), TARGET, BATCH_FEATURE_CHANNELS)
+    dealt = materialize(boosting.deal_folds(table, 3), "dealt-batches")
+    if dealt.count() < 4:
+        return _empty(spark, "trees int, depth int, rate double, n long, rmse double, best boolean")
+    return boosting.compare_settings(boosting.cross_predict(
+        dealt, "target", dealt.columns[2:-2], range(50, 301, 50), (2, 3, 5), (0.05, 0.1, 0.3), folds=3))
+
+
+def impurity_prediction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate of every batch's impurity_a from its process values, by trees
+    grown on other batches.  Fewer than two lab results give no rows."""
+    readings = _readings(spark, root, BATCH, STEP, TS, *CHANNELS, OUTCOMES[0])
+    actual = deviation.first_valid_outcomes(readings, OUTCOMES[:1]).withColumnRenamed(OUTCOMES[0], "actual")
+    table = actual.join(features.process_summary(readings, CHANNELS), BATCH)
+    # Batches with a result are dealt first, so that each fold can learn from others.
+    dealt = materialize(boosting.deal_folds(table, 5, first=[F.col("actual").isNull()]), "dealt-batches")
+    if dealt.filter(F.col("actual").isNotNull()).limit(2).count() < 2:
+        return _empty(spark, "batch string, actual double, predicted double")
+    return boosting.cross_predict(dealt, "actual", dealt.columns[2:-2], [100], [3], [0.05], folds=5).select(BATCH, "actual", "predicted")
+
+
+def curve_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Second half of each step's temp_bottom curve, forecast from its first half
+    by what the earliest 70 percent of the batches teach."""
+    readings = _readings(spark, root, BATCH, STEP, TS, TARGET).dropna(subset=[BATCH, STEP])
+    curves = materialize(alignment.resample_curves(readings, TARGET, by=[BATCH, STEP]), "step-curves")
+    return forecast.forecast_curves(curves, forecast.earlier_batches(readings, curves))
+
+
 # --- functional PCA and clustering ------------------------------------------------------
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.operators import cluster, decompose, deviation, models, names, segments
@@ -212,7 +212,34 @@ def boosted_batch_report(spark: SparkSession, root: str, out: str | None = None)
     return _table(jobs._boosted_metrics(predictions, n_train, n_features), out, "metrics")
 
 
+def boosted_tuning_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cross-validated error of each setting of the boosted batch model."""
+    return _table(jobs.boosted_tuning_report(spark, root), out or scratch_path(spark, "boosted-tuning"), "settings")
+
+
+def impurity_prediction_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Estimated impurity of every batch, with the error over batches that have a lab result."""
+    out = out or scratch_path(spark, "impurity-predictions")
+    rows = _table(jobs.impurity_prediction_report(spark, root), out, "predictions")
+    _figures(rows.filter(F.col("actual").isNotNull()).select(F.lit("rmse").alias("figure"), _rmse().alias("value")), out)
+    return rows
+
+
+def curve_forecast_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecast second halves of the steps' curves, with the error per step."""
+    out = out or scratch_path(spark, "curve-forecast")
+    rows = _table(jobs.curve_forecast_report(spark, root), out, "forecast")
+    _figures(rows.groupBy(F.concat(F.lit("rmse "), F.col(STEP)).alias("figure")).agg(_rmse().alias("value")), out)
+    return rows
+
+
+def _rmse() -> Column:
+    error = F.col("actual") - F.col("predicted")
+    return F.sqrt(F.avg(error * error))
+
+
 REPORTS = {f.__name__: f for f in (
     clean_readings, ingest_exports, segment_catalog, cut_segments, segment_overlay, golden_curve_report,
     time_trend_export, sigma_report, deviation_report, functional_pca, fpca_anomaly_report,
-    unify_names, trend_rollup, batch_clustering_report, impurity_clustering_report, linear_prediction_report, boosted_model, boosted_batch_report)}
+    unify_names, trend_rollup, batch_clustering_report, impurity_clustering_report, linear_prediction_report, boosted_model, boosted_batch_report,
+    boosted_tuning_report, impurity_prediction_report, curve_forecast_report)}

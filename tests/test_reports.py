@@ -33,6 +33,9 @@ WRITTEN = {
     "linear_prediction_report": {"metrics", "coefficients", "test_predictions"},
     "boosted_model": {"test_predictions", "figures"},
     "boosted_batch_report": {"metrics", "test_predictions", "feature_importances"},
+    "boosted_tuning_report": {"settings"},
+    "impurity_prediction_report": {"predictions", "figures"},
+    "curve_forecast_report": {"forecast", "figures"},
 }
 
 
