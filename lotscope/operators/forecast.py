@@ -1,15 +1,13 @@
 """Forecast the rest of a curve from its beginning.
 
 For every kind of curve one ridge regression maps the known grid points to the
-later ones.  It needs only the sums of products of grid points, which each task
-adds up over its curves, so the matrices that are solved have the size of the
-grid, whatever the number of curves.
+later ones.  It needs only the sums of products of grid points, which Spark adds
+up over all curves, so the matrices that are solved have the size of the grid,
+whatever the number of curves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,39 +27,26 @@ def earlier_batches(readings: DataFrame, curves: DataFrame, percent: int = 70) -
     return ranked.select(BATCH, (F.col("place") < floor_div(F.col("n") * percent, F.lit(100))).alias("teaches"))
 
 
-def _products(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums over a task's curves of the products of each two points, with a
-    constant one as the point before the first."""
-    sums: dict[str, np.ndarray] = {}
-    for part in parts:
-        for step, curves in part.groupby(STEP)["points"]:
-            points = np.stack(curves.to_list())
-            points = np.hstack([np.ones((len(points), 1)), points])
-            sums[step] = sums.get(step, 0.0) + points.T @ points
-    for step, total in sums.items():
-        i, j = np.indices(total.shape)
-        yield pd.DataFrame({STEP: step, "i": i.ravel(), "j": j.ravel(), "total": total.ravel()})
-
-
 def solve_ridge(total: np.ndarray, known: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Intercepts and weights (later points x known points) from sums of products.
+    """Intercepts and weights (later points x known points) from sums of products
+    of a constant one and the known points with the same and the later points.
 
     The penalty counts as so many curves whose known points vary on their own,
     by the mean variance; it fades as curves are added.
     """
     n, mean = total[0, 0], total[0, 1:] / total[0, 0]
-    spread = total[1:, 1:] / n - np.outer(mean, mean)
-    own = spread[:known, :known]
+    spread = total[1:, 1:] / n - np.outer(mean[:known], mean)
+    own = spread[:, :known]
     ridge = penalty / n * max(np.trace(own) / known, 1e-9)
-    weights = np.linalg.solve(own + ridge * np.eye(known), spread[:known, known:]).T
+    weights = np.linalg.solve(own + ridge * np.eye(known), spread[:, known:]).T
     return mean[known:] - weights @ mean[:known], weights
 
 
-def forecast_curves(curves: DataFrame, batches: DataFrame, known: int = 50, penalty: float = 10.0) -> DataFrame:
+def forecast_curves(curves: DataFrame, batches: DataFrame, n_points: int = 100, known: int = 50, penalty: float = 10.0) -> DataFrame:
     """Predict grid points from ``known`` on of every curve that doesn't teach.
 
-    ``curves`` holds ``batch``, ``step``, ``g`` and ``value`` with the same grid
-    for all, ``batches`` says which of them teach.  Steps without a teaching
+    ``curves`` holds ``batch``, ``step``, ``g`` and ``value`` with ``n_points``
+    grid points each, ``batches`` says which of them teach.  Steps without a teaching
     curve are left out.  Returns ``batch``, ``step``, ``g``, ``actual`` and
     ``predicted``; the latter depends on no forecast curve's later points.
     """
@@ -69,14 +54,12 @@ def forecast_curves(curves: DataFrame, batches: DataFrame, known: int = 50, pena
     whole = curves.groupBy(BATCH, STEP).agg(F.transform(point, lambda p: p["value"]).alias("points")).join(batches, BATCH)
 
     def solve(sums: pd.DataFrame) -> pd.DataFrame:
-        size = int(sums["i"].max()) + 1
-        total = np.zeros((size, size))
-        total[sums["i"], sums["j"]] = sums["total"]
-        intercepts, weights = solve_ridge(total, known, penalty)
-        return pd.DataFrame({STEP: sums[STEP].iloc[0], "g": range(known, size - 1), "intercept": intercepts, "weights": list(weights)})
+        intercepts, weights = solve_ridge(np.stack(sums.sort_values("i")["total"].to_list()), known, penalty)
+        return pd.DataFrame({STEP: sums[STEP].iloc[0], "g": range(known, n_points), "intercept": intercepts, "weights": list(weights)})
 
-    products = whole.filter("teaches").select(STEP, "points").mapInPandas(_products, f"{STEP} string, i int, j int, total double")
-    models = (products.groupBy(STEP, "i", "j").agg(F.sum("total").alias("total"))
+    one = whole.filter("teaches").select(STEP, F.concat(F.array(F.lit(1.0)), "points").alias("points"))
+    products = one.select(STEP, "points", F.posexplode(F.slice("points", 1, known + 1)).alias("i", "x"))
+    models = (products.groupBy(STEP, "i").agg(F.array(*[F.sum(F.col("x") * F.get("points", F.lit(j))) for j in range(n_points + 1)]).alias("total"))
               .groupBy(STEP).applyInPandas(solve, f"{STEP} string, g int, intercept double, weights array<double>"))
     terms = F.zip_with(F.slice("points", 1, known), "weights", lambda x, w: x * w)
     predicted = F.col("intercept") + F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
