@@ -77,6 +77,8 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     once; the result has columns ``a`` and ``b`` with the ids.  Points within
     Manhattan distance d agree in all but d of the eight coordinate groups,
     so each point enters one grid cell for every choice of d groups to ignore.
+    The cells, many times the input, are always shuffled: Spark takes them for
+    as small as the input and would broadcast them through the driver.
     """
     if not 0 <= max_bits < _GROUPS:
         raise ValueError(f"max_bits must lie between 0 and {_GROUPS - 1}")
@@ -94,7 +96,7 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     near = F.bit_count(F.col("a.point").bitwiseXOR(F.col("b.point"))) <= max_bits
     exact = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits
     return (
-        a.join(b, (F.col("a.choice") == F.col("b.choice")) & (F.col("a.cell") == F.col("b.cell"))
+        a.join(b.hint("merge"), (F.col("a.choice") == F.col("b.choice")) & (F.col("a.cell") == F.col("b.cell"))
                & (F.col("a.bits") < F.col("b.bits")) & near & exact)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )

@@ -12,6 +12,7 @@ from lotscope.llm.decontamination import drop_contaminated, find_benchmark_overl
 from lotscope.llm.host_rules import judge_documents
 from lotscope.llm.license_scan import license_notices
 from lotscope.llm.near_copies import close_pairs, drop_near_duplicates, near_duplicate_groups
+from lotscope.session import materialize
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -117,6 +118,12 @@ def test_licenses_that_differ_in_a_few_words(spark):
     assert found == {i: [name] if name else [] for i, (_, name) in enumerate(texts)}
 
 
+def test_close_pairs_are_not_broadcast(spark):
+    """A small table of fingerprints has many times as many cells."""
+    rows = materialize(spark.range(100).select("id", F.xxhash64("id").alias("bits")), "fingerprints")
+    assert "Broadcast" not in close_pairs(rows, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_host_verdicts(spark):
     good = " ".join(words(random.Random(4), 80))
     rows = [(i, good, "fine") for i in range(30)] + [(100 + i, "a few words", "bad") for i in range(30)]
