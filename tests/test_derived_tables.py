@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lotscope.operators import stats
 from lotscope.plans import jobs
 from lotscope.schema import OUTCOMES
 from lotscope.sources.readings import load_readings
@@ -66,3 +67,17 @@ def test_errors_and_importances_of_linear_models(spark, sf_mid):
         assert {shares[batch, f][1] for f in jobs.LINEAR_FEATURES} == {1, 2}
         seen += 1
     assert seen > 10
+
+
+def test_copies_are_sought_after_the_shuffle(spark, sf_small):
+    """Aggregating scanned rows first would keep nearly all of them in memory."""
+    plan = load_readings(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_first_outcomes_need_no_sort(spark):
+    rows = spark.createDataFrame([(2, "A", 5.0), (1, "A", None), (3, "B", 7.0), (4, "B", 1.0)], "seq long, batch string, impurity_a double")
+    outcomes = stats.batch_outcomes(rows, ["impurity_a"])
+    assert {tuple(r) for r in outcomes.collect()} == {("A", 5.0, None, 5.0), ("B", 4.0, 7.0, 7.0)}
+    assert {(r["batch"], r["first_value"]) for r in stats.outcome_grade(rows).collect()} == {("A", None), ("B", 7.0)}
+    assert "SortAggregate" not in outcomes._jdf.queryExecution().executedPlan().toString()
