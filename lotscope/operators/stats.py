@@ -44,7 +44,7 @@ def batch_outcomes(readings: DataFrame, cols: Sequence[str] = OUTCOMES) -> DataF
     for c in cols:
         aggs += [
             F.avg(c).alias(f"mean_{c}"),
-            F.min_by(F.struct(F.col(c).alias("v")), F.col(SEQ)).getField("v").alias(f"first_{c}"),
+            F.min_by(c, SEQ).alias(f"first_{c}"),
             F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(SEQ))).alias(f"valid_{c}"),
         ]
     return keyed.groupBy(BATCH).agg(*aggs)
@@ -57,8 +57,7 @@ def outcome_grade(readings: DataFrame, outcome: str = "impurity_a", levels: int
     # Two numbers for the whole table, fetched as literals.
     lo_hi = keyed.agg(F.min(outcome).alias("lo"), F.max(outcome).alias("hi")).first()
     lo, hi = lo_hi["lo"], lo_hi["hi"]
-    first = keyed.groupBy(BATCH).agg(
-        F.min_by(F.struct(F.col(outcome).alias("v")), F.col(SEQ)).getField("v").alias("first_value"))
+    first = keyed.groupBy(BATCH).agg(F.min_by(outcome, SEQ).alias("first_value"))
     if lo is None or hi is None or hi == lo:
         scaled = F.lit(None).cast("double")
     else:
