@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.schema import BATCH
+from lotscope.session import materialize
 
 # Size below which an eigenvalue of the features' correlations counts as 0.
 RANK_TOLERANCE = 1e-12
@@ -184,19 +185,43 @@ class BoostedModel:
 
 def boosted_trees(train: DataFrame, test: DataFrame, target: str, features: Sequence[str],
                   keys: Sequence[str], trees: int = 100, depth: int = 3, rate: float = 0.1,
-                  seed: int = 42) -> BoostedModel:
+                  seed: int = 42, weight: str | None = None, bins: int = 32) -> BoostedModel:
     """Gradient-boosted regression trees (squared error) fitted on ``train``
-    and applied to ``test``; MLlib trains them as distributed jobs."""
+    and applied to ``test``; MLlib trains them as distributed jobs.  ``weight``
+    names a column telling how many rows each row of ``train`` stands for."""
     feats = list(features)
     asm = VectorAssembler(inputCols=feats, outputCol="__features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="__features", labelCol=target, predictionCol="predicted",
                        maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed,
-                       lossType="squared", subsamplingRate=1.0)
-    model = gbt.fit(asm.transform(train).select("__features", target))
+                       lossType="squared", subsamplingRate=1.0, maxBins=bins)
+    if weight:
+        gbt.setWeightCol(weight)
+    model = gbt.fit(asm.transform(train).select("__features", target, *([weight] if weight else [])))
     pred = model.transform(asm.transform(test)).select(*keys, F.col(target).alias("actual"), "predicted")
     return BoostedModel(pred, model, feats)
 
 
+def boosted_trees_on_cells(train: DataFrame, test: DataFrame, target: str, features: Sequence[str],
+                           keys: Sequence[str], trees: int = 100, bins: int = 128) -> BoostedModel:
+    """As :func:`boosted_trees`, for many rows with two or three features.
+
+    Trees only split between bins of a feature, so all training rows in the
+    same bins always end in the same leaf, and for squared error their number
+    and mean target say all that the trees use.  The rows are therefore summed
+    up once, into at most ``bins`` cells per feature, and the trees grow on the
+    weighted cells.  Features must not be missing.
+    """
+    feats, binned = list(features), [f"__bin_{f}" for f in features]
+    edges = train.approxQuantile(feats, [i / bins for i in range(1, bins)], 0.1 / bins)
+    splits = [[-float("inf"), *sorted({e for e in found if np.isfinite(e)}), float("inf")] for found in edges]
+    cut = Bucketizer(splitsArray=splits, inputCols=feats, outputCols=binned)
+    # Adding zero drops the mark of a category, since trees may only split bins in order.
+    cells = materialize(cut.transform(train).groupBy(*[(F.col(b) + 0.0).alias(b) for b in binned]).agg(
+        F.avg(target).alias(target), F.count(F.lit(1)).cast("double").alias("__rows")), "training-cells")
+    boosted = boosted_trees(cells, cut.transform(test), target, binned, keys, trees, weight="__rows", bins=bins)
+    return BoostedModel(boosted.predictions, boosted.model, feats)
+
+
 def feature_importances(boosted: BoostedModel) -> DataFrame:
     """Importance per named feature, as MLlib reports it (non-negative,
     summing to 1 unless no tree splits)."""

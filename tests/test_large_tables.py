@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lotscope.operators import features, models
+from lotscope.operators.positions import running_counts
 from lotscope.sources import readings
 
 
@@ -13,3 +16,33 @@ def test_partitions_grow_with_the_readings(spark, monkeypatch):
     curated = readings.curate(raw)
     assert curated.rdd.getNumPartitions() == 20
     assert curated.count() == 900
+
+
+def test_trees_on_cells_equal_trees_on_rows(spark):
+    rows = spark.range(3000).select(
+        F.col("id").alias("seq"), (F.col("id") % 10).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("z"))
+    rows = rows.withColumn("y", F.col("x") * F.col("z") + F.sin("seq")).cache()
+    found = [f(rows, rows, "y", ["x", "z"], ["seq"], trees=10).predictions.toPandas().sort_values("seq")["predicted"]
+             for f in (models.boosted_trees, models.boosted_trees_on_cells)]
+    rows.unpersist()
+    assert np.allclose(*found, rtol=1e-6)
+
+
+def test_running_counts_are_not_dealt_out_again(spark):
+    values = spark.range(500).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"), (F.col("id") % 4 + 1).alias("same"))
+    counted = running_counts(values, ["g"], "v", "same", "below", "n")
+    assert "sum(same" not in counted.select("below")._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    got = {(r["g"], r["v"]): (r["below"], r["n"]) for r in counted.collect()}
+    sizes = {(i % 3, i): i % 4 + 1 for i in range(500)}
+    for g in range(3):
+        total, group = 0, [(v, n) for (k, v), n in sorted(sizes.items()) if k == g]
+        for v, n in group:
+            assert got[g, v] == (total, sum(n for _, n in group))
+            total += n
+
+
+def test_series_hold_only_what_features_read(spark):
+    rows = spark.createDataFrame([(0, "b", 1.0), (1, "b", None), (2, "b", 3.0)], "seq long, batch string, level double")
+    got = features.series(rows, ["level"])
+    assert sorted(got.columns) == ["batch", "channel", "i", "n", "v"]
+    assert sorted((r["i"], r["n"], r["v"]) for r in got.collect()) == [(0, 2, 1.0), (1, 2, 3.0)]
