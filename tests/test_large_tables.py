@@ -46,3 +46,21 @@ def test_series_hold_only_what_features_read(spark):
     got = features.series(rows, ["level"])
     assert sorted(got.columns) == ["batch", "channel", "i", "n", "v"]
     assert sorted((r["i"], r["n"], r["v"]) for r in got.collect()) == [(0, 2, 1.0), (1, 2, 3.0)]
+
+
+def test_series_find_neighbours_across_chunks_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(features, "SEQ_CHUNK_BITS", 3)
+    rows = spark.range(100).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 5 < 4, "x").otherwise("y").alias("batch"),
+        F.when((F.col("id") % 3 > 0) & ~F.col("id").between(20, 50), F.col("id") * 1.0).alias("level"),
+        F.when(F.col("id") % 7 == 1, F.col("id") * 2.0).alias("temp_top"))
+    found = features.series(rows, ["level", "temp_top"], neighbours=True)
+    want = []
+    for batch in "xy":
+        for channel in ("level", "temp_top"):
+            v = [r[channel] for r in rows.collect() if r["batch"] == batch and r[channel] is not None]
+            want += [(batch, channel, i, len(v), x, v[i - 1] if i else None, v[i + 1] if i + 1 < len(v) else None) for i, x in enumerate(v)]
+    assert sorted(map(tuple, found.select("batch", "channel", "i", "n", "v", "prev", "next").collect())) == want
+    # Rows are taken apart by channel only after the last shuffle.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")
