@@ -64,3 +64,17 @@ def test_series_find_neighbours_across_chunks_in_one_shuffle(spark, monkeypatch)
     # Rows are taken apart by channel only after the last shuffle.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Window")
+
+
+def test_training_table_reads_its_readings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    rows = spark.range(40).select(F.col("id").alias("seq"), F.lit("b").alias("batch"), (F.col("id") * 1.0).alias("temp_bottom"),
+                                  counted.asNondeterministic()(F.col("id") * 2.0).alias("level"))
+    assert features.training_table(rows, "temp_bottom", ["level"]).first()["target"] == 19.5
+    assert read.value == 40
