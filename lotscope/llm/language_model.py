@@ -64,13 +64,18 @@ def text_tokens(documents: DataFrame, order: int, *keep: str) -> DataFrame:
 
 
 def discounts(counted: DataFrame) -> list[float]:
-    """Good-Turing discounts of the counts 1 to ``LARGEST_DISCOUNTED`` in column ``count``.
+    """Good-Turing discounts of the counts 1 to ``LARGEST_DISCOUNTED`` in column ``count``."""
+    last = LARGEST_DISCOUNTED
+    seen = {r["count"]: r["n"] for r in counted.where(F.col("count") <= last + 1).groupBy("count").agg(F.count("*").alias("n")).collect()}
+    return good_turing([seen.get(r, 0) for r in range(last + 2)])
+
+
+def good_turing(n: list[int]) -> list[float]:
+    """Discounts of the counts 1 to ``LARGEST_DISCOUNTED``, where ``n[r]`` sequences were seen ``r`` times.
 
     Where too few sequences were seen for a usable estimate, half a count is taken off.
     """
     last = LARGEST_DISCOUNTED
-    seen = {r["count"]: r["n"] for r in counted.where(F.col("count") <= last + 1).groupBy("count").agg(F.count("*").alias("n")).collect()}
-    n = [seen.get(r, 0) for r in range(last + 2)]
     if n[1] and all(n[1:]) and (common := (last + 1) * n[last + 1] / n[1]) < 1:
         found = [((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) for r in range(1, last + 1)]
         if all(0 < d < 1 for d in found):

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.llm.common import fold, read_table
+from lotscope.llm.corpus_scores import score_corpus
 from lotscope.llm.decontamination import find_benchmark_overlaps
 from lotscope.llm.host_rules import judge_documents
 from lotscope.llm.language_id import fit_profiles, identify_language
-from lotscope.llm.language_model import fit_katz, score_texts
 from lotscope.llm.license_scan import license_notices
 from lotscope.llm.near_copies import near_duplicate_groups
 from lotscope.llm.pieces import encode_and_decode
@@ -23,8 +23,6 @@ from lotscope.llm.toxicity import fit_toxicity, toxicity_score
 LANGUAGE_FOLD, LABEL_FOLD, MODEL_FOLD = (4, 2), (5, 0), (7, 2)
 #: Tokens that a model reads at once; longer documents must be cut.
 CONTEXT_TOKENS = 2048
-#: Words in the longest sequences of the backoff model: each word is scored after the two before it.
-MODEL_ORDER = 3
 
 
 def _held_out(folds: tuple[int, int]):
@@ -98,9 +96,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a backoff model of the training documents."""
     docs = read_table(spark, folder, "documents")
-    model = fit_katz(docs.where(~_held_out(MODEL_FOLD)), MODEL_ORDER)
-    return score_texts(docs, model, MODEL_ORDER).select(
-        "doc_id", _held_out(MODEL_FOLD).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return score_corpus(docs, ~_held_out(MODEL_FOLD)).select(
+        "doc_id", _held_out(MODEL_FOLD).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
