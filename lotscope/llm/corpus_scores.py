@@ -31,8 +31,9 @@ STRETCH_BYTES, PART_BYTES = 32 << 20, 16 << 20
 #: Common words with short names, and the texts and characters of each that they are looked for in.
 COMMON_WORDS, SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1 << 16, 2000, 4000
 _START, _END = (xxhash.xxh64_intdigest(name.encode()) for name in (START, END))
-_TOKENS = "part long, ids binary, no_id binary, learn binary, lengths binary, common binary, words binary, codes binary"
+_TOKENS = "part long, stretch long, ids binary, no_id binary, learn binary, lengths binary, common binary, words binary, codes binary"
 _COUNTS = "owner long, part long, words binary, counts binary, singles array<long>, pairs array<long>, triples array<long>"
+_PART_SUMS = "stretch long, ids binary, no_id binary, n_tokens binary, n_known binary, base_score binary, score binary, train_tokens long"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double, train_tokens long"
 
 
@@ -143,7 +144,7 @@ def _deal_tokens(documents: DataFrame, parts: int, common: np.ndarray, alone: in
                 n = np.bincount(text[here], minlength=len(ids))
                 found = n > 0
                 yield pa.RecordBatch.from_pylist([{
-                    "part": p, "ids": _pack(np.diff(ids[found], prepend=0)), "no_id": _pack(no_id[found]), "learn": _pack(learn[found]),
+                    "part": p, "stretch": int(ids[0]), "ids": _pack(np.diff(ids[found], prepend=0)), "no_id": _pack(no_id[found]), "learn": _pack(learn[found]),
                     "lengths": _pack(n[found].astype(np.int32)), "common": _pack(np.diff(place[used & listed], prepend=0).astype(np.int32)),
                     "words": _pack(names[used & ~listed]), "codes": _pack(short[codes])}])
 
@@ -266,7 +267,7 @@ def _backed_off(context: np.ndarray, counts: np.ndarray, n: list[int], lower: np
 
 
 def _part_scores(common: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Sums over the tokens that each text has in one part."""
+    """Sums over the tokens that each text has in one part, one row for each stretch."""
 
     def score(dealt: pa.Table, counted: pa.Table) -> pa.Table:
         *singles, total, types = dealt["singles"][0].as_py()
@@ -288,12 +289,24 @@ def _part_scores(common: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]
         lower[place] = p
         context = np.cumsum(np.diff(keys // len(names), prepend=-1) != 0) - 1
         p = np.log10(_backed_off(context, np.bincount(place[learn], minlength=len(keys)), triples, lower))[place]
-        return pa.table([pa.array(ids, mask=no_id), lengths.astype(np.int64), *sums, np.add.reduceat(p, starts), np.full(len(ids), total)],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score", "train_tokens"])
+        ends = np.cumsum([len(x) for x in _column(dealt, "lengths", np.int32)])[:-1]
+        packed = [[_pack(x) for x in np.split(column, ends)] for column in (lengths.astype(np.int64), *sums, np.add.reduceat(p, starts))]
+        return pa.table([dealt["stretch"], dealt["ids"], dealt["no_id"], *packed, np.full(len(dealt), total)],
+                        ["stretch", "ids", "no_id", "n_tokens", "n_known", "base_score", "score", "train_tokens"])
 
     return score
 
 
+def _text_sums(scored: pa.Table) -> pa.Table:
+    """Sums over all parts for the texts of one stretch."""
+    ids = pa.array(np.concatenate([np.cumsum(steps) for steps in _column(scored, "ids", np.int64)]), mask=np.concatenate(_column(scored, "no_id", np.bool_)))
+    kinds = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+    sums = pa.table({"doc_id": ids} | {name: np.concatenate(_column(scored, name, kind)) for name, kind in kinds.items()}).group_by("doc_id").aggregate(
+        [(name, "sum") for name in kinds])
+    columns = [sums["doc_id"], *[sums[f"{name}_sum"] for name in kinds], np.full(len(sums), scored["train_tokens"][0].as_py())]
+    return pa.table(columns, ["doc_id", *kinds, "train_tokens"])
+
+
 def score_corpus(documents: DataFrame, learn: Column) -> DataFrame:
     """Log10 probability of every text under a model of the texts for which ``learn`` is true.
 
@@ -311,6 +324,7 @@ def score_corpus(documents: DataFrame, learn: Column) -> DataFrame:
     counted = counted.groupBy("owner").applyInArrow(_total_counts, _COUNTS).repartition(parts, "part")
     seen = counted.agg(*[F.array(*[F.sum(F.get(c, F.lit(i))) for i in range(LARGEST_DISCOUNTED + more)]).alias(c)
                          for c, more in (("singles", 3), ("pairs", 1), ("triples", 1))])
-    scored = dealt.crossJoin(F.broadcast(seen)).groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(_part_scores(common), _SUMS)
+    scored = dealt.crossJoin(F.broadcast(seen)).groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(_part_scores(common), _PART_SUMS)
+    scored = scored.groupBy("stretch").applyInArrow(_text_sums, _SUMS)
     return scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")],
                                         F.max("train_tokens").alias("train_tokens"))
